@@ -119,3 +119,87 @@ def topic_head(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of the numeric fields user_id and item_id."""
     return msg.profile(t.behavior(spark, tables_dir), ["user_id", "item_id"])
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+DECODE_BEHAVIOR_JSON_SQL = t.DECODED_BEHAVIOR_SQL
+BEHAVIOR_MESSAGE_ERRORS_SQL = t.BEHAVIOR_ERRORS_SQL
+INGEST_BEHAVIOR_TOPIC_SQL = f"SELECT *, CAST(ts AS DATE) AS event_date FROM ({t.DECODED_BEHAVIOR_SQL})"
+_BUYS = f"SELECT * FROM ({t.DECODED_BEHAVIOR_SQL}) WHERE behavior = 'buy'"
+BUY_CNT_PER_SECOND_SQL = (
+    "SELECT w AS window_start, CAST(second(w) AS BIGINT) AS second_of_minute, count(*) AS buy_cnt "
+    f"FROM (SELECT date_trunc('second', ts) AS w FROM ({_BUYS}) WHERE ts IS NOT NULL) GROUP BY w"
+)
+BUY_CNT_PER_HOUR_SQL = (
+    "SELECT w AS window_start, CAST(hour(w) AS BIGINT) AS hour_of_day, count(*) AS buy_cnt "
+    f"FROM (SELECT date_trunc('hour', ts) AS w FROM ({_BUYS}) WHERE ts IS NOT NULL) GROUP BY w"
+)
+BUY_CNT_PER_ITEM_SQL = f"SELECT item_id AS item, count(*) AS buy_cnt FROM ({_BUYS}) GROUP BY item_id"
+TOP_CATEGORY_SQL = f"SELECT category_id AS category_name, count(*) AS buy_cnt FROM ({_BUYS}) GROUP BY category_id"
+TOP_CATEGORIES_RANKED_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY buy_cnt DESC, category_id) AS INTEGER) AS rank, category_id, buy_cnt "
+    f"FROM (SELECT category_id, count(*) AS buy_cnt FROM ({_BUYS}) WHERE category_id IS NOT NULL GROUP BY 1) "
+    "ORDER BY buy_cnt DESC, category_id LIMIT 10"
+)
+CATEGORY_BEHAVIOR_COUNTS_SQL = (
+    f"SELECT category_id, behavior, count(*) AS cnt FROM ({t.DECODED_BEHAVIOR_SQL}) GROUP BY 1, 2"
+)
+USER_BEHAVIOR_COUNT_SQL = f"SELECT user_id, count(*) AS behavior_count FROM ({t.DECODED_BEHAVIOR_SQL}) GROUP BY 1"
+CATEGORY_BUY_COUNTER_SQL = (
+    'SELECT "partition", "offset", category_id, first_value(user_id) OVER w AS first_user_id, '
+    "row_number() OVER w - 1 AS total_agg, category_id || ' ' || CAST(row_number() OVER w - 1 AS VARCHAR) AS message "
+    f"FROM ({_BUYS}) WHERE category_id IS NOT NULL "
+    'WINDOW w AS (PARTITION BY category_id ORDER BY msg_time, "partition", "offset")'
+)
+CATEGORY_WINDOW_COUNT_SQL = (
+    "SELECT date_trunc('second', msg_time) AS window_start, category_id, 'category_sum' AS label, count(*) AS cnt "
+    f"FROM ({_BUYS}) WHERE category_id IS NOT NULL GROUP BY 1, 2"
+)
+LATE_BUYS_SQL = (
+    'SELECT "partition", "offset", ts, watermark FROM ('
+    'SELECT *, max(ts) OVER (ORDER BY msg_time, "partition", "offset" '
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS watermark "
+    f"FROM ({t.DECODED_BEHAVIOR_SQL}) WHERE ts IS NOT NULL) "
+    "WHERE behavior = 'buy' AND watermark IS NOT NULL AND date_trunc('second', ts) + INTERVAL 1 SECOND <= watermark"
+)
+DAILY_UV_SQL = (
+    f"SELECT date_str, max(time_str) AS time_str, count(DISTINCT user_id) AS uv FROM ({t.VISITS_SQL}) GROUP BY 1"
+)
+UV_UPDATE_LOG_SQL = (
+    "SELECT DISTINCT date_str, max(time_str) OVER w AS time_str, count(DISTINCT user_id) OVER w AS uv "
+    f"FROM ({t.VISITS_SQL}) "
+    'WINDOW w AS (PARTITION BY date_str ORDER BY msg_time, "partition", "offset" '
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+)
+CUMULATIVE_UV_SQL = (
+    "SELECT b.date_str, b.time_str, count(DISTINCT v.user_id) AS uv "
+    f"FROM (SELECT DISTINCT date_str, time_str FROM ({t.VISITS_SQL}) WHERE ts IS NOT NULL) b "
+    f"JOIN (SELECT * FROM ({t.VISITS_SQL}) WHERE ts IS NOT NULL) v "
+    "ON v.date_str = b.date_str AND v.time_str <= b.time_str GROUP BY 1, 2"
+)
+ENRICH_BEHAVIOR_SQL = (
+    'SELECT e."partition", e."offset", e.user_id, e.item_id, e.behavior, d.parent_category_name AS category_name '
+    f"FROM ({t.DECODED_BEHAVIOR_SQL}) e LEFT JOIN category_dim d ON e.category_id = d.sub_category_id"
+)
+TOP_PARENT_CATEGORY_SQL = (
+    f"SELECT category_name, count(*) AS buy_cnt FROM ({ENRICH_BEHAVIOR_SQL}) WHERE behavior = 'buy' GROUP BY 1"
+)
+LOAD_CATEGORY_DIM_SQL = "SELECT sub_category_id, parent_category_name FROM category_dim"
+TOP_CATEGORY_DOCUMENTS_SQL = (
+    "SELECT to_json([category_name]::VARCHAR[]) AS doc_id, category_name, "
+    "json_object('category_name', category_name, 'buy_cnt', buy_cnt)::VARCHAR AS source "
+    f"FROM ({TOP_CATEGORY_SQL})"
+)
+TOPIC_HEAD_SQL = (
+    'SELECT CAST(row_number() OVER (ORDER BY "timestamp", "partition", "offset") AS INTEGER) AS rank, '
+    '"partition", "offset", "timestamp", value FROM ('
+    'SELECT DISTINCT ON ("partition", "offset") "partition", "offset", timezone(\'UTC\', "timestamp") AS "timestamp", '
+    f'try(decode(value)) AS value FROM {t.BEHAVIOR_TOPIC}) ORDER BY "timestamp", "partition", "offset" LIMIT 10'
+)
+TOPIC_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c})::DOUBLE AS mean, stddev_samp({c})::DOUBLE AS stddev, "
+    f"min({c})::DOUBLE AS min, quantile_cont({c}, 0.25)::DOUBLE AS q25, quantile_cont({c}, 0.5)::DOUBLE AS q50, "
+    f"quantile_cont({c}, 0.75)::DOUBLE AS q75, max({c})::DOUBLE AS max FROM ({t.DECODED_BEHAVIOR_SQL})"
+    for c in ("user_id", "item_id")
+)

@@ -18,3 +18,13 @@ def csv_message_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_message_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.latest_per_key(t.topic(spark, tables_dir, t.BEHAVIOR_CSV_TOPIC))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+LATEST_MESSAGE_PER_KEY_SQL = (
+    'SELECT decode(key) AS key, "partition", "offset", try(decode(value)) AS value FROM ('
+    'SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn '
+    f'FROM (SELECT DISTINCT ON ("partition", "offset") * FROM {t.BEHAVIOR_CSV_TOPIC}) WHERE key IS NOT NULL) '
+    "WHERE rn = 1 AND value IS NOT NULL"
+)

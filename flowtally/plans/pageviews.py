@@ -24,3 +24,13 @@ def pageviews_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_region_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.approx_region_uv(t.pageviews(spark, tables_dir))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+INGEST_PAGEVIEW_TOPIC_SQL = t.DECODED_PAGEVIEWS_SQL
+PAGEVIEW_MESSAGE_ERRORS_SQL = t.PAGEVIEW_ERRORS_SQL
+PAGEVIEWS_PER_REGION_SQL = (
+    "SELECT user_region, count(*) AS pv, count(DISTINCT user_id) AS uv "
+    f"FROM ({t.DECODED_PAGEVIEWS_SQL}) GROUP BY 1"
+)

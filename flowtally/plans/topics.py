@@ -21,3 +21,16 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_topic(spark, tables_dir, msg.end_offsets)
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+REDELIVERY_REPORT_SQL = " UNION ALL ".join(
+    f'SELECT topic, "partition", "offset", count(*) AS copies FROM {name} GROUP BY 1, 2, 3 HAVING count(*) > 1'
+    for name in t.ALL_TOPICS
+)
+TOPIC_END_OFFSETS_SQL = " UNION ALL ".join(
+    f'SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset, '
+    f'count(DISTINCT "offset") AS messages FROM {name} GROUP BY 1, 2'
+    for name in t.ALL_TOPICS
+)

@@ -10,3 +10,21 @@ run the same operators on streams with checkpoints.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value when they run in Python workers.
+
+    Pandas functions of the operators then reach the executors inside each task, so
+    the package need not be installed there.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

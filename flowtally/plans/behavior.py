@@ -203,3 +203,36 @@ TOPIC_PROFILE_SQL = " UNION ALL ".join(
     f"quantile_cont({c}, 0.75)::DOUBLE AS q75, max({c})::DOUBLE AS max FROM ({t.DECODED_BEHAVIOR_SQL})"
     for c in ("user_id", "item_id")
 )
+
+
+def keyed_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category counter run through the generic keyed reduce: per buy, in arrival
+    order, the first buyer of its category and the number of earlier buys."""
+    from flowtally.operators.aggregate import first_buy_counter, keyed_reduce as reduce_by_key
+
+    fns = first_buy_counter()
+    rows = cs.buys(t.behavior(spark, tables_dir)).where(F.col("category_id").isNotNull())
+    return reduce_by_key(
+        rows.select("category_id", "user_id", *cs.ARRIVAL), ["category_id"], cs.ARRIVAL,
+        fns["reduce"], fns["combine"], fns["value_schema"], lift=fns["lift"],
+    ).select("partition", "offset", "category_id", "first_user_id", "total_agg")
+
+
+def custom_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The window job's counting aggregate, run through the generic create/add/merge/
+    result path: buys per category and 1 s window of message time."""
+    from flowtally.operators.aggregate import count_aggregate, custom_aggregate as aggregate
+
+    fns = count_aggregate()
+    rows = cs.buys(t.behavior(spark, tables_dir)).where(F.col("category_id").isNotNull())
+    return aggregate(
+        rows.select("category_id", "msg_time"), ["category_id"], fns["create"], fns["add"], fns["merge"],
+        fns["result"], fns["result_schema"], time_column="msg_time", window="1 second",
+    )
+
+
+def lookup_join_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behavior rows enriched from a dimension snapshot that may be ten seconds old;
+    the streaming form is :func:`flowtally.streaming.jobs.lookup_join_ttl_job`."""
+    snapshot = enrich.TtlSnapshot(lambda s: t.category_dim(s, tables_dir), ttl_seconds=10.0)
+    return enrich.enrich_with_snapshot(t.behavior(spark, tables_dir), snapshot)

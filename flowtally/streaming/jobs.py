@@ -331,3 +331,17 @@ def run_until_done(query: StreamingQuery | list[StreamingQuery], timeout: float
         q.awaitTermination(timeout)
         if q.exception() is not None:
             raise q.exception()
+
+
+def lookup_join_ttl_job(messages: DataFrame, snapshot: enrich.TtlSnapshot, sink, settings: StreamSettings) -> StreamingQuery:
+    """Enrich each micro-batch from a dimension snapshot at most the snapshot's TTL old.
+
+    The snapshot is checked once per batch, so all rows of a batch see one version of
+    the dimension; rows already written are never revised.
+    """
+    decoded = decode_behavior_stream(messages, settings)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink(enrich.enrich_with_snapshot(batch, snapshot), batch_id)
+
+    return _start(decoded, settings, "append", write)

@@ -136,3 +136,107 @@ def test_kafka_word_count_job_matches_batch(spark, workdir):
     jobs.run_until_done(jobs.kafka_word_count_job(_stream(spark, paths, workdir), topic, _settings(workdir, "kw")))
     got = sinks.read_topic_folder(spark, topic.folder).select(F.col("value").cast("string").alias("message"))
     _same(got, tx.weighted_running_counts(tx.message_words(messages)).select("message"))
+
+
+# --- Lateness and small streams -------------------------------------------------------------
+
+def _write_batches(spark, folder, batches):
+    """Made-up behavior messages, one file per micro-batch; each batch is a list of
+    (seconds after 2025-06-02 00:00, behavior)."""
+    import datetime as dt
+    import json
+
+    from flowtally import schemas
+
+    base = dt.datetime(2025, 6, 2)
+    offset = 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for secs, behavior in batch:
+            ts = base + dt.timedelta(seconds=secs)
+            body = json.dumps({"user_id": 1, "item_id": 1, "category_id": "c", "behavior": behavior,
+                               "ts": ts.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]})
+            rows.append((None, body.encode(), "user_behavior", 0, offset, base + dt.timedelta(minutes=i), 0))
+            offset += 1
+        spark.createDataFrame(rows, schemas.TOPIC).coalesce(1).write.parquet(os.path.join(folder, f"batch-{i:03d}"))
+    return [os.path.join(folder, f"batch-{i:03d}") for i in range(len(batches))]
+
+
+def _windows(spark, index_folder):
+    docs = sinks.read_index_folder(spark, index_folder, "second_of_minute long, buy_cnt long")
+    return sorted(tuple(r) for r in docs.select("second_of_minute", "buy_cnt").collect())
+
+
+def test_buy_cnt_per_second_job_drops_rows_behind_watermark(spark, workdir):
+    batches = [[(0.1, "buy"), (0.9, "buy"), (3, "buy")], [(10, "buy")], [(0.5, "buy")], [(0.6, "buy"), (6, "buy")],
+               [(20, "buy")]]
+    paths = _write_batches(spark, os.path.join(workdir, "files"), batches)
+    index = sinks.IndexSink("buy_cnt_per_second", fields=["second_of_minute", "buy_cnt"],
+                            folder=os.path.join(workdir, "index"))
+    query = jobs.buy_cnt_per_second_job(_stream(spark, paths, workdir, len(paths)), index,
+                                        _settings(workdir, "bps", dedup=None))
+    jobs.run_until_done(query)
+    # 0.5 s still counts (its window was open when it arrived); 0.6 s is dropped; the
+    # window at 20 s stays open.
+    assert _windows(spark, index.folder) == [(0, 3), (3, 1), (6, 1), (10, 1)]
+
+
+def test_clicks_close_buy_windows(spark, workdir):
+    paths = _write_batches(spark, os.path.join(workdir, "files"), [[(0.1, "buy")], [(30, "click")], [(40, "click")]])
+    index = sinks.IndexSink("buy_cnt_per_second", fields=["second_of_minute", "buy_cnt"],
+                            folder=os.path.join(workdir, "index"))
+    jobs.run_until_done(jobs.buy_cnt_per_second_job(_stream(spark, paths, workdir, len(paths)), index,
+                                                    _settings(workdir, "clk", dedup=None)))
+    assert _windows(spark, index.folder) == [(0, 1)]
+
+
+def test_buy_cnt_per_second_topic_job_reads_back(spark, workdir):
+    paths = _write_batches(spark, os.path.join(workdir, "files"), [[(1.5, "buy"), (1.7, "buy")], [(30, "click")]])
+    topic = sinks.TopicSink("buy_cnt_per_second", folder=os.path.join(workdir, "topic"))
+    jobs.run_until_done(jobs.buy_cnt_per_second_topic_job(_stream(spark, paths, workdir, len(paths)), topic,
+                                                          _settings(workdir, "bpt", dedup=None)))
+    back = sinks.read_topic_folder(spark, topic.folder).select(
+        F.from_json(F.col("value").cast("string"), "second_of_minute long, buy_cnt long").alias("m")).select("m.*")
+    assert [tuple(r) for r in back.collect()] == [(1, 2)]
+
+
+def test_file_word_count_job_resumes(spark, workdir):
+    folder, output = os.path.join(workdir, "watched"), os.path.join(workdir, "out")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "one.txt"), "w") as f:
+        f.write("a b\nc\nd\nc\nd\nb\na c d")
+    settings = _settings(workdir, "fwc")
+    jobs.run_until_done(jobs.file_word_count_job(spark, folder, output, settings))
+    with open(os.path.join(folder, "two.txt"), "w") as f:
+        f.write("w8 a")
+    jobs.run_until_done(jobs.file_word_count_job(spark, folder, output, settings))
+    lines = sorted(r[0] for r in spark.read.text(output).collect())
+    expected = sorted(f"({w},{k})" for w, n in [("a", 3), ("b", 2), ("c", 3), ("d", 3), ("w8", 1)]
+                      for k in range(1, n + 1))
+    assert lines == expected
+
+
+def test_lookup_join_ttl_job_sees_changes_after_ttl(spark, workdir):
+    from flowtally.operators.enrich import TtlSnapshot
+    from flowtally.schemas import CATEGORY_DIM
+
+    paths = _write_batches(spark, os.path.join(workdir, "files"), [[(1, "buy")], [(2, "buy")], [(3, "buy")]])
+    versions = iter([("c", "old"), ("c", "new"), ("c", "newer")])
+    now = {"t": 0.0}
+
+    def load(s):
+        return s.createDataFrame([next(versions)], CATEGORY_DIM)
+
+    snapshot = TtlSnapshot(load, ttl_seconds=10.0, clock=lambda: now["t"])
+    out = sinks.AppendTableSink(os.path.join(workdir, "enriched"))
+
+    def sink(df, batch_id):
+        out.write_batch(df, batch_id)
+        now["t"] += 6.0  # each batch takes six (made-up) seconds
+
+    jobs.run_until_done(jobs.lookup_join_ttl_job(_stream(spark, paths, workdir, len(paths)), snapshot, sink,
+                                                 _settings(workdir, "ttl", dedup=None)))
+    got = sorted((r["offset"], r["category_name"]) for r in out.read(spark).collect())
+    # Batches at 0 s and 6 s share the first load; at 12 s the snapshot is 12 s old.
+    assert got == [(0, "old"), (1, "old"), (2, "new")]
+    assert snapshot.loads == 2

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 INT_TEXT = r"^-?[0-9]+$"
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of one to three digits.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
-TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSS]"
 ENCODE_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
@@ -48,45 +47,53 @@ def error_reason(value: Column, variant: Column) -> Column:
     )
 
 
-def _field(variant: Column, name: str) -> tuple[Column, Column]:
-    path = f"$.{name}"
-    kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    return kind, F.try_variant_get(variant, path, "string")
+def fields_struct(variant: Column, names: list[str]) -> Column:
+    """The named fields of a parsed body as a struct of VARIANTs, in one pass.
 
+    NULL when the body is not a JSON object, so it doubles as the object test.
+    """
+    ddl = ", ".join(f"`{n}` variant" for n in names)
+    return F.try_variant_get(variant, "$", f"struct<{ddl}>")
 
-def int_field(variant: Column, name: str) -> Column:
-    """A JSON integer, or a JSON string of decimal digits, as BIGINT; else NULL."""
-    kind, text = _field(variant, name)
-    return (
-        F.when(kind == "BIGINT", F.try_variant_get(variant, f"$.{name}", "bigint"))
-        .when((kind == "STRING") & text.rlike(INT_TEXT), text.try_cast("bigint"))
-    )
+
+def int_field(value: Column) -> Column:
+    """A JSON integer, or a JSON string of decimal digits, as BIGINT; else NULL.
+
+    Read as text, a JSON integer and a string of digits look alike, while fractions,
+    exponents, booleans, objects and arrays never match; integers beyond 64 bits fail
+    the cast.  So no type test is needed.  ``value`` is one field of
+    :func:`fields_struct`.
+    """
+    text = value.cast("string")
+    return F.when(text.rlike(INT_TEXT), text.try_cast("bigint"))
 
 
-def string_field(variant: Column, name: str) -> Column:
+def string_field(value: Column) -> Column:
     """A JSON string exactly as sent; NULL for any other JSON type."""
-    kind, text = _field(variant, name)
-    return F.when(kind == "STRING", text)
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def parse_utc_timestamp(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss[.SSS]' read as UTC wall clock; NULL for any other form.
 
-    Relies on the session time zone being UTC (see :func:`flowtally.session.prepare`).
+    The text is checked against the exact form first; the cast then reads it in the
+    session time zone, which :func:`flowtally.session.prepare` sets to UTC.
     """
-    return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(text, F.lit(TIMESTAMP_PATTERN)))
+    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp"))
 
 
-def timestamp_field(variant: Column, name: str) -> Column:
-    return parse_utc_timestamp(string_field(variant, name))
+def timestamp_field(value: Column) -> Column:
+    """A JSON string 'yyyy-MM-dd HH:mm:ss[.SSS]' as a UTC timestamp.  No other JSON
+    value, read as text, can match that form, so no type test is needed."""
+    return parse_utc_timestamp(value.cast("string"))
 
 
 _DECODERS = {"int": int_field, "string": string_field, "timestamp": timestamp_field}
 
 
-def decode_fields(variant: Column, fields: dict[str, str]) -> list[Column]:
-    """One typed column per declared field, named after it."""
-    return [_DECODERS[kind](variant, name).alias(name) for name, kind in fields.items()]
+def decode_fields(fields_col: Column, fields: dict[str, str]) -> list[Column]:
+    """One typed column per declared field of a :func:`fields_struct` column."""
+    return [_DECODERS[kind](fields_col[name]).alias(name) for name, kind in fields.items()]
 
 
 def encode_object(columns: list[str], timestamp_columns: tuple[str, ...] = ()) -> Column:

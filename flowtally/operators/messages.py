@@ -14,35 +14,51 @@ _PARSED = "_body_variant"
 
 
 def _with_parsed_body(messages: DataFrame) -> DataFrame:
+    # The body is parsed inside a one-element explode: filters on the parsed value
+    # then stay above it, so the optimizer cannot copy the parse into them.
     return messages.select(
         "partition", "offset", F.col("timestamp").alias("msg_time"), "value",
-        jsonf.parse_body(F.col("value")).alias(_PARSED),
+        F.explode(F.array(jsonf.parse_body(F.col("value")))).alias(_PARSED),
     )
 
 
-def decode_json_messages(messages: DataFrame, fields: dict[str, str], dedup: bool = True) -> DataFrame:
+def decode_json_messages(messages: DataFrame, fields: dict[str, str], dedup: bool = True,
+                         columns: list[str] | None = None) -> DataFrame:
     """Typed rows of the messages whose body is a JSON object, one per message.
 
     ``fields`` maps field names to kinds (see :data:`flowtally.schemas.BEHAVIOR_FIELDS`).
-    Missing, null or ill-typed fields give NULL; unknown fields are ignored.  With
-    ``dedup``, re-delivered copies of a (partition, offset) count once; streaming
-    jobs pass ``dedup=False`` and drop copies with their own state.
+    Missing, null or ill-typed fields give NULL; unknown fields are ignored.
+    ``columns`` limits the output to partition, offset and those columns.
+
+    Each body is parsed once and its fields read in one pass; the step runs inside a
+    one-element explode so that no filter can be moved before it and repeat it.
+
+    With ``dedup``, re-delivered copies of a (partition, offset) count once.  Copies
+    are identical rows, so a DISTINCT over the kept columns removes exactly them; as
+    every column is a grouping key, later filters (such as behavior = 'buy') run
+    before the shuffle.  Streaming jobs pass ``dedup=False`` and drop copies with
+    their own state.
     """
-    parsed = _with_parsed_body(messages).where(jsonf.is_object(F.col(_PARSED)))
-    decoded = parsed.select("partition", "offset", "msg_time", *jsonf.decode_fields(F.col(_PARSED), fields))
-    return distinct_messages(decoded) if dedup else decoded
+    wanted = {name: kind for name, kind in fields.items() if columns is None or name in columns}
+    keep = ["partition", "offset"] + (["msg_time"] if columns is None or "msg_time" in columns else [])
+    struct = jsonf.fields_struct(jsonf.parse_body(F.col("value")), list(wanted) or [next(iter(fields))])
+    objects = messages.select(
+        "partition", "offset", F.col("timestamp").alias("msg_time"), F.explode(F.array(struct)).alias("_fields")
+    ).where(F.col("_fields").isNotNull())
+    decoded = objects.select(*keep, *jsonf.decode_fields(F.col("_fields"), wanted))
+    return decoded.distinct() if dedup else decoded
 
 
-def decode_behavior(messages: DataFrame, dedup: bool = True) -> DataFrame:
+def decode_behavior(messages: DataFrame, dedup: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Decoded behavior rows: partition, offset, msg_time, user_id, item_id, category_id,
-    behavior, ts."""
-    return decode_json_messages(messages, schemas.BEHAVIOR_FIELDS, dedup)
+    behavior, ts (or partition, offset and ``columns``)."""
+    return decode_json_messages(messages, schemas.BEHAVIOR_FIELDS, dedup, columns)
 
 
-def decode_pageviews(messages: DataFrame, dedup: bool = True) -> DataFrame:
+def decode_pageviews(messages: DataFrame, dedup: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Decoded pageview rows: partition, offset, msg_time, user_id, page_id, viewtime,
-    user_region."""
-    return decode_json_messages(messages, schemas.PAGEVIEW_FIELDS, dedup)
+    user_region (or partition, offset and ``columns``)."""
+    return decode_json_messages(messages, schemas.PAGEVIEW_FIELDS, dedup, columns)
 
 
 def json_message_errors(messages: DataFrame, dedup: bool = True) -> DataFrame:
@@ -53,7 +69,7 @@ def json_message_errors(messages: DataFrame, dedup: bool = True) -> DataFrame:
         jsonf.body_text(F.col("value")).alias("body"),
         jsonf.error_reason(F.col("value"), F.col(_PARSED)).alias("reason"),
     ).where(F.col("reason").isNotNull())
-    return distinct_messages(errors) if dedup else errors
+    return errors.distinct() if dedup else errors
 
 
 def encode_behavior(decoded: DataFrame) -> DataFrame:

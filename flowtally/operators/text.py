@@ -24,7 +24,8 @@ def tokenize(lines: DataFrame, column: str = "value", keep: tuple[str, ...] = ("
 
 def message_words(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """Words of text messages, each with its message time; NULL bodies give none."""
-    msgs = distinct_messages(messages) if dedup else messages
+    msgs = messages.select("partition", "offset", "timestamp", "value")
+    msgs = distinct_messages(msgs) if dedup else msgs
     return msgs.where(F.col("value").isNotNull()).select(
         F.col("timestamp").alias("msg_time"),
         F.explode(split_words(jsonf.body_text(F.col("value")))).alias("word"),

@@ -34,72 +34,74 @@ def ingest_behavior_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processing_time_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each decoded row with the wall-clock time at which it is processed."""
-    return t.behavior(spark, tables_dir).select("partition", "offset", F.current_timestamp().alias("proctime"))
+    return t.behavior(spark, tables_dir, []).select("partition", "offset", F.current_timestamp().alias("proctime"))
 
 
 def buy_cnt_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buys per 1 s event-time window, labelled with the second of the minute."""
-    return cs.buy_cnt_per_second(t.behavior(spark, tables_dir))
+    return cs.buy_cnt_per_second(t.behavior(spark, tables_dir, ["behavior", "ts"]))
 
 
 def buy_cnt_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.buy_cnt_per_hour(t.behavior(spark, tables_dir))
+    return cs.buy_cnt_per_hour(t.behavior(spark, tables_dir, ["behavior", "ts"]))
 
 
 def buy_cnt_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.buy_cnt_per_item(t.behavior(spark, tables_dir))
+    return cs.buy_cnt_per_item(t.behavior(spark, tables_dir, ["item_id", "behavior"]))
 
 
 def top_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.top_category(t.behavior(spark, tables_dir))
+    return cs.top_category(t.behavior(spark, tables_dir, ["category_id", "behavior"]))
 
 
 def top_categories_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.ranked_categories(t.behavior(spark, tables_dir), 10)
+    return cs.ranked_categories(t.behavior(spark, tables_dir, ["category_id", "behavior"]), 10)
 
 
 def category_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.category_behavior_counts(t.behavior(spark, tables_dir))
+    return cs.category_behavior_counts(t.behavior(spark, tables_dir, ["category_id", "behavior"]))
 
 
 def user_behavior_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.user_behavior_count(t.behavior(spark, tables_dir))
+    return cs.user_behavior_count(t.behavior(spark, tables_dir, ["user_id"]))
 
 
 def category_buy_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.category_buy_counter(t.behavior(spark, tables_dir))
+    return cs.category_buy_counter(t.behavior(spark, tables_dir, ["msg_time", "user_id", "category_id", "behavior"]))
 
 
 def category_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.category_window_count(t.behavior(spark, tables_dir))
+    return cs.category_window_count(t.behavior(spark, tables_dir, ["msg_time", "category_id", "behavior"]))
 
 
 def late_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.late_buys(t.behavior(spark, tables_dir))
+    return cs.late_buys(t.behavior(spark, tables_dir, ["msg_time", "behavior", "ts"]))
 
 
 def daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.daily_uv(t.behavior(spark, tables_dir))
+    return cs.daily_uv(t.behavior(spark, tables_dir, ["user_id", "ts"]))
 
 
 def approx_daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.approx_daily_uv(t.behavior(spark, tables_dir))
+    return cs.approx_daily_uv(t.behavior(spark, tables_dir, ["user_id", "ts"]))
 
 
 def uv_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.uv_update_log(t.behavior(spark, tables_dir))
+    return cs.uv_update_log(t.behavior(spark, tables_dir, ["msg_time", "user_id", "ts"]))
 
 
 def cumulative_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.cumulative_uv(t.behavior(spark, tables_dir))
+    return cs.cumulative_uv(t.behavior(spark, tables_dir, ["user_id", "ts"]))
 
 
 def enrich_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.enrich_behavior(t.behavior(spark, tables_dir), t.category_dim(spark, tables_dir))
+    columns = ["user_id", "item_id", "category_id", "behavior"]
+    return enrich.enrich_behavior(t.behavior(spark, tables_dir, columns), t.category_dim(spark, tables_dir))
 
 
 def top_parent_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.parent_category_buys(enrich_behavior(spark, tables_dir))
+    decoded = t.behavior(spark, tables_dir, ["category_id", "behavior"])
+    return enrich.parent_category_buys(enrich.lookup_join(decoded, t.category_dim(spark, tables_dir)))
 
 
 def load_category_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def topic_head(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of the numeric fields user_id and item_id."""
-    return msg.profile(t.behavior(spark, tables_dir), ["user_id", "item_id"])
+    return msg.profile(t.behavior(spark, tables_dir, ["user_id", "item_id"]), ["user_id", "item_id"])
 
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------
@@ -211,7 +213,8 @@ def keyed_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     from flowtally.operators.aggregate import first_buy_counter, keyed_reduce as reduce_by_key
 
     fns = first_buy_counter()
-    rows = cs.buys(t.behavior(spark, tables_dir)).where(F.col("category_id").isNotNull())
+    columns = ["msg_time", "user_id", "category_id", "behavior"]
+    rows = cs.buys(t.behavior(spark, tables_dir, columns)).where(F.col("category_id").isNotNull())
     return reduce_by_key(
         rows.select("category_id", "user_id", *cs.ARRIVAL), ["category_id"], cs.ARRIVAL,
         fns["reduce"], fns["combine"], fns["value_schema"], lift=fns["lift"],
@@ -224,7 +227,8 @@ def custom_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     from flowtally.operators.aggregate import count_aggregate, custom_aggregate as aggregate
 
     fns = count_aggregate()
-    rows = cs.buys(t.behavior(spark, tables_dir)).where(F.col("category_id").isNotNull())
+    columns = ["msg_time", "category_id", "behavior"]
+    rows = cs.buys(t.behavior(spark, tables_dir, columns)).where(F.col("category_id").isNotNull())
     return aggregate(
         rows.select("category_id", "msg_time"), ["category_id"], fns["create"], fns["add"], fns["merge"],
         fns["result"], fns["result_schema"], time_column="msg_time", window="1 second",
@@ -235,4 +239,5 @@ def lookup_join_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behavior rows enriched from a dimension snapshot that may be ten seconds old;
     the streaming form is :func:`flowtally.streaming.jobs.lookup_join_ttl_job`."""
     snapshot = enrich.TtlSnapshot(lambda s: t.category_dim(s, tables_dir), ttl_seconds=10.0)
-    return enrich.enrich_with_snapshot(t.behavior(spark, tables_dir), snapshot)
+    columns = ["user_id", "item_id", "category_id", "behavior"]
+    return enrich.enrich_with_snapshot(t.behavior(spark, tables_dir, columns), snapshot)

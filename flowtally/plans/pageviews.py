@@ -19,11 +19,11 @@ def pageview_message_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pageviews_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.pageviews_per_region(t.pageviews(spark, tables_dir))
+    return cs.pageviews_per_region(t.pageviews(spark, tables_dir, ["user_id", "user_region"]))
 
 
 def approx_region_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cs.approx_region_uv(t.pageviews(spark, tables_dir))
+    return cs.approx_region_uv(t.pageviews(spark, tables_dir, ["user_id", "user_region"]))
 
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------

@@ -27,13 +27,14 @@ def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return topics.read_topic_table(spark, table_path(tables_dir, name))
 
 
-def behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded behavior rows, one per distinct message."""
-    return msg.decode_behavior(topic(spark, tables_dir, BEHAVIOR_TOPIC))
+def behavior(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Decoded behavior rows, one per distinct message, with partition, offset and
+    ``columns`` (all columns by default)."""
+    return msg.decode_behavior(topic(spark, tables_dir, BEHAVIOR_TOPIC), columns=columns)
 
 
-def pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.decode_pageviews(topic(spark, tables_dir, PAGEVIEW_TOPIC))
+def pageviews(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return msg.decode_pageviews(topic(spark, tables_dir, PAGEVIEW_TOPIC), columns=columns)
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,9 @@ def read_kafka(
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message, (partition, offset); re-delivered copies are dropped.
 
-    Copies are identical rows, so which copy survives does not matter.
+    Copies of a message are identical rows, so a DISTINCT over whatever columns the
+    frame keeps (they must include partition and offset) removes exactly the copies.
+    Unlike keeping the first row per id, it is a plain hash aggregation, and filters
+    applied afterwards are moved before its shuffle.
     """
-    return messages.dropDuplicates(MESSAGE_ID)
+    return messages.distinct()

@@ -102,6 +102,10 @@ def category_window_count(decoded: DataFrame, size: str = "1 second", watermark:
 
 # --- Unique visitors ---------------------------------------------------------------
 
+def ten_second_bucket_of(column: str) -> Column:
+    return timef.ten_second_bucket(F.col(column))
+
+
 def with_visit_labels(decoded: DataFrame) -> DataFrame:
     """Adds date_str ('yyyy-MM-dd') and time_str (the 10 s bucket 'HH:mm:s0') of ts."""
     return decoded.withColumn("date_str", timef.date_str(F.col("ts"))).withColumn(
@@ -145,8 +149,13 @@ def cumulative_uv(decoded: DataFrame) -> DataFrame:
     """
     visits = with_visit_labels(decoded.where(F.col("ts").isNotNull()))
     buckets = visits.select("date_str", "time_str").distinct()
-    firsts = first_visits(visits, ["date_str"], ["time_str"]).groupBy("date_str", "time_str").agg(
-        F.count(F.lit(1)).alias("new_users")
+    # The bucket of a user's earliest ts is their earliest bucket; min over a
+    # timestamp aggregates by hash, unlike min over text.
+    firsts = (
+        visits.where(F.col("user_id").isNotNull())
+        .groupBy("date_str", "user_id").agg(F.min("ts").alias("first_ts"))
+        .groupBy("date_str", ten_second_bucket_of("first_ts").alias("time_str"))
+        .agg(F.count(F.lit(1)).alias("new_users"))
     )
     day = Window.partitionBy("date_str").orderBy("time_str").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

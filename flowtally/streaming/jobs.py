@@ -345,3 +345,44 @@ def lookup_join_ttl_job(messages: DataFrame, snapshot: enrich.TtlSnapshot, sink,
         sink(enrich.enrich_with_snapshot(batch, snapshot), batch_id)
 
     return _start(decoded, settings, "append", write)
+
+
+def read_csv_behavior_job(messages: DataFrame, table: sinks.UpsertTableSink, quarantine: sinks.UpsertTableSink,
+                          settings: StreamSettings) -> StreamingQuery:
+    """Land the CSV behavior topic (start it from the earliest offset): valid rows with
+    the message time as ts, one per (partition, offset); invalid bodies to quarantine.
+    Deletion markers (NULL bodies) are neither."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            table.write_batch(msg.decode_csv_behavior(batch, dedup=False), batch_id)
+            quarantine.write_batch(msg.csv_message_errors(batch, dedup=False), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(messages, settings, "append", write)
+
+
+# --- Batch jobs ---------------------------------------------------------------------------
+
+def publish_text_files(lines: DataFrame, topic: sinks.TopicSink, batch_id: int = 0) -> None:
+    """Send each file of a text-lines table whole, as one message without key."""
+    from flowtally.sources.files import whole_files
+
+    topic.write_batch(whole_files(lines).select("value"), batch_id)
+
+
+def write_index(rows: DataFrame, index: sinks.IndexSink, batch_id: int = 0) -> None:
+    """Write result rows to an index in one bulk pass; keyed indexes overwrite by id."""
+    index.write_batch(rows, batch_id)
+
+
+def load_category_dim(spark: SparkSession, url: str, table: str, snapshot_path: str,
+                      properties: dict[str, str] | None = None) -> DataFrame:
+    """Read the category table over JDBC (both columns as text) and replace the
+    snapshot at ``snapshot_path`` as a whole; returns the snapshot."""
+    from flowtally.sources import jdbc
+
+    jdbc.write_snapshot(jdbc.read_jdbc_table(spark, url, table, properties), snapshot_path)
+    return jdbc.read_dimension_table(spark, snapshot_path)

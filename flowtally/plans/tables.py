@@ -22,19 +22,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def topic(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A topic table; ``spread`` deals an under-split table over the cores (for
+    queries that decode every body)."""
     sess.prepare(spark)
-    return topics.read_topic_table(spark, table_path(tables_dir, name))
+    return topics.read_topic_table(spark, table_path(tables_dir, name), spread=spread)
 
 
 def behavior(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Decoded behavior rows, one per distinct message, with partition, offset and
     ``columns`` (all columns by default)."""
-    return msg.decode_behavior(topic(spark, tables_dir, BEHAVIOR_TOPIC), columns=columns)
+    return msg.decode_behavior(topic(spark, tables_dir, BEHAVIOR_TOPIC, spread=True), columns=columns)
 
 
 def pageviews(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return msg.decode_pageviews(topic(spark, tables_dir, PAGEVIEW_TOPIC), columns=columns)
+    return msg.decode_pageviews(topic(spark, tables_dir, PAGEVIEW_TOPIC, spread=True), columns=columns)
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,20 @@ from flowtally import schemas
 MESSAGE_ID = ["partition", "offset"]
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """A landed topic (Parquet with the Kafka source's columns) as a table."""
-    return spark.read.schema(schemas.TOPIC).parquet(path)
+def read_topic_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """A landed topic (Parquet with the Kafka source's columns) as a table.
+
+    Decoding bodies is the costly step of most queries.  When the files give fewer
+    read tasks than the cluster has cores (a few large files, each one row group),
+    ``spread`` deals the messages round-robin over the cores first; a large table
+    yields enough read tasks, and then nothing is moved.
+    """
+    messages = spark.read.schema(schemas.TOPIC).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if messages.rdd.getNumPartitions() < cores:
+            messages = messages.repartition(cores)
+    return messages
 
 
 def read_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

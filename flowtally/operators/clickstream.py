@@ -233,3 +233,25 @@ def late_buys(decoded: DataFrame, delay_seconds: int = 5, window_seconds: int =
     return scanned.where(is_behavior() & F.col("_max_before").isNotNull()).select(
         "partition", "offset", "ts", watermark.alias("watermark"), window_end.alias("_end")
     ).where(F.col("_end") <= F.col("watermark")).drop("_end")
+
+
+LAG_PERCENTILES = {"lag_p50": 0.5, "lag_p95": 0.95, "lag_p99": 0.99, "lag_p999": 0.999}
+
+
+def arrival_lag_profile(decoded: DataFrame, delays: tuple[int, ...] = (2, 5), accuracy: int = 10000) -> DataFrame:
+    """How late events arrive, per UTC day of message time: rows with an event time,
+    approximate lag percentiles (message time minus event time, in seconds) and the
+    share of rows later than each of ``delays`` seconds.
+
+    The shares say how much a watermark of that delay would hold back; events ahead
+    of arrival (skewed clocks) show as negative lags.  Percentiles come from Spark's
+    mergeable quantile sketch (rank error about 1 / ``accuracy``).
+    """
+    lag = (F.unix_micros("msg_time") - F.unix_micros("ts")) / 1e6
+    rows = decoded.where(F.col("ts").isNotNull()).select(F.to_date("msg_time").alias("day"), lag.alias("lag"))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.percentile_approx("lag", p, accuracy).alias(name) for name, p in LAG_PERCENTILES.items()],
+        F.max("lag").alias("lag_max"),
+        *[F.avg((F.col("lag") > d).cast("double")).alias(f"share_later_than_{d}s") for d in delays],
+    )

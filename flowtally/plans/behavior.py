@@ -241,3 +241,8 @@ def lookup_join_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot = enrich.TtlSnapshot(lambda s: t.category_dim(s, tables_dir), ttl_seconds=10.0)
     columns = ["user_id", "item_id", "category_id", "behavior"]
     return enrich.enrich_with_snapshot(t.behavior(spark, tables_dir, columns), snapshot)
+
+
+def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how far event time lags message time: the basis for watermark delays."""
+    return cs.arrival_lag_profile(t.behavior(spark, tables_dir, ["msg_time", "ts"]))

@@ -370,3 +370,26 @@ def test_whole_files_law(spark, odd):
     assert got.keys() == per_file.keys()
     for path, value in got.items():
         assert value.split("\n") == [v for _, v in sorted(per_file[path])]
+
+
+def test_arrival_lag_profile_matches_exact_figures(spark, sf001):
+    import numpy as np
+
+    from flowtally.plans import behavior as plans
+
+    got = {r["day"]: r for r in plans.arrival_lag_profile(spark, sf001).collect()}
+    rows = t.behavior(spark, sf001, ["msg_time", "ts"]).where("ts IS NOT NULL").collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r["msg_time"].date(), []).append((r["msg_time"] - r["ts"]).total_seconds())
+    assert got.keys() == by_day.keys()
+    for day, lags in by_day.items():
+        lags = np.sort(np.array(lags))
+        row = got[day]
+        assert row["events"] == len(lags)
+        assert row["lag_max"] == pytest.approx(lags.max())
+        assert row["share_later_than_5s"] == pytest.approx((lags > 5).mean())
+        for name, p in [("lag_p50", 0.5), ("lag_p95", 0.95)]:
+            # The sketch returns a value whose rank is within 1/accuracy of p.
+            rank = np.searchsorted(lags, row[name], side="right") / len(lags)
+            assert abs(rank - p) <= 0.01 + 1 / len(lags)

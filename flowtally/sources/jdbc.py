@@ -31,7 +31,30 @@ def read_dimension_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CATEGORY_DIM).parquet(path)
 
 
-def write_snapshot(dim: DataFrame, path: str) -> str:
-    """Replace the snapshot at ``path`` as a whole, so readers see all of one load."""
-    dim.write.mode("overwrite").parquet(path)
-    return path
+def write_snapshot(dim: DataFrame, folder: str) -> int:
+    """Store ``dim`` as the new snapshot in ``folder``; returns its version.
+
+    Each load is written once as a new version and becomes visible as a whole when it
+    is committed; :func:`read_snapshot` returns the newest, so a new load replaces
+    the earlier snapshot for every reader without touching its files.
+    """
+    import time
+
+    from flowtally.streaming.sinks import CommittedFolder
+
+    version = time.time_ns() // 1000
+    CommittedFolder(folder, "version").write(dim, version)
+    return version
+
+
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest committed snapshot in ``folder``."""
+    from pyspark.sql import functions as F
+
+    from flowtally.streaming.sinks import CommittedFolder
+
+    versions = CommittedFolder(folder, "version").read(spark, schemas.CATEGORY_DIM)
+    if versions is None:
+        raise FileNotFoundError(f"no snapshot in {folder}")
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")

@@ -139,9 +139,8 @@ def category_window_count_job(messages: DataFrame, topic: sinks.TopicSink, setti
 
 def _latest_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     """The newest snapshot written by a batch before ``batch_id``, if any."""
-    try:
-        versions = spark.read.parquet(folder)
-    except Exception:
+    versions = sinks.CommittedFolder(folder).read(spark)
+    if versions is None:
         return None
     earlier = versions.where(F.col(BATCH_COLUMN) < batch_id)
     newest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
@@ -174,7 +173,7 @@ def pageviews_per_region_job(messages: DataFrame, topic: sinks.TopicSink, settin
             change["d_pv"].isNotNull().alias("_changed"),
         ).persist()
         try:
-            merged.drop("_changed").write.mode("overwrite").parquet(f"{totals_folder}/{BATCH_COLUMN}={batch_id}")
+            sinks.CommittedFolder(totals_folder).write(merged.drop("_changed"), batch_id)
             changed = merged.where("_changed")
             topic.write_batch(
                 changed.select(
@@ -202,11 +201,12 @@ def total_uv_job(messages: DataFrame, index: sinks.IndexSink, settings: StreamSe
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("date_str").parquet(f"{deltas_folder}/{BATCH_COLUMN}={batch_id}")
+        deltas = sinks.CommittedFolder(deltas_folder)
+        deltas.write(batch, batch_id, ["date_str"])
         days = [r[0] for r in batch.select("date_str").distinct().collect()]
         if not days:
             return
-        log = spark.read.parquet(deltas_folder).where(F.col(BATCH_COLUMN) <= batch_id).where(F.col("date_str").isin(days))
+        log = deltas.read(spark).where(F.col(BATCH_COLUMN) <= batch_id).where(F.col("date_str").isin(days))
         per_bucket = log.groupBy("date_str", "time_str").agg(F.sum("delta").alias("new_users"))
         day = Window.partitionBy("date_str").orderBy("time_str").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         uv = per_bucket.select("date_str", "time_str", F.sum("new_users").over(day).cast("bigint").alias("uv"))
@@ -252,7 +252,7 @@ def cumulative_uv_job(messages: DataFrame, index: sinks.IndexSink, settings: Str
                 F.coalesce(last["time_str"], before["time_str"]).alias("time_str"),
                 F.coalesce(last["uv"], before["uv"]).alias("uv"),
             )
-            merged.write.mode("overwrite").parquet(f"{days_folder}/{BATCH_COLUMN}={batch_id}")
+            sinks.CommittedFolder(days_folder).write(merged, batch_id)
         finally:
             fresh.unpersist()
 
@@ -385,4 +385,4 @@ def load_category_dim(spark: SparkSession, url: str, table: str, snapshot_path:
     from flowtally.sources import jdbc
 
     jdbc.write_snapshot(jdbc.read_jdbc_table(spark, url, table, properties), snapshot_path)
-    return jdbc.read_dimension_table(spark, snapshot_path)
+    return jdbc.read_snapshot(spark, snapshot_path)

@@ -47,7 +47,7 @@ def test_snapshot_replaced_as_a_whole(spark, odd, workdir):
     dim = t.category_dim(spark, odd)
     jdbc.write_snapshot(dim.limit(3), path)
     jdbc.write_snapshot(dim, path)
-    same(jdbc.read_dimension_table(spark, path), dim)
+    same(jdbc.read_snapshot(spark, path), dim)
 
 
 def test_sql_over_views_and_insert_by_position(spark, sf001):
@@ -59,3 +59,15 @@ def test_sql_over_views_and_insert_by_position(spark, sf001):
     fitted = relational.insert_by_position(out, "category_name string, buy_cnt long")
     assert fitted.columns == ["category_name", "buy_cnt"]
     same(fitted, cs.top_category(decoded))
+
+
+def test_committed_folder_writes_each_batch_once(spark, workdir):
+    folder = sinks.CommittedFolder(os.path.join(workdir, "out"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    assert folder.write(rows, 0)
+    assert not folder.write(rows, 0)  # a replay of batch 0 finds its commit
+    # An attempt that never committed (a crash before the commit log entry) is ignored.
+    rows.write.parquet(os.path.join(workdir, "out", "batch=1", "attempt=aunfinished"))
+    assert folder.write(rows.where("id = 1"), 1)
+    got = sorted(tuple(r) for r in folder.read(spark).select("batch", "id", "v").collect())
+    assert got == [(0, 1, "a"), (0, 2, "b"), (1, 1, "a")]

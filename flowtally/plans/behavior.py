@@ -154,6 +154,12 @@ CATEGORY_BUY_COUNTER_SQL = (
     f"FROM ({_BUYS}) WHERE category_id IS NOT NULL "
     'WINDOW w AS (PARTITION BY category_id ORDER BY msg_time, "partition", "offset")'
 )
+KEYED_REDUCE_SQL = (
+    'SELECT "partition", "offset", category_id, first_value(user_id) OVER w AS first_user_id, '
+    "row_number() OVER w - 1 AS total_agg "
+    f"FROM ({_BUYS}) WHERE category_id IS NOT NULL "
+    'WINDOW w AS (PARTITION BY category_id ORDER BY msg_time, "partition", "offset")'
+)
 CATEGORY_WINDOW_COUNT_SQL = (
     "SELECT date_trunc('second', msg_time) AS window_start, category_id, 'category_sum' AS label, count(*) AS cnt "
     f"FROM ({_BUYS}) WHERE category_id IS NOT NULL GROUP BY 1, 2"

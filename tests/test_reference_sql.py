@@ -29,6 +29,9 @@ CASES = {
     "cumulative_uv": (behavior.cumulative_uv, behavior.CUMULATIVE_UV_SQL),
     "enrich_behavior": (behavior.enrich_behavior, behavior.ENRICH_BEHAVIOR_SQL),
     "top_parent_category": (behavior.top_parent_category, behavior.TOP_PARENT_CATEGORY_SQL),
+    "lookup_join_ttl": (behavior.lookup_join_ttl, behavior.ENRICH_BEHAVIOR_SQL),
+    "keyed_reduce": (behavior.keyed_reduce, behavior.KEYED_REDUCE_SQL),
+    "custom_aggregate": (behavior.custom_aggregate, behavior.CATEGORY_WINDOW_COUNT_SQL),
     "load_category_dim": (behavior.load_category_dim, behavior.LOAD_CATEGORY_DIM_SQL),
     "top_category_documents": (behavior.top_category_documents, behavior.TOP_CATEGORY_DOCUMENTS_SQL),
     "topic_head": (behavior.topic_head, behavior.TOPIC_HEAD_SQL),

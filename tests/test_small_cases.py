@@ -393,3 +393,55 @@ def test_arrival_lag_profile_matches_exact_figures(spark, sf001):
             # The sketch returns a value whose rank is within 1/accuracy of p.
             rank = np.searchsorted(lags, row[name], side="right") / len(lags)
             assert abs(rank - p) <= 0.01 + 1 / len(lags)
+
+
+def test_keyed_reduce_matches_python_when_keys_span_tasks(spark, many_partitions):
+    import random
+
+    from flowtally.operators.aggregate import first_buy_counter, keyed_reduce, weighted_sum_reduce
+
+    rnd = random.Random(11)
+    # Made-up rows: one hot key, a few cold ones, user ids sometimes missing.
+    rows = [("hot" if rnd.random() < 0.8 else rnd.choice(["a", "b"]), i, rnd.choice([None, 5, 6])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, o long, user_id long")
+    assert df.orderBy("k", "o").rdd.getNumPartitions() > 1
+    fns = first_buy_counter()
+    got = keyed_reduce(df, ["k"], ["o"], fns["reduce"], fns["combine"], fns["value_schema"], lift=fns["lift"])
+    words = weighted_sum_reduce(2)
+    got_w = keyed_reduce(df.select("k", "o"), ["k"], ["o"], words["reduce"], words["combine"], words["value_schema"],
+                         lift=words["lift"])
+    expected, expected_w, state = [], [], {}
+    for k, o, u in sorted(rows, key=lambda r: r[1]):
+        first, n = state.get(k, (u, -1))
+        n += 1
+        state[k] = (first, n)
+        expected.append((k, o, first, n))
+        expected_w.append((k, o, 1 + 2 * n))
+    same(got, expected)
+    same(got_w, expected_w)
+
+
+def test_custom_aggregate_matches_python(spark, odd):
+    from flowtally.operators.aggregate import count_aggregate, custom_aggregate
+
+    decoded = msg.decode_behavior(read_topic_table(spark, t.table_path(odd, t.BEHAVIOR_TOPIC)))
+    buys = cs.buys(decoded).where("category_id IS NOT NULL")
+    fns = count_aggregate()
+    got = custom_aggregate(buys, ["category_id"], fns["create"], fns["add"], fns["merge"], fns["result"],
+                           fns["result_schema"], time_column="msg_time", window="1 second")
+    counts = {}
+    for c, m in buys.select("category_id", "msg_time").collect():
+        key = (c, m.replace(microsecond=0))
+        counts[key] = counts.get(key, 0) + 1
+    same(got.select("window_start", "category_id", "label", "cnt"),
+         [(w, c, "category_sum", n) for (c, w), n in counts.items()])
+
+
+def test_approx_region_uv_within_tolerance(spark, sf001):
+    views = t.pageviews(spark, sf001, ["user_id", "user_region"])
+    exact = {r[0]: (r[1], r[2]) for r in cs.pageviews_per_region(views).collect()}
+    approx = {r[0]: (r[1], r[2]) for r in cs.approx_region_uv(views).collect()}
+    assert exact.keys() == approx.keys()
+    for region, (pv, uv) in exact.items():
+        assert approx[region][0] == pv
+        assert abs(approx[region][1] - uv) <= max(2, 0.05 * uv)

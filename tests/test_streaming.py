@@ -240,3 +240,66 @@ def test_lookup_join_ttl_job_sees_changes_after_ttl(spark, workdir):
     # Batches at 0 s and 6 s share the first load; at 12 s the snapshot is 12 s old.
     assert got == [(0, "old"), (1, "old"), (2, "new")]
     assert snapshot.loads == 2
+
+
+def _flush_file(spark, folder, topic, body):
+    """A made-up message a day after the data, so that every window closes."""
+    import datetime as dt
+
+    from flowtally import schemas
+
+    path = os.path.join(folder, "flush")
+    row = (None, body.encode(), topic, 0, 1 << 40, dt.datetime(2030, 1, 1), 0)
+    spark.createDataFrame([row], schemas.TOPIC).coalesce(1).write.parquet(path)
+    return path
+
+
+def test_category_window_count_job_matches_batch(spark, behavior_files, workdir):
+    messages, paths = behavior_files
+    flush = _flush_file(spark, workdir, "user_behavior", '{"behavior": "click"}')
+    rows = sinks.AppendTableSink(os.path.join(workdir, "windows"))
+    settings = _settings(workdir, "cwc")
+    counts = cs.category_window_count(jobs.decode_behavior_stream(_stream(spark, paths + [flush], workdir, PARTS + 1),
+                                                                  settings), watermark="0 seconds")
+    jobs.run_until_done(jobs._start(counts, settings, "append", rows))
+    _same(rows.read(spark).drop("batch"), cs.category_window_count(msg.decode_behavior(messages)))
+
+
+def test_word_window_count_job_matches_batch(spark, workdir):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    messages = read_topic_table(spark, t.table_path(src, t.TEXT_TOPIC))
+    paths = split_by_time(messages, os.path.join(workdir, "files"), PARTS)
+    flush = _flush_file(spark, workdir, "text_input", "flush")
+    rows = sinks.AppendTableSink(os.path.join(workdir, "windows"))
+    jobs.run_until_done(jobs.word_window_count_job(_stream(spark, paths + [flush], workdir, PARTS + 1), rows,
+                                                   _settings(workdir, "wwc")))
+    # The dedup-free stream counts re-delivered copies; compare with the batch count of
+    # the same rows, copies included.
+    words = tx.message_words(messages, dedup=False)
+    _same(rows.read(spark).drop("batch"), tx.word_window_count(words))
+
+
+def test_ingest_pageview_job_and_csv_landing(spark, workdir):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    views = read_topic_table(spark, t.table_path(src, t.PAGEVIEW_TOPIC))
+    view_paths = split_by_time(views, os.path.join(workdir, "views"), PARTS)
+    table = sinks.UpsertTableSink(os.path.join(workdir, "pv"), ["partition", "offset"])
+    quarantine = sinks.UpsertTableSink(os.path.join(workdir, "pvq"), ["partition", "offset"])
+    stream = read_topic_stream(spark, _staged(view_paths, os.path.join(workdir, "vin")), 1)
+    jobs.run_until_done(jobs.ingest_pageview_topic_job(stream, table, quarantine, _settings(workdir, "ipv", None)))
+    _same(table.read(spark), msg.decode_pageviews(views))
+    _same(quarantine.read(spark), msg.json_message_errors(views))
+
+    csv = read_topic_table(spark, t.table_path(src, t.BEHAVIOR_CSV_TOPIC))
+    csv_paths = split_by_time(csv, os.path.join(workdir, "csv"), PARTS)
+    rows = sinks.UpsertTableSink(os.path.join(workdir, "csvrows"), ["partition", "offset"])
+    bad = sinks.UpsertTableSink(os.path.join(workdir, "csvbad"), ["partition", "offset"])
+    stream = read_topic_stream(spark, _staged(csv_paths, os.path.join(workdir, "cin")), 1)
+    jobs.run_until_done(jobs.read_csv_behavior_job(stream, rows, bad, _settings(workdir, "csvj", None)))
+    _same(rows.read(spark), msg.decode_csv_behavior(csv))
+    _same(bad.read(spark), msg.csv_message_errors(csv))
+
+
+def _staged(paths, folder):
+    stage(paths, folder, len(paths))
+    return folder

@@ -23,10 +23,9 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 _PID = "_reduce_part"
-_ROW = "_reduce_row"
 
 
 def _records(frame: pd.DataFrame) -> list[dict]:
@@ -52,70 +51,98 @@ def keyed_reduce(
     it must hold that combine(a, fold(rows)) equals fold over a followed by rows.
     ``value_schema`` names the value fields.  The output keeps ``keys``, ``order``
     and ``carry_columns`` of each row, followed by the value fields.
+
+    Rows are range-partitioned on (keys, order) and checkpointed.  A first pass folds
+    each task's stretch of every key and keeps only its last value; ``combine`` turns
+    those into the value each task starts from (one small row per task and key); a
+    second pass folds again from that start and emits every row.
     """
     schema = StructType.fromDDL(value_schema) if isinstance(value_schema, str) else value_schema
     fields = [f.name for f in schema.fields]
     carry_columns = carry_columns or []
     row_cols = list(dict.fromkeys([*keys, *order, *carry_columns, *[c for c in df.columns if c not in keys]]))
     lift = lift or (lambda row: {f: row.get(f) for f in fields})
+    out_keep = [*keys, *order, *carry_columns]
 
     # Range partitioning splits a busy key over tasks; the checkpoint fixes the split.
     ranged = df.select(*row_cols).orderBy(*keys, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
-    out_keep = [*keys, *order, *carry_columns]
-    local_schema = StructType(
-        [ranged.schema[c] for c in [_PID, *out_keep]] + list(schema.fields) + [StructField(_ROW, LongType())]
-    )
+    finals_schema = StructType([ranged.schema[c] for c in [_PID, *keys]] + list(schema.fields))
 
-    def fold_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key: Any = object()
+    def fold_finals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current: Any = None
         value: dict | None = None
-        n = 0
+        out = []
+        for batch in batches:
+            for row in _records(batch):
+                group = (row[_PID], *[row[k] for k in keys])
+                if group != current:
+                    if current is not None:
+                        out.append({**dict(zip([_PID, *keys], current)), **value})
+                    current, value = group, lift(row)
+                else:
+                    value = reduce(value, row)
+        if current is not None:
+            out.append({**dict(zip([_PID, *keys], current)), **value})
+        yield pd.DataFrame(out, columns=finals_schema.fieldNames())
+
+    finals = ranged.mapInPandas(fold_finals, finals_schema)
+
+    def carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Each row holds one key's last values, one per task; a task starts from the
+        # combination of all earlier tasks' values.
         for batch in batches:
             out = []
             for row in _records(batch):
-                key = tuple(row[k] for k in keys)
-                value = lift(row) if key != current_key else reduce(value, row)
-                current_key = key
-                out.append({**{c: row[c] for c in [_PID, *out_keep]}, **value, _ROW: n})
-                n += 1
-            if out:
-                yield pd.DataFrame(out, columns=local_schema.fieldNames())
-
-    local = ranged.mapInPandas(fold_task, local_schema)
-    # The last running value of each (task, key), at most one row per task and key.
-    last = local.groupBy(_PID, *keys).agg(F.max_by(F.struct(*fields), _ROW).alias("_v")).select(_PID, *keys, "_v.*")
-    carry_schema = StructType([local_schema[c] for c in [_PID, *keys]] + list(schema.fields))
-
-    def carries(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(_PID)
-        out, before = [], None
-        for row in _records(frame):
-            if before is not None:
-                out.append({**{c: row[c] for c in [_PID, *keys]}, **before})
-            local_last = {f: row[f] for f in fields}
-            before = local_last if before is None else combine(before, local_last)
-        return pd.DataFrame(out, columns=carry_schema.fieldNames())
-
-    carried = last.groupBy(*keys).applyInPandas(carries, carry_schema)
-    renamed = carried.select(
+                before = None
+                for part in sorted((_as_dict(p) for p in row["_parts"]), key=lambda p: p[_PID]):
+                    if before is not None:
+                        out.append({**{k: row[k] for k in keys}, _PID: part[_PID], **before})
+                    local_last = {f: part[f] for f in fields}
+                    before = local_last if before is None else combine(before, local_last)
+            yield pd.DataFrame(out, columns=finals_schema.fieldNames())
+
+    # At most one row per task for each key, so each list stays small.
+    per_key = finals.groupBy(*keys).agg(F.collect_list(F.struct(_PID, *fields)).alias("_parts"))
+    # Small (one row per task and key) and read twice: by the size check and the join.
+    starts = per_key.mapInPandas(carries, finals_schema).select(
         F.col(_PID).alias("_c_pid"), *[F.col(k).alias(f"_c_{i}") for i, k in enumerate(keys)],
-        F.struct(*fields).alias("_carry"),
-    )
+        F.struct(*fields).alias("_start"),
+    ).checkpoint(eager=True)
+    from flowtally.operators.enrich import fits_broadcast
+
+    if fits_broadcast(starts):
+        starts = F.broadcast(starts)
     cond = [F.col(_PID) == F.col("_c_pid")] + [F.col(k).eqNullSafe(F.col(f"_c_{i}")) for i, k in enumerate(keys)]
-    joined = local.join(renamed, cond, "left").select(*out_keep, F.struct(*fields).alias("_local"), "_carry")
-    result_schema = StructType([local_schema[c] for c in out_keep] + list(schema.fields))
+    joined = ranged.join(starts, cond, "left").select(*row_cols, _PID, "_start").sortWithinPartitions(
+        _PID, *keys, *order
+    )
+    result_schema = StructType([ranged.schema[c] for c in out_keep] + list(schema.fields))
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current: Any = None
+        value: dict | None = None
         for batch in batches:
             out = []
             for row in _records(batch):
-                loc, car = row["_local"], row["_carry"]
-                loc = loc if isinstance(loc, dict) else dict(loc)
-                value = loc if car is None or (isinstance(car, float) and pd.isna(car)) else combine(dict(car), loc)
+                group = (row[_PID], *[row[k] for k in keys])
+                if group != current:
+                    start = row["_start"]
+                    current = group
+                    value = lift(row) if _missing(start) else reduce(_as_dict(start), row)
+                else:
+                    value = reduce(value, row)
                 out.append({**{c: row[c] for c in out_keep}, **value})
             yield pd.DataFrame(out, columns=result_schema.fieldNames())
 
-    return joined.mapInPandas(finish, result_schema)
+    return joined.mapInPandas(fold_rows, result_schema)
+
+
+def _as_dict(value: Any) -> dict:
+    return value.asDict() if hasattr(value, "asDict") else dict(value)
+
+
+def _missing(value: Any) -> bool:
+    return value is None or (isinstance(value, float) and pd.isna(value))
 
 
 def custom_aggregate(

@@ -66,8 +66,10 @@ def windowed_buys(
     time_column: str = "ts",
     keys: tuple[str, ...] = (),
     watermark: str | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Buys per tumbling window of ``time_column`` (and ``keys``); empty windows give no row.
+    """Buys (meeting ``condition``, if given) per tumbling window of ``time_column``
+    (and ``keys``); empty windows give no row.
 
     Buys are counted with ``count_if`` rather than filtered first: on a stream, the
     watermark must advance with every event, not only with buys.  ``watermark``, when
@@ -76,8 +78,9 @@ def windowed_buys(
     rows = decoded.where(F.col(time_column).isNotNull())
     if watermark is not None:
         rows = rows.withWatermark(time_column, watermark)
+    wanted = is_behavior() if condition is None else is_behavior() & F.coalesce(condition, F.lit(False))
     counts = rows.groupBy(F.window(time_column, size).alias("window"), *keys).agg(
-        F.count_if(is_behavior()).alias("buy_cnt")
+        F.count_if(wanted).alias("buy_cnt")
     )
     return counts.where(F.col("buy_cnt") > 0).select(F.col("window.start").alias("window_start"), *keys, "buy_cnt")
 
@@ -94,9 +97,7 @@ def buy_cnt_per_hour(decoded: DataFrame, watermark: str | None = None) -> DataFr
 
 def category_window_count(decoded: DataFrame, size: str = "1 second", watermark: str | None = None) -> DataFrame:
     """Buys per category and tumbling window of message time, labelled 'category_sum'."""
-    counts = windowed_buys(
-        decoded.where(F.col("category_id").isNotNull()), size, "msg_time", ("category_id",), watermark
-    )
+    counts = windowed_buys(decoded, size, "msg_time", ("category_id",), watermark, F.col("category_id").isNotNull())
     return counts.select("window_start", "category_id", F.lit("category_sum").alias("label"), F.col("buy_cnt").alias("cnt"))
 
 

@@ -23,12 +23,14 @@ def _with_parsed_body(messages: DataFrame) -> DataFrame:
 
 
 def decode_json_messages(messages: DataFrame, fields: dict[str, str], dedup: bool = True,
-                         columns: list[str] | None = None) -> DataFrame:
+                         columns: list[str] | None = None, on_error: str = "skip") -> DataFrame:
     """Typed rows of the messages whose body is a JSON object, one per message.
 
     ``fields`` maps field names to kinds (see :data:`flowtally.schemas.BEHAVIOR_FIELDS`).
     Missing, null or ill-typed fields give NULL; unknown fields are ignored.
     ``columns`` limits the output to partition, offset and those columns.
+    ``on_error`` is "skip" (leave undecodable messages out; see
+    :func:`json_message_errors`) or "fail" (stop the query at the first one).
 
     Each body is parsed once and its fields read in one pass; the step runs inside a
     one-element explode so that no filter can be moved before it and repeat it.
@@ -42,6 +44,12 @@ def decode_json_messages(messages: DataFrame, fields: dict[str, str], dedup: boo
     wanted = {name: kind for name, kind in fields.items() if columns is None or name in columns}
     keep = ["partition", "offset"] + (["msg_time"] if columns is None or "msg_time" in columns else [])
     struct = jsonf.fields_struct(jsonf.parse_body(F.col("value")), list(wanted) or [next(iter(fields))])
+    if on_error == "fail":
+        struct = F.when(struct.isNotNull(), struct).otherwise(
+            F.raise_error(F.format_string("undecodable message at partition %d offset %d", "partition", "offset"))
+        )
+    elif on_error != "skip":
+        raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
     objects = messages.select(
         "partition", "offset", F.col("timestamp").alias("msg_time"), F.explode(F.array(struct)).alias("_fields")
     ).where(F.col("_fields").isNotNull())
@@ -49,10 +57,11 @@ def decode_json_messages(messages: DataFrame, fields: dict[str, str], dedup: boo
     return decoded.distinct() if dedup else decoded
 
 
-def decode_behavior(messages: DataFrame, dedup: bool = True, columns: list[str] | None = None) -> DataFrame:
+def decode_behavior(messages: DataFrame, dedup: bool = True, columns: list[str] | None = None,
+                    on_error: str = "skip") -> DataFrame:
     """Decoded behavior rows: partition, offset, msg_time, user_id, item_id, category_id,
     behavior, ts (or partition, offset and ``columns``)."""
-    return decode_json_messages(messages, schemas.BEHAVIOR_FIELDS, dedup, columns)
+    return decode_json_messages(messages, schemas.BEHAVIOR_FIELDS, dedup, columns, on_error)
 
 
 def decode_pageviews(messages: DataFrame, dedup: bool = True, columns: list[str] | None = None) -> DataFrame:

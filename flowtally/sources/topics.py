@@ -7,7 +7,6 @@ operator downstream is the same whichever way the messages arrive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowtally import schemas
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally import schemas
 from flowtally.operators import clickstream as cs
 from flowtally.operators import enrich
 from flowtally.operators import messages as msg
@@ -386,3 +385,29 @@ def load_category_dim(spark: SparkSession, url: str, table: str, snapshot_path:
 
     jdbc.write_snapshot(jdbc.read_jdbc_table(spark, url, table, properties), snapshot_path)
     return jdbc.read_snapshot(spark, snapshot_path)
+
+
+def custom_aggregate_job(messages: DataFrame, functions: dict, sink, settings: StreamSettings,
+                         window_seconds: int = 1) -> StreamingQuery:
+    """A user's create/add/merge/result functions per category and window of message
+    time over the buys of the behavior topic, each window emitted once it closes."""
+    # The watermark is declared on the raw messages: filters on decoded fields stay
+    # above the decoding step, so every message advances it, buy or not.
+    events = decode_behavior_stream(messages.withWatermark("timestamp", "0 seconds"), settings)
+    buys = cs.buys(events).where(F.col("category_id").isNotNull())
+    results = state.windowed_aggregate(
+        buys.select("category_id", "msg_time"), ["category_id"], "msg_time", window_seconds, functions["create"],
+        functions["add"], functions["merge"], functions["result"], functions["result_schema"], watermark=None,
+    )
+    return _start(results, settings, "append", sink)
+
+
+def keyed_reduce_job(messages: DataFrame, functions: dict, sink, settings: StreamSettings) -> StreamingQuery:
+    """A user's reduce per category over the buys of the behavior topic, in arrival
+    order, emitting the running value after every buy."""
+    buys = cs.buys(decode_behavior_stream(messages, settings)).where(F.col("category_id").isNotNull())
+    reduced = state.keyed_reduce(
+        buys.select("category_id", "user_id", *state.ARRIVAL), ["category_id"], state.ARRIVAL, functions["reduce"],
+        functions["value_schema"], lift=functions.get("lift"), keep=["partition", "offset", "category_id"],
+    )
+    return _start(reduced, settings, "append", sink)

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import re
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowtally import schemas
 from flowtally.functions.fold import word_fold
@@ -445,3 +443,11 @@ def test_approx_region_uv_within_tolerance(spark, sf001):
     for region, (pv, uv) in exact.items():
         assert approx[region][0] == pv
         assert abs(approx[region][1] - uv) <= max(2, 0.05 * uv)
+
+
+def test_decode_can_fail_on_malformed_message(spark):
+    good = topic_rows(spark, ['{"user_id": 1}'])
+    assert msg.decode_behavior(good, on_error="fail").first()["user_id"] == 1
+    bad = topic_rows(spark, ['{"user_id": 1}', "{oops"])
+    with pytest.raises(Exception, match="undecodable message at partition 0 offset 1"):
+        msg.decode_behavior(bad, on_error="fail").collect()

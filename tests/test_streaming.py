@@ -242,14 +242,14 @@ def test_lookup_join_ttl_job_sees_changes_after_ttl(spark, workdir):
     assert snapshot.loads == 2
 
 
-def _flush_file(spark, folder, topic, body):
-    """A made-up message a day after the data, so that every window closes."""
+def _flush_file(spark, folder, topic, body, name="flush", offset=1 << 40):
+    """A made-up message long after the data, so that every window closes."""
     import datetime as dt
 
     from flowtally import schemas
 
-    path = os.path.join(folder, "flush")
-    row = (None, body.encode(), topic, 0, 1 << 40, dt.datetime(2030, 1, 1), 0)
+    path = os.path.join(folder, name)
+    row = (None, body.encode(), topic, 0, offset, dt.datetime(2030, 1, 1), 0)
     spark.createDataFrame([row], schemas.TOPIC).coalesce(1).write.parquet(path)
     return path
 
@@ -303,3 +303,24 @@ def test_ingest_pageview_job_and_csv_landing(spark, workdir):
 def _staged(paths, folder):
     stage(paths, folder, len(paths))
     return folder
+
+
+def test_custom_aggregate_and_keyed_reduce_jobs_match_batch(spark, behavior_files, workdir):
+    from flowtally.operators.aggregate import count_aggregate, first_buy_counter
+
+    messages, paths = behavior_files
+    flush = _flush_file(spark, workdir, "user_behavior", '{"behavior": "click"}')
+    # State timeouts fire in the batch after the watermark passes: one more message.
+    again = _flush_file(spark, workdir, "user_behavior", '{"behavior": "click"}', "flush-2", (1 << 40) + 1)
+    windows = sinks.AppendTableSink(os.path.join(workdir, "windows"))
+    jobs.run_until_done(jobs.custom_aggregate_job(_stream(spark, paths + [flush, again], workdir, PARTS + 2),
+                                                  count_aggregate(), windows, _settings(workdir, "agg")))
+    _same(windows.read(spark).drop("batch").select("window_start", "category_id", "label", "cnt"),
+          cs.category_window_count(msg.decode_behavior(messages)))
+
+    reduced = sinks.AppendTableSink(os.path.join(workdir, "reduced"))
+    jobs.run_until_done(jobs.keyed_reduce_job(_stream(spark, paths, workdir), first_buy_counter(), reduced,
+                                              _settings(workdir, "red")))
+    expected = cs.category_buy_counter(msg.decode_behavior(messages)).select(
+        "partition", "offset", "category_id", "first_user_id", "total_agg")
+    _same(reduced.read(spark).drop("batch"), expected)

@@ -25,6 +25,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in QUERY_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    # DataFrame.checkpoint() writes below the context's folder; take it from the
+    # session's spark.checkpoint.dir when the context has none yet.
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return spark
 
 

@@ -32,6 +32,9 @@ JOBS = {
     "cumulative-uv": ("user_behavior", "latest", "cumulative_uv_10sec"),
     "pageviews-per-region": ("pageviews", "earliest", "pageviews_per_region"),
     "enrich-behavior": ("user_behavior", "latest", "user_behavior_enriched"),
+    "ingest-behavior": ("user_behavior", "earliest", "user_behavior"),
+    "ingest-pageviews": ("pageviews", "earliest", "pageviews"),
+    "read-csv-behavior": ("user_behavior_csv", "earliest", "user_behavior_csv"),
 }
 
 
@@ -50,6 +53,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--jdbc-url", default=None, help="dimension database for enrich-behavior")
     parser.add_argument("--jdbc-table", default="category")
     parser.add_argument("--trigger", default="1 second")
+    parser.add_argument("--table-folder", default=None, help="landed tables for the ingest jobs")
     return parser.parse_args(argv)
 
 
@@ -93,6 +97,19 @@ def main(argv: list[str] | None = None) -> None:
         query = jobs.cumulative_uv_job(messages, index(), settings, state_folder)
     elif job == "pageviews-per-region":
         query = jobs.pageviews_per_region_job(messages, topic, settings, state_folder)
+    elif job in ("ingest-behavior", "ingest-pageviews", "read-csv-behavior"):
+        folder = args.table_folder or sess.job_path(spark, "tables", out)
+        keys = ["partition", "offset"]
+        quarantine = sinks.UpsertTableSink(f"{folder}/quarantine", keys)
+        if job == "ingest-behavior":
+            table = sinks.UpsertTableSink(f"{folder}/rows", keys, ["event_date"])
+            query = jobs.ingest_behavior_topic_job(messages, table, quarantine, settings)
+        elif job == "ingest-pageviews":
+            query = jobs.ingest_pageview_topic_job(messages, sinks.UpsertTableSink(f"{folder}/rows", keys), quarantine,
+                                                   settings)
+        else:
+            query = jobs.read_csv_behavior_job(messages, sinks.UpsertTableSink(f"{folder}/rows", keys), quarantine,
+                                               settings)
     else:
         if not args.jdbc_url:
             raise SystemExit("enrich-behavior needs --jdbc-url")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions import json as jsonf
+from flowtally.functions import records
 from flowtally.functions.fold import word_fold
 from flowtally.functions.text import WORD_SEPARATORS, split_words
 from flowtally.sources.topics import distinct_messages
@@ -71,14 +72,12 @@ def running_counts(words: DataFrame, first: int = 1, step: int = 1) -> DataFrame
 
 def file_word_count_lines(words: DataFrame) -> DataFrame:
     """Running counts rendered as the text lines '(word,cnt)'."""
-    return running_counts(words).select("word", "cnt", F.format_string("(%s,%d)", "word", "cnt").alias("line"))
+    return running_counts(words).select("word", "cnt", records.pair_line().alias("line"))
 
 
 def weighted_running_counts(words: DataFrame, weight: int = 2) -> DataFrame:
     """The weighted running count 1, 1 + w, 1 + 2w, ... as 'word====n' messages."""
-    return running_counts(words, first=1, step=weight).select(
-        "word", "cnt", F.format_string("%s====%d", "word", "cnt").alias("message")
-    )
+    return running_counts(words, first=1, step=weight).select("word", "cnt", records.weighted_message().alias("message"))
 
 
 def weighted_word_count(words: DataFrame, weight: int = 2) -> DataFrame:

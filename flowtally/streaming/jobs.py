@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowtally.functions import records
 from flowtally.operators import clickstream as cs
 from flowtally.operators import enrich
 from flowtally.operators import messages as msg
@@ -300,7 +301,7 @@ def file_word_count_job(spark: SparkSession, folder: str, output: str, settings:
     the word's running count to rolling text files in ``output``."""
     lines = spark.readStream.text(folder)
     words = tx.tokenize(lines, keep=())
-    counted = state.running_counts(words).select(F.format_string("(%s,%d)", "word", "cnt").alias("value"))
+    counted = state.running_counts(words).select(records.pair_line().alias("value"))
     return _start(counted, settings, "append", fmt="text", path=output, options={"maxRecordsPerFile": str(max_records)})
 
 
@@ -312,7 +313,7 @@ def kafka_word_count_job(messages: DataFrame, topic: sinks.TopicSink, settings:
     counted = state.running_counts(words, first=1, step=weight)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        topic.write_batch(batch.select(F.format_string("%s====%d", "word", "cnt").alias("value")), batch_id)
+        topic.write_batch(batch.select(records.weighted_message().alias("value")), batch_id)
 
     return _start(counted, settings, "append", write)
 

@@ -451,3 +451,17 @@ def test_decode_can_fail_on_malformed_message(spark):
     bad = topic_rows(spark, ['{"user_id": 1}', "{oops"])
     with pytest.raises(Exception, match="undecodable message at partition 0 offset 1"):
         msg.decode_behavior(bad, on_error="fail").collect()
+
+
+def test_record_renderings(spark):
+    from flowtally.functions import records
+
+    df = spark.createDataFrame([(1, 2, "c", "buy", dt.datetime(2025, 6, 2, 0, 0, 1, 500000), "w", 3),
+                                (None, 2, None, None, None, "x", 1)],
+                               "user_id long, item_id long, category_id string, behavior string, ts timestamp, "
+                               "word string, cnt long")
+    got = df.select(records.behavior_debug(), records.pair_line(), records.weighted_message(),
+                    records.category_message("category_id", "cnt")).collect()
+    assert tuple(got[0]) == ("UserBehavior{user_id=1, item_id=2, category_id=c, behavior='buy', "
+                             "ts='2025-06-02 00:00:01.500'}", "(w,3)", "w====3", "c 3")
+    assert got[1][0] == "UserBehavior{user_id=null, item_id=2, category_id=null, behavior='null', ts='null'}"

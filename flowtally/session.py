@@ -45,6 +45,8 @@ def build_session(app_name: str = "flowtally", master: str | None = None, **conf
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Let Spark delete the checkpoint files of frames that are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (ids seen, per-user marks) can outgrow executor memory.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -50,7 +50,9 @@ def running_counts(words: DataFrame, first: int = 1, step: int = 1) -> DataFrame
     """
     from pyspark.sql import Window
 
-    parts = max(words.rdd.getNumPartitions(), 1)
+    # Spread the expansion over the cluster's shuffle width: AQE does not merge an
+    # explicit count, and the shuffle carries only one small row per (word, task).
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_part = words.select("word", F.spark_partition_id().alias("_part")).groupBy("word", "_part").agg(
         F.count(F.lit(1)).alias("_n")
     )

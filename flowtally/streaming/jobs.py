@@ -137,16 +137,13 @@ def category_window_count_job(messages: DataFrame, topic: sinks.TopicSink, setti
     return _start(counts, settings, "append", write)
 
 
-def _latest_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The newest snapshot written by a batch before ``batch_id``, if any."""
-    versions = sinks.CommittedFolder(folder).read(spark)
-    if versions is None:
-        return None
-    earlier = versions.where(F.col(BATCH_COLUMN) < batch_id)
-    newest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None:
-        return None
-    return earlier.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+def _latest_version(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """The newest snapshot written by a batch before ``batch_id`` (empty if none)."""
+    from pyspark.sql.types import StructType
+
+    struct = StructType.fromDDL(schema)
+    found = sinks.CommittedFolder(folder).latest_before(spark, batch_id, struct)
+    return found if found is not None else spark.createDataFrame([], struct)
 
 
 def pageviews_per_region_job(messages: DataFrame, topic: sinks.TopicSink, settings: StreamSettings,
@@ -163,9 +160,7 @@ def pageviews_per_region_job(messages: DataFrame, topic: sinks.TopicSink, settin
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         change = batch.groupBy("user_region").agg(F.sum("views").alias("d_pv"), F.sum("new_users").alias("d_uv"))
-        before = _latest_version(spark, totals_folder, batch_id)
-        if before is None:
-            before = spark.createDataFrame([], "user_region string, pv long, uv long")
+        before = _latest_version(spark, totals_folder, batch_id, "user_region string, pv long, uv long")
         merged = before.join(change, before["user_region"].eqNullSafe(change["user_region"]), "full_outer").select(
             F.coalesce(before["user_region"], change["user_region"]).alias("user_region"),
             (F.coalesce(before["pv"], F.lit(0)) + F.coalesce(change["d_pv"], F.lit(0))).alias("pv"),
@@ -228,9 +223,7 @@ def cumulative_uv_job(messages: DataFrame, index: sinks.IndexSink, settings: Str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _latest_version(spark, days_folder, batch_id)
-        if before is None:
-            before = spark.createDataFrame([], "date_str string, time_str string, uv long")
+        before = _latest_version(spark, days_folder, batch_id, "date_str string, time_str string, uv long")
         w = Window.partitionBy("date_str").orderBy(*state.ARRIVAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = batch.select("date_str", F.max("time_str").over(w).alias("_t"), F.sum("_new").over(w).alias("_n"))
         carry = before.select(F.col("date_str").alias("_d"), F.col("time_str").alias("_ct"), F.col("uv").alias("_cu"))

@@ -184,15 +184,20 @@ def pageviews_per_region_job(messages: DataFrame, topic: sinks.TopicSink, settin
 
 
 def total_uv_job(messages: DataFrame, index: sinks.IndexSink, settings: StreamSettings,
-                 deltas_folder: str) -> StreamingQuery:
+                 deltas_folder: str, expire_after_seconds: int | None = None) -> StreamingQuery:
     """Distinct users since midnight at each occupied 10 s bucket, upserted by
     (date_str, time_str).  A user arriving late moves to the bucket of their ts.
 
     A (day, user) state remembers the user's earliest bucket; the moves land in a
-    per-day log of bucket deltas, from which each batch recomputes its days.
+    per-day log of bucket deltas, from which each batch recomputes its days.  With
+    ``expire_after_seconds``, a watermark on ts of that delay drops a day's state once
+    the day is that long over (opt-in: later events are then not counted).
     """
-    visits = cs.with_visit_labels(decode_behavior_stream(messages, settings).where(F.col("ts").isNotNull()))
-    changes = state.first_bucket_changes(visits)
+    decoded = decode_behavior_stream(messages, settings).where(F.col("ts").isNotNull())
+    if expire_after_seconds is not None:
+        decoded = decoded.withWatermark("ts", f"{expire_after_seconds} seconds")
+    visits = cs.with_visit_labels(decoded)
+    changes = state.first_bucket_changes(visits, expire_after_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

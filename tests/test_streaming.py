@@ -324,3 +324,37 @@ def test_custom_aggregate_and_keyed_reduce_jobs_match_batch(spark, behavior_file
     expected = cs.category_buy_counter(msg.decode_behavior(messages)).select(
         "partition", "offset", "category_id", "first_user_id", "total_agg")
     _same(reduced.read(spark).drop("batch"), expected)
+
+
+def test_total_uv_job_with_state_expiry_matches_batch_when_nothing_is_late(spark, workdir):
+    import datetime as dt
+    import json
+
+    from flowtally import schemas
+
+    # Made-up visits over three days, in order, so no event is behind the watermark.
+    base = dt.datetime(2025, 6, 2)
+    folder = os.path.join(workdir, "files")
+    offset = 0
+    paths = []
+    for day in range(4):
+        rows = []
+        for user, secs in [(1, 5), (2, 15), (1, 25), (3, 3600)]:
+            ts = base + dt.timedelta(days=day, seconds=secs)
+            body = json.dumps({"user_id": user, "behavior": "click", "ts": ts.strftime("%Y-%m-%d %H:%M:%S")})
+            rows.append((None, body.encode(), "user_behavior", 0, offset, ts, 0))
+            offset += 1
+        path = os.path.join(folder, f"day-{day}")
+        spark.createDataFrame(rows, schemas.TOPIC).coalesce(1).write.parquet(path)
+        paths.append(path)
+    index = sinks.IndexSink("total_uv", keys=["date_str", "time_str"], folder=os.path.join(workdir, "index"))
+    query = jobs.total_uv_job(_stream(spark, paths, workdir, len(paths)), index, _settings(workdir, "exp"),
+                              os.path.join(workdir, "log"), expire_after_seconds=3600)
+    jobs.run_until_done(query)
+    got = sinks.read_index_folder(spark, index.folder, "date_str string, time_str string, uv long").drop("doc_id")
+    messages = read_topic_table(spark, folder + "/day-*")
+    _same(got, cs.cumulative_uv(msg.decode_behavior(messages)))
+    # The (day, user) states of the first day were dropped once the watermark passed
+    # its end plus the expiry (timeouts fire in the batch after that).
+    removed = sum(op.get("numRowsRemoved", 0) for p in query.recentProgress for op in p["stateOperators"])
+    assert removed >= 3

@@ -1,6 +1,6 @@
 """User-defined keyed reduces and aggregates, run in parallel on pandas batches.
 
-Both follow the contract of a streaming engine's user functions:
+Both follow the usual shape of a streaming engine's user functions:
 
 * a keyed reduce folds a key's rows in arrival order and emits the running value
   after every row;
@@ -200,7 +200,7 @@ def custom_aggregate(
     return merged.mapInPandas(finals, out_schema)
 
 
-# --- The reference jobs' user functions ------------------------------------------------
+# --- The shop jobs' user functions ---------------------------------------------------
 
 def first_buy_counter() -> dict:
     """The category counter as reduce and combine: keep the first event's user and

@@ -123,7 +123,7 @@ def topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.profile(t.behavior(spark, tables_dir, ["user_id", "item_id"]), ["user_id", "item_id"])
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------
+# --- DuckDB statements of the results ---------------------------------------------
 
 DECODE_BEHAVIOR_JSON_SQL = t.DECODED_BEHAVIOR_SQL
 BEHAVIOR_MESSAGE_ERRORS_SQL = t.BEHAVIOR_ERRORS_SQL

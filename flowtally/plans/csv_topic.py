@@ -20,7 +20,7 @@ def latest_message_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.latest_per_key(t.topic(spark, tables_dir, t.BEHAVIOR_CSV_TOPIC))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------
+# --- DuckDB statements of the results ---------------------------------------------
 
 LATEST_MESSAGE_PER_KEY_SQL = (
     'SELECT decode(key) AS key, "partition", "offset", try(decode(value)) AS value FROM ('

@@ -26,7 +26,7 @@ def approx_region_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.approx_region_uv(t.pageviews(spark, tables_dir, ["user_id", "user_region"]))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------
+# --- DuckDB statements of the results ---------------------------------------------
 
 INGEST_PAGEVIEW_TOPIC_SQL = t.DECODED_PAGEVIEWS_SQL
 PAGEVIEW_MESSAGE_ERRORS_SQL = t.PAGEVIEW_ERRORS_SQL

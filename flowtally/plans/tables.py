@@ -49,7 +49,7 @@ def category_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jdbc.read_dimension_table(spark, table_path(tables_dir, CATEGORY_DIM))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------
+# --- DuckDB statements of the results ---------------------------------------------
 # The statements below restate, for DuckDB over the same tables registered as views
 # under their names, what the queries of this package return.  Tests compare each
 # query with its statement.

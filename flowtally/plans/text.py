@@ -45,7 +45,7 @@ def publish_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.whole_files(t.text_lines(spark, tables_dir))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------
+# --- DuckDB statements of the results ---------------------------------------------
 
 _SEPARATORS = "'[^A-Za-z0-9_]+'"
 TOKENIZE_LINES_SQL = (

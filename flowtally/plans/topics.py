@@ -23,7 +23,7 @@ def topic_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_topic(spark, tables_dir, msg.end_offsets)
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------------
+# --- DuckDB statements of the results ---------------------------------------------
 
 REDELIVERY_REPORT_SQL = " UNION ALL ".join(
     f'SELECT topic, "partition", "offset", count(*) AS copies FROM {name} GROUP BY 1, 2, 3 HAVING count(*) > 1'

@@ -55,7 +55,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_duckdb_statement(spark, name, scale):
     plan, sql = CASES[name]
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     result = plan(spark, tables_dir)

@@ -358,3 +358,19 @@ def test_total_uv_job_with_state_expiry_matches_batch_when_nothing_is_late(spark
     # its end plus the expiry (timeouts fire in the batch after that).
     removed = sum(op.get("numRowsRemoved", 0) for p in query.recentProgress for op in p["stateOperators"])
     assert removed >= 3
+
+
+def test_buy_cnt_per_second_job_resumes_without_losing_or_repeating_windows(spark, workdir):
+    # On-time input: a restart must give the same windows, each exactly once.  (A row
+    # already behind the watermark may count or not depending on where the stop falls.)
+    batches = [[(0.1, "buy"), (0.9, "buy"), (3, "buy")], [(10, "buy")], [(12, "buy"), (13.5, "click")], [(20, "buy")],
+               [(30, "click")]]
+    paths = _write_batches(spark, os.path.join(workdir, "files"), batches)
+    index = sinks.IndexSink("buy_cnt_per_second", fields=["second_of_minute", "buy_cnt"],
+                            folder=os.path.join(workdir, "index"))
+    settings = _settings(workdir, "bps-resume", dedup=None)
+    jobs.run_until_done(jobs.buy_cnt_per_second_job(_stream(spark, paths, workdir, 2), index, settings))
+    jobs.run_until_done(jobs.buy_cnt_per_second_job(_stream(spark, paths, workdir, len(paths)), index, settings))
+    docs = sinks.CommittedFolder(index.folder).read(spark)
+    assert docs.count() == docs.select("doc_id").distinct().count()
+    assert _windows(spark, index.folder) == [(0, 2), (3, 1), (10, 1), (12, 1), (20, 1)]

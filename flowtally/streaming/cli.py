@@ -35,14 +35,17 @@ JOBS = {
     "ingest-behavior": ("user_behavior", "earliest", "user_behavior"),
     "ingest-pageviews": ("pageviews", "earliest", "pageviews"),
     "read-csv-behavior": ("user_behavior_csv", "earliest", "user_behavior_csv"),
+    "top-parent-category": ("user_behavior", "latest", "top_parent_category"),
 }
+# Batch jobs: they run once and need no input topic.
+BATCH_JOBS = {"publish-text-files": "text_input", "load-category-dim": "category_dim"}
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="flowtally.streaming.cli", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("broker", help="Kafka bootstrap servers, host:port[,host:port]")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, *BATCH_JOBS]))
     parser.add_argument("--input-topic")
     parser.add_argument("--output")
     parser.add_argument("--group-id", default=None, help="consumer group of the input")
@@ -54,12 +57,17 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--jdbc-table", default="category")
     parser.add_argument("--trigger", default="1 second")
     parser.add_argument("--table-folder", default=None, help="landed tables for the ingest jobs")
+    parser.add_argument("--input-folder", default=None, help="text folder for publish-text-files")
+    parser.add_argument("--snapshot-folder", default=None, help="dimension snapshot for load-category-dim")
     return parser.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
     spark = sess.build_session(f"flowtally-{args.job}")
+    if args.job in BATCH_JOBS:
+        run_batch_job(spark, args)
+        return
     topic_in, start, out = JOBS[args.job]
     topic_in = args.input_topic or topic_in
     out = args.output or out
@@ -110,6 +118,11 @@ def main(argv: list[str] | None = None) -> None:
         else:
             query = jobs.read_csv_behavior_job(messages, sinks.UpsertTableSink(f"{folder}/rows", keys), quarantine,
                                                settings)
+    elif job == "top-parent-category":
+        if not args.jdbc_url:
+            raise SystemExit("top-parent-category needs --jdbc-url")
+        dim = jdbc.read_jdbc_table(spark, args.jdbc_url, args.jdbc_table).persist()
+        query = jobs.top_parent_category_job(messages, dim, index(keys=["category_name"]), settings)
     else:
         if not args.jdbc_url:
             raise SystemExit("enrich-behavior needs --jdbc-url")
@@ -124,5 +137,21 @@ def main(argv: list[str] | None = None) -> None:
     query.awaitTermination()
 
 
+def run_batch_job(spark, args: argparse.Namespace) -> None:
+    """Publish a text folder's files as whole messages, or load the dimension snapshot."""
+    from flowtally.sources.files import read_whole_text_files
+
+    if args.job == "publish-text-files":
+        if not args.input_folder:
+            raise SystemExit("publish-text-files needs --input-folder")
+        topic = sinks.TopicSink(args.output or BATCH_JOBS[args.job], servers=args.broker)
+        topic.write_batch(read_whole_text_files(spark, args.input_folder).select("value"), 0)
+    else:
+        if not args.jdbc_url:
+            raise SystemExit("load-category-dim needs --jdbc-url")
+        folder = args.snapshot_folder or sess.job_path(spark, "snapshots", BATCH_JOBS[args.job])
+        jobs.load_category_dim(spark, args.jdbc_url, args.jdbc_table, folder)
+
+
 if __name__ == "__main__":
     main()

@@ -410,3 +410,12 @@ def keyed_reduce_job(messages: DataFrame, functions: dict, sink, settings: Strea
         functions["value_schema"], lift=functions.get("lift"), keep=["partition", "offset", "category_id"],
     )
     return _start(reduced, settings, "append", sink)
+
+
+def top_parent_category_job(messages: DataFrame, dim: DataFrame, index: sinks.IndexSink,
+                            settings: StreamSettings) -> StreamingQuery:
+    """Buys per parent category, kept current in an index keyed by category_name (NULL,
+    for buys without a match, has its own document).  The dimension is a snapshot
+    joined to each micro-batch."""
+    enriched = enrich.enrich_behavior(decode_behavior_stream(messages, settings), dim)
+    return _start(enrich.parent_category_buys(enriched), settings, "update", index)

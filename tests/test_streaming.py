@@ -374,3 +374,15 @@ def test_buy_cnt_per_second_job_resumes_without_losing_or_repeating_windows(spar
     docs = sinks.CommittedFolder(index.folder).read(spark)
     assert docs.count() == docs.select("doc_id").distinct().count()
     assert _windows(spark, index.folder) == [(0, 2), (3, 1), (10, 1), (12, 1), (20, 1)]
+
+
+def test_top_parent_category_job_matches_batch(spark, behavior_files, workdir):
+    from flowtally.operators import enrich
+
+    messages, paths = behavior_files
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    dim = t.category_dim(spark, src)
+    index = sinks.IndexSink("top_parent_category", keys=["category_name"], folder=os.path.join(workdir, "index"))
+    jobs.run_until_done(jobs.top_parent_category_job(_stream(spark, paths, workdir), dim, index, _settings(workdir, "tpc")))
+    got = sinks.read_index_folder(spark, index.folder, "category_name string, buy_cnt long").drop("doc_id")
+    _same(got, enrich.parent_category_buys(enrich.enrich_behavior(msg.decode_behavior(messages), dim)))

@@ -43,63 +43,78 @@ def buy_cnt_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def buy_cnt_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buys per 1 h event-time window, labelled with the hour of the day."""
     return cs.buy_cnt_per_hour(t.behavior(spark, tables_dir, ["behavior", "ts"]))
 
 
 def buy_cnt_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buys per item over the whole topic (NULL item is a group)."""
     return cs.buy_cnt_per_item(t.behavior(spark, tables_dir, ["item_id", "behavior"]))
 
 
 def top_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buys per raw category id, in category_name (no ranking, no lookup)."""
     return cs.top_category(t.behavior(spark, tables_dir, ["category_id", "behavior"]))
 
 
 def top_categories_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten categories with most buys, ranked 1..10 (ties by id, byte order)."""
     return cs.ranked_categories(t.behavior(spark, tables_dir, ["category_id", "behavior"]), 10)
 
 
 def category_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per (category_id, behavior), both compared exactly."""
     return cs.category_behavior_counts(t.behavior(spark, tables_dir, ["category_id", "behavior"]))
 
 
 def user_behavior_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per user, any behavior (NULL user is a group)."""
     return cs.user_behavior_count(t.behavior(spark, tables_dir, ["user_id"]))
 
 
 def category_buy_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buy in arrival order: earlier buys of its category, its first buyer and 'category n' text."""
     return cs.category_buy_counter(t.behavior(spark, tables_dir, ["msg_time", "user_id", "category_id", "behavior"]))
 
 
 def category_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buys per category and 1 s window of message time, labelled category_sum."""
     return cs.category_window_count(t.behavior(spark, tables_dir, ["msg_time", "category_id", "behavior"]))
 
 
 def late_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buys that a 5 s event-time watermark would drop from the per-second count."""
     return cs.late_buys(t.behavior(spark, tables_dir, ["msg_time", "behavior", "ts"]))
 
 
 def daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the latest 10 s bucket seen and the exact number of distinct users."""
     return cs.daily_uv(t.behavior(spark, tables_dir, ["user_id", "ts"]))
 
 
 def approx_daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: an approximate number of distinct users (HyperLogLog++)."""
     return cs.approx_daily_uv(t.behavior(spark, tables_dir, ["user_id", "ts"]))
 
 
 def uv_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (day, latest bucket, distinct users) state reached, applying events in arrival order."""
     return cs.uv_update_log(t.behavior(spark, tables_dir, ["msg_time", "user_id", "ts"]))
 
 
 def cumulative_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users since midnight at each occupied 10 s bucket of event time."""
     return cs.cumulative_uv(t.behavior(spark, tables_dir, ["user_id", "ts"]))
 
 
 def enrich_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event with the parent category of its id (left join; two parents give two rows)."""
     columns = ["user_id", "item_id", "category_id", "behavior"]
     return enrich.enrich_behavior(t.behavior(spark, tables_dir, columns), t.category_dim(spark, tables_dir))
 
 
 def top_parent_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buys per parent category; unmatched buys and NULL parents form the NULL group."""
     decoded = t.behavior(spark, tables_dir, ["category_id", "behavior"])
     return enrich.parent_category_buys(enrich.lookup_join(decoded, t.category_dim(spark, tables_dir)))
 
@@ -115,6 +130,7 @@ def top_category_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten distinct messages of the behavior topic by (timestamp, partition, offset)."""
     return msg.head(t.topic(spark, tables_dir, t.BEHAVIOR_TOPIC), 10)
 
 

@@ -15,14 +15,17 @@ def ingest_pageview_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pageview_message_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pageview messages with a NULL, malformed or non-object body, with the reason."""
     return msg.json_message_errors(t.topic(spark, tables_dir, t.PAGEVIEW_TOPIC))
 
 
 def pageviews_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and exact distinct users per region (compared exactly; NULL is a group)."""
     return cs.pageviews_per_region(t.pageviews(spark, tables_dir, ["user_id", "user_region"]))
 
 
 def approx_region_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and an approximate number of distinct users per region."""
     return cs.approx_region_uv(t.pageviews(spark, tables_dir, ["user_id", "user_region"]))
 
 

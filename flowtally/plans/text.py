@@ -10,14 +10,17 @@ from flowtally.sources import files
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased words of every text line with their position, one row per occurrence."""
     return tx.tokenize(t.text_lines(spark, tables_dir))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every word over all text lines."""
     return tx.word_count(tokenize_lines(spark, tables_dir))
 
 
 def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For a word seen n times, the rows (word, k, '(word,k)') for k = 1..n."""
     return tx.file_word_count_lines(tokenize_lines(spark, tables_dir))
 
 
@@ -26,22 +29,27 @@ def _message_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kafka_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For a word seen n times in text messages, the weighted counts 1, 3, ..., 2n - 1 as 'word====k'."""
     return tx.weighted_running_counts(_message_words(spark, tables_dir))
 
 
 def weighted_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word of the text messages: its count n and the final weighted count 2n - 1."""
     return tx.weighted_word_count(_message_words(spark, tables_dir))
 
 
 def word_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain and weighted word counts per 1 s window of message time."""
     return tx.word_window_count(_message_words(spark, tables_dir))
 
 
 def word_window_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32-bit word fold per 1 s window of message time, labelled 'word'."""
     return tx.word_window_fold(_message_words(spark, tables_dir))
 
 
 def publish_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text file whole, its lines joined by newlines, one row per file."""
     return files.whole_files(t.text_lines(spark, tables_dir))
 
 

@@ -16,10 +16,12 @@ def _per_topic(spark: SparkSession, tables_dir: str, op) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages landed more than once, per topic, with the number of copies."""
     return _per_topic(spark, tables_dir, msg.redelivered)
 
 
 def topic_end_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: first offset, next offset and number of distinct messages."""
     return _per_topic(spark, tables_dir, msg.end_offsets)
 
 

@@ -28,7 +28,7 @@ def encode_behavior_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_behavior_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed behavior table: decoded rows plus event_date (the table's partition
-    column).  :func:`flowtally.streaming.jobs.ingest_behavior_topic` lands it."""
+    column).  :func:`flowtally.streaming.jobs.ingest_behavior_topic_job` lands it."""
     return msg.with_event_date(t.behavior(spark, tables_dir))
 
 

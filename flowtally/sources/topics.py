@@ -44,11 +44,14 @@ def read_kafka(
     starting_offsets: str = "latest",
     group_id: str | None = None,
     stream: bool = True,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """A topic from a Kafka broker (needs the spark-sql-kafka package on the cluster).
 
     ``starting_offsets`` is 'latest' or 'earliest'; ``group_id`` names the consumer
-    group.  The result has the same columns as :func:`read_topic_table`.
+    group; ``max_offsets_per_trigger`` bounds the messages of one micro-batch, which
+    bounds the work per batch of the jobs that order a batch per key.  The result has
+    the same columns as :func:`read_topic_table`.
     """
     reader = spark.readStream if stream else spark.read
     reader = (
@@ -59,6 +62,8 @@ def read_kafka(
     )
     if group_id:
         reader = reader.option("kafka.group.id", group_id)
+    if stream and max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
 
 

@@ -56,6 +56,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--jdbc-url", default=None, help="dimension database for enrich-behavior")
     parser.add_argument("--jdbc-table", default="category")
     parser.add_argument("--trigger", default="1 second")
+    parser.add_argument("--max-offsets-per-trigger", type=int, default=None, help="messages per micro-batch at most")
     parser.add_argument("--table-folder", default=None, help="landed tables for the ingest jobs")
     parser.add_argument("--input-folder", default=None, help="text folder for publish-text-files")
     parser.add_argument("--snapshot-folder", default=None, help="dimension snapshot for load-category-dim")
@@ -74,7 +75,8 @@ def main(argv: list[str] | None = None) -> None:
     checkpoint = args.checkpoint or sess.job_path(spark, "checkpoints", args.job)
     state_folder = args.state_folder or sess.job_path(spark, "state", args.job)
     settings = jobs.StreamSettings(checkpoint=checkpoint, trigger={"processingTime": args.trigger}, dedup=None)
-    messages = read_kafka(spark, args.broker, topic_in, args.starting_offsets or start, args.group_id)
+    messages = read_kafka(spark, args.broker, topic_in, args.starting_offsets or start, args.group_id,
+                          max_offsets_per_trigger=args.max_offsets_per_trigger)
     topic = sinks.TopicSink(out, servers=args.broker)
 
     def index(keys=None, fields=None):

@@ -221,7 +221,10 @@ def cumulative_uv_job(messages: DataFrame, index: sinks.IndexSink, settings: Str
     index without a key, in arrival order.
 
     A (day, user) state flags first visits; each batch continues from the days'
-    states of the previous batch (a small table versioned per batch).
+    states of the previous batch (a small table versioned per batch).  Arrival order
+    is the order of micro-batches, then (msg_time, partition, offset) within one; a
+    batch is ordered per day by a window, so bound batches with
+    ``maxOffsetsPerTrigger`` when one day carries most of the traffic.
     """
     visits = cs.with_visit_labels(decode_behavior_stream(messages, settings))
     flagged = state.new_visitors(visits, ["date_str"])

@@ -386,3 +386,20 @@ def test_top_parent_category_job_matches_batch(spark, behavior_files, workdir):
     jobs.run_until_done(jobs.top_parent_category_job(_stream(spark, paths, workdir), dim, index, _settings(workdir, "tpc")))
     got = sinks.read_index_folder(spark, index.folder, "category_name string, buy_cnt long").drop("doc_id")
     _same(got, enrich.parent_category_buys(enrich.enrich_behavior(msg.decode_behavior(messages), dim)))
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_stateful_jobs_do_not_depend_on_batch_split(spark, workdir, parts):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    messages = read_topic_table(spark, t.table_path(src, t.BEHAVIOR_TOPIC))
+    paths = split_by_time(messages, os.path.join(workdir, "files"), parts)
+    topic = sinks.TopicSink("category_counter", folder=os.path.join(workdir, "topic"))
+    jobs.run_until_done(jobs.category_buy_counter_job(_stream(spark, paths, workdir, parts), topic,
+                                                      _settings(workdir, f"c{parts}")))
+    got = sinks.read_topic_folder(spark, topic.folder).select(F.col("value").cast("string").alias("message"))
+    _same(got, cs.category_buy_counter(msg.decode_behavior(messages)).select("message"))
+    index = sinks.IndexSink("total_uv", keys=["date_str", "time_str"], folder=os.path.join(workdir, "index"))
+    jobs.run_until_done(jobs.total_uv_job(_stream(spark, paths, workdir, parts), index, _settings(workdir, f"t{parts}"),
+                                          os.path.join(workdir, "log")))
+    got_uv = sinks.read_index_folder(spark, index.folder, "date_str string, time_str string, uv long").drop("doc_id")
+    _same(got_uv, cs.cumulative_uv(msg.decode_behavior(messages)))

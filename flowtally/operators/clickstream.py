@@ -170,21 +170,26 @@ def uv_update_log(decoded: DataFrame, order: list[str] = ARRIVAL) -> DataFrame:
     applied one at a time in arrival ``order``: the greatest bucket so far and the
     number of distinct users so far.
 
-    A row raises uv exactly when it is its user's first of the day, so first visits
-    are found by aggregation and marked by a join on the message id; the running
-    values then come from :func:`ordered_scan`, which splits a busy day over many
-    tasks.
+    A row raises uv exactly when it is its user's first of the day.  First visits are
+    found by aggregation (combined map-side, so a busy user costs one row per task)
+    and enter the same range-partitioned scan as marker rows placed just before the
+    visit they mark; the running sum of markers is then the number of distinct users.
+    No join of the events is needed, and :func:`ordered_scan` splits a busy day over
+    many tasks.
     """
     visits = with_visit_labels(decoded).select("date_str", "time_str", "user_id", *order)
-    firsts = first_visits(visits, ["date_str"], order).select(*order).withColumn("_new_user", F.lit(1))
-    flagged = visits.join(firsts, on=order, how="left").select(
-        "date_str", "time_str", *order, F.coalesce("_new_user", F.lit(0)).alias("_new_user")
+    markers = first_visits(visits, ["date_str"], order).select(
+        "date_str", F.lit(None).cast("string").alias("time_str"), *order,
+        F.lit(1).alias("_new_user"), F.lit(0).alias("_row_kind"),
     )
+    rows = visits.select(
+        "date_str", "time_str", *order, F.lit(0).alias("_new_user"), F.lit(1).alias("_row_kind")
+    ).unionByName(markers)
     states = ordered_scan(
-        flagged, ["date_str"], order,
+        rows, ["date_str"], [*order, "_row_kind"],
         [Running("_time", "max", "time_str"), Running("_uv", "sum", "_new_user")],
     )
-    return states.select(
+    return states.where(F.col("_row_kind") == 1).select(
         "date_str", F.col("_time").alias("time_str"), F.col("_uv").cast("bigint").alias("uv")
     ).distinct()
 

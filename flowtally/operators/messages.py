@@ -222,21 +222,23 @@ def profile(df: DataFrame, columns: list[str], tiebreak: list[str] = MESSAGE_ID,
     Quartiles interpolate linearly between the values at ranks floor(p (n - 1)) and
     ceil(p (n - 1)) (from 0), as pandas does.  Ranks come from a range-partitioned
     scan, so no task holds a whole column; ``tiebreak`` columns order equal values.
+    Every statistic is computed from the scan's checkpointed rows, so the input is
+    read once.  A column without values gets count 0 and NULL elsewhere.
     """
     from flowtally.operators.scan import Running, ordered_scan
 
     long = df.select(*tiebreak, *columns).unpivot(tiebreak, columns, "column_name", "value").select(
         "column_name", F.col("value").cast("double").alias("value"), *tiebreak
     )
-    stats = long.groupBy("column_name").agg(
+    ranked = ordered_scan(long.where(F.col("value").isNotNull()), ["column_name"], ["value", *tiebreak],
+                          [Running("_rank", "count")])
+    stats = ranked.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg(F.col("value").cast("decimal(38,0)")).cast("double").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    ranked = ordered_scan(long.where(F.col("value").isNotNull()), ["column_name"], ["value", *tiebreak],
-                          [Running("_rank", "count")])
     n = F.col("count")
     picks = []
     for i, p in enumerate(quantiles):
@@ -247,13 +249,19 @@ def profile(df: DataFrame, columns: list[str], tiebreak: list[str] = MESSAGE_ID,
             F.max(F.when(F.col("_rank") == hi, F.col("value"))).alias(f"_hi{i}"),
             F.first(pos - F.floor(pos)).alias(f"_frac{i}"),
         ]
-    # One row per column on the small side: the join copies it to every task.
+    # One row per profiled column on the small side: the join copies it to every task.
     wanted = ranked.join(F.broadcast(stats.select("column_name", "count")), "column_name")
     at = wanted.groupBy("column_name").agg(*picks)
     quart = [
         (F.col(f"_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{int(p * 100)}")
         for i, p in enumerate(quantiles)
     ]
-    return stats.join(at.select("column_name", *quart), "column_name", "left").select(
-        "column_name", "count", "mean", "stddev", "min", *[f"q{int(p * 100)}" for p in quantiles], "max"
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (
+        names.join(stats, "column_name", "left")
+        .join(at.select("column_name", *quart), "column_name", "left")
+        .select(
+            "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min",
+            *[f"q{int(p * 100)}" for p in quantiles], "max",
+        )
     )

@@ -59,13 +59,16 @@ def fields_struct(variant: Column, names: list[str]) -> Column:
 def int_field(value: Column) -> Column:
     """A JSON integer, or a JSON string of decimal digits, as BIGINT; else NULL.
 
-    Read as text, a JSON integer and a string of digits look alike, while fractions,
-    exponents, booleans, objects and arrays never match; integers beyond 64 bits fail
-    the cast.  So no type test is needed.  ``value`` is one field of
-    :func:`fields_struct`.
+    The parser stores a fraction such as 1.0 as a decimal that reads back as "1", so
+    the JSON type decides, not the text: integers are BIGINT (beyond 64 bits they
+    become decimals and give NULL), and strings must be an optional minus sign and
+    digits.  ``value`` is one field of :func:`fields_struct`.
     """
+    kind = F.schema_of_variant(value)
     text = value.cast("string")
-    return F.when(text.rlike(INT_TEXT), text.try_cast("bigint"))
+    return F.when(kind == "BIGINT", text.try_cast("bigint")).when(
+        (kind == "STRING") & text.rlike(INT_TEXT), text.try_cast("bigint")
+    )
 
 
 def string_field(value: Column) -> Column:

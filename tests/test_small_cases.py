@@ -113,6 +113,7 @@ def test_decode_typing_rules(spark):
         '{"user_id": 1, "user_id": 2, "ts": "2025-06-02 00:00:07"}',
         '{"user_id": " 5", "item_id": "1e3", "behavior": null, "ts": "2025-13-02 00:00:07"}',
         '{"USER_ID": 5, "Behavior": "buy", "user_id": {"a": 1}, "item_id": [1], "category_id": {"x": "y"}, "ts": 5}',
+        '{"user_id": 1.0, "item_id": 0.0}',
     ]
     got = msg.decode_behavior(topic_rows(spark, bodies)).orderBy("offset")
     def ts(text):
@@ -126,6 +127,7 @@ def test_decode_typing_rules(spark):
         (4, 2, None, None, None, ts("2025-06-02 00:00:07")),
         (5, None, None, None, None, None),
         (6, None, None, None, None, None),
+        (7, None, None, None, None, None),
     ])
 
 

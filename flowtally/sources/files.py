@@ -20,7 +20,7 @@ def read_text_folder(spark: SparkSession, folder: str, stream: bool = False) ->
     line reader splits large files, so only the text and its file are known.
     """
     reader = spark.readStream if stream else spark.read
-    return reader.text(folder).select(F.input_file_name().alias("file_path"), "value")
+    return reader.text(folder).select(F.col("_metadata.file_path").alias("file_path"), "value")
 
 
 def whole_files(lines: DataFrame) -> DataFrame:
@@ -38,6 +38,5 @@ def whole_files(lines: DataFrame) -> DataFrame:
 
 def read_whole_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file of a folder as one row (file_path, value)."""
-    return spark.read.option("wholetext", "true").text(folder).select(
-        F.input_file_name().alias("file_path"), "value"
-    )
+    # The keyword, not .option(): text() would reset the option to its own default.
+    return spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")

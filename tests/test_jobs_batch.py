@@ -71,3 +71,17 @@ def test_committed_folder_writes_each_batch_once(spark, workdir):
     assert folder.write(rows.where("id = 1"), 1)
     got = sorted(tuple(r) for r in folder.read(spark).select("batch", "id", "v").collect())
     assert got == [(0, 1, "a"), (0, 2, "b"), (1, 1, "a")]
+
+
+def test_text_folder_readers(spark, workdir):
+    from flowtally.sources import files
+
+    folder = os.path.join(workdir, "texts")
+    os.makedirs(folder)
+    for name, body in [("a.txt", "one two\nthree"), ("b.txt", "four")]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(body)
+    lines = sorted((os.path.basename(p), v) for p, v in files.read_text_folder(spark, folder).collect())
+    assert lines == [("a.txt", "one two"), ("a.txt", "three"), ("b.txt", "four")]
+    whole = sorted((os.path.basename(p), v) for p, v in files.read_whole_text_files(spark, folder).collect())
+    assert whole == [("a.txt", "one two\nthree"), ("b.txt", "four")]

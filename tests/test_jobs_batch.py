@@ -85,3 +85,18 @@ def test_text_folder_readers(spark, workdir):
     assert lines == [("a.txt", "one two"), ("a.txt", "three"), ("b.txt", "four")]
     whole = sorted((os.path.basename(p), v) for p, v in files.read_whole_text_files(spark, folder).collect())
     assert whole == [("a.txt", "one two\nthree"), ("b.txt", "four")]
+
+
+def test_text_folder_stream_keeps_file_paths(spark, workdir):
+    from flowtally.sources import files
+
+    folder = os.path.join(workdir, "texts")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("one\ntwo")
+    out = sinks.AppendTableSink(os.path.join(workdir, "out"))
+    query = (files.read_text_folder(spark, folder, stream=True).writeStream.foreachBatch(out)
+             .option("checkpointLocation", os.path.join(workdir, "ck")).trigger(availableNow=True).start())
+    jobs.run_until_done(query)
+    got = sorted((os.path.basename(p), v) for p, v in out.read(spark).select("file_path", "value").collect())
+    assert got == [("a.txt", "one"), ("a.txt", "two")]

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from flowtally import session as sess
 from flowtally.operators.enrich import TtlSnapshot
 from flowtally.sources import jdbc
@@ -36,6 +38,9 @@ JOBS = {
     "ingest-pageviews": ("pageviews", "earliest", "pageviews"),
     "read-csv-behavior": ("user_behavior_csv", "earliest", "user_behavior_csv"),
     "top-parent-category": ("user_behavior", "latest", "top_parent_category"),
+    "word-window-count": ("text_input", "latest", "word_window_count"),
+    "category-counter-reduce": ("user_behavior", "latest", "category_counter"),
+    "category-count-aggregate": ("user_behavior", "latest", "category_window_sum"),
 }
 # Batch jobs: they run once and need no input topic.
 BATCH_JOBS = {"publish-text-files": "text_input", "load-category-dim": "category_dim"}
@@ -120,6 +125,24 @@ def main(argv: list[str] | None = None) -> None:
         else:
             query = jobs.read_csv_behavior_job(messages, sinks.UpsertTableSink(f"{folder}/rows", keys), quarantine,
                                                settings)
+    elif job == "word-window-count":
+
+        def write_words(rows, batch_id):
+            fields = ["window_start", "word", "cnt", "weighted"]
+            topic.write_batch(sinks.json_messages(rows, fields, timestamp_fields=("window_start",)), batch_id)
+
+        query = jobs.word_window_count_job(messages, write_words, settings)
+    elif job in ("category-counter-reduce", "category-count-aggregate"):
+        from flowtally.operators.aggregate import count_aggregate, first_buy_counter
+
+        def write_rows(rows, batch_id):
+            topic.write_batch(rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")),
+                              batch_id)
+
+        if job == "category-counter-reduce":
+            query = jobs.keyed_reduce_job(messages, first_buy_counter(), write_rows, settings)
+        else:
+            query = jobs.custom_aggregate_job(messages, count_aggregate(), write_rows, settings)
     elif job == "top-parent-category":
         if not args.jdbc_url:
             raise SystemExit("top-parent-category needs --jdbc-url")

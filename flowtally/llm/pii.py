@@ -35,7 +35,7 @@ _BASE = {
 _PROPOSED = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?(?:\(at\)|\[at\]|\{at\}| at ) ?[a-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[a-z]{2,24}+)",
     "ip": r"(?i)(?<![0-9a-f:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![0-9a-f:])",
-    "card": r"(?<![0-9.-])[0-9]{4}(?:[ ./-]?[0-9]{4}){3}(?![ ./-]?[0-9])",
+    "card": r"(?<![0-9.-])(?:[0-9]{16}(?![0-9])|[0-9]{4}(?:[ ./-][0-9]{4}){3}(?![ ./-]?[0-9]))",
     "phone": r"(?<![0-9+().-])(?:(?:\+|00)[1-9][0-9]{0,2}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"

@@ -59,14 +59,13 @@ _CONTEXT = 40  # characters before a span that the third labeler reads
 
 
 def _with_matches(docs: DataFrame, text: Column, patterns: dict[str, str]) -> DataFrame:
-    """Adds ``_found``, the matches of each pattern by name, and ``_pieces``, the text around them.
+    """Adds columns ``_found_`` and a kind, the matches of its pattern, and ``_pieces_`` and it, the text around them.
 
-    They are columns of their own so that each search runs once, however often it is used.
+    Plain columns of their own let each search run once, however often it is used; within a
+    struct the optimizer would repeat it for every use.
     """
-    docs = docs.withColumn("_found", F.struct(*[
-        F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(name) for name, p in patterns.items()]))
-    return docs.withColumn("_pieces", F.struct(*[
-        F.when(F.size(F.col("_found")[name]) > 0, F.split(text, p, -1)).alias(name) for name, p in patterns.items()]))
+    docs = docs.withColumns({f"_found_{k}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in patterns.items()})
+    return docs.withColumns({f"_pieces_{k}": F.when(F.size(f"_found_{k}") > 0, F.split(text, p, -1)) for k, p in patterns.items()})
 
 
 def _digits(value: Column) -> Column:
@@ -109,18 +108,20 @@ def _features(kind: str, value: Column, before: Column) -> dict[str, Column]:
 
 def _spans(kind: str, base: bool) -> Column:
     """All matches as (start, kind, end, base, features); positions count code points from 0, the end is exclusive."""
-    found, pieces = F.col("_found")[kind], F.col("_pieces")[kind]
+    found, pieces = F.col(f"_found_{kind}"), F.col(f"_pieces_{kind}")
     k = KINDS.index(kind)
-    ends = F.aggregate(  # the end of every match
-        F.sequence(F.lit(0), F.size(found) - 1), F.array().cast("array<int>"),
-        lambda sofar, i: F.array_append(sofar, F.coalesce(F.try_element_at(sofar, F.lit(-1)), F.lit(0))
-                                        + F.length(F.get(pieces, i)) + F.length(F.get(found, i))))
-    placed = F.arrays_zip(found.alias("value"), ends.alias("end"), F.slice(pieces, 1, F.size(found)).alias("before"))
+    places = F.sequence(F.lit(0), F.size(found) - 1)
     if base:
-        placed = F.filter(placed, lambda m: _is_valid(kind, m["value"]))
-    spans = F.transform(placed, lambda m: F.struct(
-        (m["end"] - F.length(m["value"])).alias("start"), F.lit(k).alias("kind"), m["end"].alias("end"), F.lit(base).alias("base"),
-        *[c.alias(n) for n, c in _features(kind, m["value"], F.substring(m["before"], -_CONTEXT, _CONTEXT)).items()]))
+        places = F.filter(places, lambda i: _is_valid(kind, F.get(found, i)))
+    width = lambda parts: F.aggregate(parts, F.lit(0), lambda sofar, part: sofar + F.length(part))
+
+    def span(i: Column) -> Column:
+        value, before = F.get(found, i), F.substring(F.get(pieces, i), -_CONTEXT, _CONTEXT)
+        start = width(F.slice(pieces, F.lit(1), i + 1)) + width(F.slice(found, F.lit(1), i))
+        return F.struct(start.alias("start"), F.lit(k).alias("kind"), (start + F.length(value)).alias("end"), F.lit(base).alias("base"),
+                        *[c.alias(n) for n, c in _features(kind, value, before).items()])
+
+    spans = F.transform(places, span)
     return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(
         "array<struct<start:int,kind:int,end:int,base:boolean,form:int,listed:int,context:int,shape:string>>"))
 
@@ -242,7 +243,7 @@ def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
     train.  Other columns stay as they are, and so does a NULL text.
     """
     prepare(docs.sparkSession)
-    found = stored(find_spans(docs.select(text_col), text_col).where(F.size("spans") > 0), "personal-data")
+    found = stored(find_spans(docs.select(text_col), text_col), "personal-data")
     combined = found.select(F.explode("spans").alias("s")).select("s.*").groupBy("kind", "base", *_VOTES, "shape").agg(F.count("*").alias("n"))
     taken = accepted_features(combined)
     columns = docs.columns
@@ -253,11 +254,12 @@ def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 continue
 
             docs = _with_matches(docs, F.col(text_col), {kind: patterns[kind]})
-            matches, pieces = F.col("_found")[kind], F.col("_pieces")[kind]
+            matches, pieces = F.col(f"_found_{kind}"), F.col(f"_pieces_{kind}")
             zipped = F.arrays_zip(matches.alias("value"), F.slice(pieces, 1, F.size(matches)).alias("before"))
             replaced = F.concat(F.array_join(F.transform(zipped, _replacing(kind, base, own)), ""), F.element_at(pieces, -1))
             docs = docs.withColumn(text_col, F.when(F.size(matches) > 0, replaced).otherwise(F.col(text_col)))
-    return docs.select(*columns)
+    # Written here, as a filter behind it would be moved before the searches and repeat them for every match.
+    return stored(docs.select(*columns), "redacted")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,13 +74,16 @@ def reputations(pages: DataFrame, prior_pages: float = PRIOR_PAGES) -> DataFrame
     hosts = pages.groupBy("host").agg(F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
     domain, suffix = _above(F.col("host"))
     hosts = hosts.withColumns({"domain": domain, "suffix": suffix})
-    count = lambda *keys: hosts.groupBy(*keys).agg(F.sum("labelled").alias("n"), F.sum("good").alias("k"))
-    shrunk = lambda k, n, prior: (k + prior_pages * prior) / (n + prior_pages)
-    overall = count().select(((F.coalesce("k", F.lit(0)) + 1) / (F.coalesce("n", F.lit(0)) + 2)).alias("overall"))
-    suffixes = count("suffix").join(F.broadcast(overall)).select(  # one row
-        "suffix", shrunk(F.col("k"), F.col("n"), F.col("overall")).alias("suffix_share"))
-    domains = count("domain", "suffix").join(suffixes, "suffix").select(
-        "domain", shrunk(F.col("k"), F.col("n"), F.col("suffix_share")).alias("domain_share"))
+    # What lies above is judged by many, not by its largest member: none weighs more than a prior.
+    weight = lambda n: F.least(F.lit(1.0), prior_pages / F.greatest(F.col(n), F.lit(1)))
+    add_up = lambda rows, n, k, *keys: rows.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.col(n) * weight(n)), F.lit(0.0)).alias("n"), F.coalesce(F.sum(F.col(k) * weight(n)), F.lit(0.0)).alias("k"))
+    shrunk = lambda prior: (F.col("k") + prior_pages * prior) / (F.col("n") + prior_pages)
+    by_domain = add_up(hosts, "labelled", "good", "domain", "suffix")
+    by_suffix = add_up(by_domain, "n", "k", "suffix")
+    overall = add_up(by_suffix, "n", "k").select(((F.col("k") + 1) / (F.col("n") + 2)).alias("overall"))
+    suffixes = by_suffix.join(F.broadcast(overall)).select("suffix", shrunk(F.col("overall")).alias("suffix_share"))  # one row
+    domains = by_domain.join(suffixes, "suffix").select("domain", shrunk(F.col("suffix_share")).alias("domain_share"))
     a = F.col("good") + prior_pages * F.col("domain_share")
     total = F.col("labelled") + prior_pages
     share = a / total

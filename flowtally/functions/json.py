@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^-?[0-9]+$"
+INT_TEXT = r"^-?[0-9]+\z"
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of one to three digits.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
 ENCODE_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
@@ -22,8 +22,16 @@ def body_text(value: Column) -> Column:
 
 
 def parse_body(value: Column) -> Column:
-    """Parse a binary body into a VARIANT; NULL when it is not valid UTF-8 JSON."""
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
+    """Parse a binary body into a VARIANT; NULL when it is not valid UTF-8 JSON.
+
+    The parser stops after the first value.  So the body is parsed as the first element of
+    an array whose second one is the body's hash: text behind the value breaks the array or
+    moves the hash.
+    """
+    text = value.cast("string")
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.is_valid_utf8(value) & (F.try_variant_get(pair, "$[1]", "bigint") == mark), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_kind(variant: Column) -> Column:

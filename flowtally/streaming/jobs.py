@@ -367,16 +367,24 @@ def read_csv_behavior_job(messages: DataFrame, table: sinks.UpsertTableSink, qua
 
 # --- Batch jobs ---------------------------------------------------------------------------
 
-def publish_text_files(lines: DataFrame, topic: sinks.TopicSink, batch_id: int = 0) -> None:
-    """Send each file of a text-lines table whole, as one message without key."""
+def _next_batch(sink: sinks.TopicSink | sinks.IndexSink, rows: DataFrame) -> int:
+    """A batch number of its own for a write outside of a stream."""
+    return sinks.CommittedFolder(sink.folder).next_number(rows.sparkSession) if sink.folder else 0
+
+
+def publish_text_files(lines: DataFrame, topic: sinks.TopicSink, batch_id: int | None = None) -> None:
+    """Send each file of a text-lines table whole, as one message without key.
+
+    Every call sends them again, unless it repeats an earlier call's ``batch_id``.
+    """
     from flowtally.sources.files import whole_files
 
-    topic.write_batch(whole_files(lines).select("value"), batch_id)
+    topic.write_batch(whole_files(lines).select("value"), _next_batch(topic, lines) if batch_id is None else batch_id)
 
 
-def write_index(rows: DataFrame, index: sinks.IndexSink, batch_id: int = 0) -> None:
+def write_index(rows: DataFrame, index: sinks.IndexSink, batch_id: int | None = None) -> None:
     """Write result rows to an index in one bulk pass; keyed indexes overwrite by id."""
-    index.write_batch(rows, batch_id)
+    index.write_batch(rows, _next_batch(index, rows) if batch_id is None else batch_id)
 
 
 def load_category_dim(spark: SparkSession, url: str, table: str, snapshot_path: str,

@@ -47,7 +47,7 @@ def same(actual, expected_rows):
 
 # --- Words ------------------------------------------------------------------------------
 
-SEVEN_LINES = ["a b", "c", "d", "c", "d", "b", "a c d"]
+TEA_LINES = ["green tea", "oolong tea with milk", "milk tea"]
 
 
 def lines_df(spark, lines):
@@ -72,12 +72,12 @@ def test_tokenize_matches_python(spark, odd):
 
 
 def test_word_count_and_running_counts(spark):
-    words = tx.tokenize(lines_df(spark, SEVEN_LINES))
-    same(tx.word_count(words), [("a", 2), ("b", 2), ("c", 3), ("d", 3)])
+    words = tx.tokenize(lines_df(spark, TEA_LINES))
+    same(tx.word_count(words), [("green", 1), ("tea", 3), ("oolong", 1), ("with", 1), ("milk", 2)])
     same(tx.file_word_count_lines(words).select("line"),
-         [(f"({w},{k})",) for w, n in [("a", 2), ("b", 2), ("c", 3), ("d", 3)] for k in range(1, n + 1)])
-    weighted = tx.weighted_running_counts(words).where("word = 'c'").select("message")
-    same(weighted, [("c====1",), ("c====3",), ("c====5",)])
+         [(f"({w},{k})",) for w, n in [("green", 1), ("tea", 3), ("oolong", 1), ("with", 1), ("milk", 2)] for k in range(1, n + 1)])
+    weighted = tx.weighted_running_counts(words).where("word = 'tea'").select("message")
+    same(weighted, [("tea====1",), ("tea====3",), ("tea====5",)])
 
 
 def test_running_counts_split_large_counts(spark, monkeypatch):

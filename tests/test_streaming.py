@@ -204,14 +204,14 @@ def test_file_word_count_job_resumes(spark, workdir):
     folder, output = os.path.join(workdir, "watched"), os.path.join(workdir, "out")
     os.makedirs(folder)
     with open(os.path.join(folder, "one.txt"), "w") as f:
-        f.write("a b\nc\nd\nc\nd\nb\na c d")
+        f.write("green tea\noolong tea with milk\nmilk tea")
     settings = _settings(workdir, "fwc")
     jobs.run_until_done(jobs.file_word_count_job(spark, folder, output, settings))
     with open(os.path.join(folder, "two.txt"), "w") as f:
-        f.write("w8 a")
+        f.write("tea2go milk")
     jobs.run_until_done(jobs.file_word_count_job(spark, folder, output, settings))
     lines = sorted(r[0] for r in spark.read.text(output).collect())
-    expected = sorted(f"({w},{k})" for w, n in [("a", 3), ("b", 2), ("c", 3), ("d", 3), ("w8", 1)]
+    expected = sorted(f"({w},{k})" for w, n in [("green", 1), ("tea", 3), ("oolong", 1), ("with", 1), ("milk", 3), ("tea2go", 1)]
                       for k in range(1, n + 1))
     assert lines == expected
 

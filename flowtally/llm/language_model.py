@@ -2,7 +2,8 @@
 
 The PPM model is a trie of byte contexts.  A byte that never followed a context escapes to
 the next shorter one, where the bytes that the longer context knows are excluded; escapes
-are estimated by method D.  The first three bytes of a word are predicted from the end
+are estimated by method D, and bytes that were left out of the trie as too rare count as
+escapes too.  The first three bytes of a word are predicted from the end
 of the words before it too, all others from the up to seven bytes before them in the word, the
 space before it included.  So most of a word costs the same wherever it stands, and is
 scored once.
@@ -30,6 +31,7 @@ COMMON_WORDS = 500_000  # words whose counts every task holds
 TRIE_NODES = 400_000  # contexts with their next byte that every task holds, for each length of context
 END = b"\n"  # the end of a text, counted as a word
 
+_TALLIED = 100_000  # counts above are tallied as this one
 _BEFORE = b"\n\n\n\n\n "  # what a text's first word follows
 
 
@@ -157,8 +159,8 @@ class Trie:
         self.levels = levels
 
     @classmethod
-    def learn(cls, counts: dict[int, tuple[np.ndarray, np.ndarray]]) -> Trie:
-        """From (keys, counts) by number of bytes."""
+    def learn(cls, counts: dict[int, tuple[np.ndarray, np.ndarray]], totals: dict[int, tuple[np.ndarray, np.ndarray]]) -> Trie:
+        """From (keys, counts) and (sorted contexts, counts of all that followed them), both by a key's number of bytes."""
         trie = cls([])
         for size in range(1, ORDER + 2):
             keys, n = counts.get(size, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
@@ -169,11 +171,13 @@ class Trie:
                 continue
             contexts, starts = np.unique(keys >> np.uint64(8), return_index=True)
             kinds = np.diff(np.append(starts, len(keys)))
-            total = np.add.reduceat(n, starts)
+            known, seen = totals[size]
+            total = seen[np.searchsorted(known, contexts)]
+            escape = 1 - np.add.reduceat(n - 0.5, starts) / total
             # The known next bytes are excluded below, so the others share what these would have had there.
             shorter = 10 ** trie.cost(keys & np.uint64((1 << 8 * (size - 1)) - 1), np.full(len(keys), size - 1))
             left = np.maximum(1 - np.add.reduceat(shorter, starts), 1e-9)
-            trie.levels.append((keys, np.log10((n - 0.5) / np.repeat(total, kinds)), contexts, np.log10(kinds / 2 / total / left)))
+            trie.levels.append((keys, np.log10((n - 0.5) / np.repeat(total, kinds)), contexts, np.log10(escape / left)))
         return trie
 
     def cost(self, keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -210,15 +214,31 @@ class Trie:
         return np.bincount(owner, weights=self.cost(keys, lengths), minlength=len(found))
 
 
-def _largest(df: DataFrame, most: int) -> Column:
-    """A condition that keeps the rows with the highest n, at most ``most`` of them; equal ones stay or go together."""
-    tally = sorted(df.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().collect(), reverse=True)
-    kept, least = 0, 100_001
-    for n, count in tally:  # a row per count
-        if kept + count > most:
+def _least_kept(tally: list[tuple[int, int]], most: int) -> int:
+    """The count from which on at most ``most`` rows remain, from (count, rows with it); equal ones stay or go together."""
+    kept, least = 0, _TALLIED + 1
+    for n, rows in sorted(tally, reverse=True):
+        if kept + rows > most:
             break
-        kept, least = kept + count, n
-    return F.col("n") >= least
+        kept, least = kept + rows, n
+    return least
+
+
+def _learned(contexts: DataFrame, most: int = TRIE_NODES) -> Trie:
+    """The trie of the ``most`` commonest keys of each length in (size, key, n)."""
+    tallies: dict[int, list[tuple[int, int]]] = {size: [] for size in range(1, ORDER + 2)}
+    for size, n, rows in contexts.groupBy("size", F.least("n", F.lit(_TALLIED))).count().collect():  # a row per count
+        tallies[size].append((n, rows))
+    least = F.get(F.array(*(F.lit(_least_kept(tallies[size], most)) for size in sorted(tallies))), F.col("size") - 1)
+    followed = contexts.groupBy("size", F.shiftrightunsigned("key", 8).alias("key")).agg(F.sum("n").alias("n"), F.max("n").alias("top"))
+
+    def by_size(rows: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        size, key, n = (c.to_numpy() for c in rows.select("size", "key", "n").toArrow().columns)
+        order = np.argsort(key)  # of keys with eight bytes the signs don't matter: they are sorted again
+        size, key, n = size[order], key[order].view(np.uint64), n[order]
+        return {s: (key[size == s], n[size == s]) for s in tallies}
+
+    return Trie.learn(by_size(contexts.where(F.col("n") >= least)), by_size(followed.where(F.col("top") >= least)))
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -239,13 +259,9 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
 
     contexts = stored(counted.mapInArrow(_count_contexts, "size int, key long, n long")
                       .groupBy("size", "key").agg(F.sum("n").alias("n")), "contexts")
-    by_size = {}
-    for size in range(1, ORDER + 2):
-        own = contexts.where(F.col("size") == size)
-        kept = own.where(_largest(own, TRIE_NODES)).select("key", "n").toArrow()
-        by_size[size] = (kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy())
-    learned = Trie.learn(by_size)
-    is_common = _largest(counts, COMMON_WORDS)
+    learned = _learned(contexts)
+    tally = counts.groupBy(F.least("n", F.lit(_TALLIED))).count().collect()  # a row per count
+    is_common = F.col("n") >= _least_kept([tuple(r) for r in tally], COMMON_WORDS)
     held = counts.where(is_common).toArrow()
     common_words = held["word"].to_pylist()
     shared = spark.sparkContext.broadcast(

@@ -169,12 +169,19 @@ def test_word_model_and_counts(spark, monkeypatch, common):
         assert rows[i]["score"] < 0
 
 
-def test_next_byte_chances_add_up_to_one():
-    counts = {}
+@pytest.mark.parametrize("least", [1, 3])
+def test_next_byte_chances_add_up_to_one(least):
+    """With and without the rarer bytes left out of the trie."""
+    counts, totals = {}, {}
     for size in range(1, 9):
         grams = Counter(s[i - size:i] for s in (b" banana ", b" bandana ", b" cabana ") for i in range(size, len(s) + 1))
-        counts[size] = (np.array([int.from_bytes(g, "big") for g in grams], np.uint64), np.array(list(grams.values())))
-    trie = language_model.Trie.learn(counts)
+        kept = {g: n for g, n in grams.items() if n >= least}
+        counts[size] = (np.array([int.from_bytes(g, "big") for g in kept], np.uint64), np.array(list(kept.values()), int))
+        followed = Counter()
+        for gram, n in grams.items():
+            followed[int.from_bytes(gram[:-1], "big")] += n
+        totals[size] = (np.array(sorted(followed), np.uint64), np.array([followed[c] for c in sorted(followed)]))
+    trie = language_model.Trie.learn(counts, totals)
     for context in (b"", b"a", b"an", b" ban", b"zz", b"xyzan"):
         keys = np.array([int.from_bytes(context, "big") << 8 | b for b in range(256)], np.uint64)
         assert (10 ** trie.cost(keys, np.full(256, len(context) + 1))).sum() == pytest.approx(1)

@@ -1,4 +1,4 @@
-"""User-defined keyed reduces and aggregates, run in parallel on pandas batches.
+"""User-defined keyed reduces and aggregates, run in parallel on Arrow batches.
 
 Both follow the usual shape of a streaming engine's user functions:
 
@@ -12,6 +12,9 @@ accumulators inside each input task and merges at most one partial per task and
 The reduce range-partitions rows on (key, order), so a busy key spans many tasks;
 each task folds its share, and ``combine`` continues a task's running values from
 the value the earlier tasks reached.
+
+User functions see rows as dicts of plain Python values: NULL is None, and whole numbers
+keep all their digits.
 """
 
 from __future__ import annotations
@@ -20,16 +23,17 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _PID = "_reduce_part"
 
 
-def _records(frame: pd.DataFrame) -> list[dict]:
-    return frame.to_dict("records")
+def _batch(rows: list[dict], schema: StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(schema))
 
 
 def keyed_reduce(
@@ -68,12 +72,12 @@ def keyed_reduce(
     ranged = df.select(*row_cols).orderBy(*keys, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
     finals_schema = StructType([ranged.schema[c] for c in [_PID, *keys]] + list(schema.fields))
 
-    def fold_finals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_finals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: Any = None
         value: dict | None = None
         out = []
         for batch in batches:
-            for row in _records(batch):
+            for row in batch.to_pylist():
                 group = (row[_PID], *[row[k] for k in keys])
                 if group != current:
                     if current is not None:
@@ -83,28 +87,28 @@ def keyed_reduce(
                     value = reduce(value, row)
         if current is not None:
             out.append({**dict(zip([_PID, *keys], current)), **value})
-        yield pd.DataFrame(out, columns=finals_schema.fieldNames())
+        yield _batch(out, finals_schema)
 
-    finals = ranged.mapInPandas(fold_finals, finals_schema)
+    finals = ranged.mapInArrow(fold_finals, finals_schema)
 
-    def carries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def carries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each row holds one key's last values, one per task; a task starts from the
         # combination of all earlier tasks' values.
         for batch in batches:
             out = []
-            for row in _records(batch):
+            for row in batch.to_pylist():
                 before = None
-                for part in sorted((_as_dict(p) for p in row["_parts"]), key=lambda p: p[_PID]):
+                for part in sorted(row["_parts"], key=lambda p: p[_PID]):
                     if before is not None:
                         out.append({**{k: row[k] for k in keys}, _PID: part[_PID], **before})
                     local_last = {f: part[f] for f in fields}
                     before = local_last if before is None else combine(before, local_last)
-            yield pd.DataFrame(out, columns=finals_schema.fieldNames())
+            yield _batch(out, finals_schema)
 
     # At most one row per task for each key, so each list stays small.
     per_key = finals.groupBy(*keys).agg(F.collect_list(F.struct(_PID, *fields)).alias("_parts"))
     # Small (one row per task and key) and read twice: by the size check and the join.
-    starts = per_key.mapInPandas(carries, finals_schema).select(
+    starts = per_key.mapInArrow(carries, finals_schema).select(
         F.col(_PID).alias("_c_pid"), *[F.col(k).alias(f"_c_{i}") for i, k in enumerate(keys)],
         F.struct(*fields).alias("_start"),
     ).checkpoint(eager=True)
@@ -118,31 +122,23 @@ def keyed_reduce(
     )
     result_schema = StructType([ranged.schema[c] for c in out_keep] + list(schema.fields))
 
-    def fold_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: Any = None
         value: dict | None = None
         for batch in batches:
             out = []
-            for row in _records(batch):
+            for row in batch.to_pylist():
                 group = (row[_PID], *[row[k] for k in keys])
                 if group != current:
                     start = row["_start"]
                     current = group
-                    value = lift(row) if _missing(start) else reduce(_as_dict(start), row)
+                    value = lift(row) if start is None else reduce(start, row)
                 else:
                     value = reduce(value, row)
                 out.append({**{c: row[c] for c in out_keep}, **value})
-            yield pd.DataFrame(out, columns=result_schema.fieldNames())
-
-    return joined.mapInPandas(fold_rows, result_schema)
-
-
-def _as_dict(value: Any) -> dict:
-    return value.asDict() if hasattr(value, "asDict") else dict(value)
-
+            yield _batch(out, result_schema)
 
-def _missing(value: Any) -> bool:
-    return value is None or (isinstance(value, float) and pd.isna(value))
+    return joined.mapInArrow(fold_rows, result_schema)
 
 
 def custom_aggregate(
@@ -171,33 +167,31 @@ def custom_aggregate(
         group.append("window_start")
     partial_schema = StructType([rows.schema[c] for c in group]).add("_acc", "binary")
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
-            for row in _records(batch):
+            for row in batch.to_pylist():
                 key = tuple(row[c] for c in group)
                 accs[key] = add(accs[key] if key in accs else create(), row)
         if accs:
-            yield pd.DataFrame(
-                [(*k, pickle.dumps(a)) for k, a in accs.items()], columns=partial_schema.fieldNames()
-            )
+            yield _batch([{**dict(zip(group, k)), "_acc": pickle.dumps(a)} for k, a in accs.items()], partial_schema)
 
     out_schema = StructType([rows.schema[c] for c in group] + list(schema.fields))
 
-    def finals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def finals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row in _records(batch):
+            for row in batch.to_pylist():
                 acc = None
                 for blob in row["_accs"]:
                     part = pickle.loads(blob)
                     acc = part if acc is None else merge(acc, part)
                 out.append({**{c: row[c] for c in group}, **result(acc)})
-            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+            yield _batch(out, out_schema)
 
     # At most one partial per input task and group, so each list stays small.
-    merged = rows.mapInPandas(partials, partial_schema).groupBy(*group).agg(F.collect_list("_acc").alias("_accs"))
-    return merged.mapInPandas(finals, out_schema)
+    merged = rows.mapInArrow(partials, partial_schema).groupBy(*group).agg(F.collect_list("_acc").alias("_accs"))
+    return merged.mapInArrow(finals, out_schema)
 
 
 # --- The shop jobs' user functions ---------------------------------------------------

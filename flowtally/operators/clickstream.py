@@ -71,7 +71,7 @@ def windowed_buys(
     """Buys (meeting ``condition``, if given) per tumbling window of ``time_column``
     (and ``keys``); empty windows give no row.
 
-    Buys are counted with ``count_if`` rather than filtered first: on a stream, the
+    On a stream, buys are counted with ``count_if`` rather than filtered first, as the
     watermark must advance with every event, not only with buys.  ``watermark``, when
     given, is the allowed lateness of a stream.
     """
@@ -79,6 +79,8 @@ def windowed_buys(
     if watermark is not None:
         rows = rows.withWatermark(time_column, watermark)
     wanted = is_behavior() if condition is None else is_behavior() & F.coalesce(condition, F.lit(False))
+    if not decoded.isStreaming:
+        rows = rows.where(wanted)
     counts = rows.groupBy(F.window(time_column, size).alias("window"), *keys).agg(
         F.count_if(wanted).alias("buy_cnt")
     )
@@ -116,9 +118,10 @@ def with_visit_labels(decoded: DataFrame) -> DataFrame:
 
 def daily_uv(decoded: DataFrame) -> DataFrame:
     """Per day: the latest 10 s bucket seen and the exact number of distinct users."""
-    return with_visit_labels(decoded).groupBy("date_str").agg(
-        F.max("time_str").alias("time_str"), F.count_distinct("user_id").alias("uv")
+    days = decoded.groupBy(timef.date_str(F.col("ts")).alias("date_str")).agg(
+        F.max("ts").alias("last"), F.count_distinct("user_id").alias("uv")
     )
+    return days.select("date_str", ten_second_bucket_of("last").alias("time_str"), "uv")
 
 
 def approx_daily_uv(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:

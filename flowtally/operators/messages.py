@@ -234,7 +234,7 @@ def profile(df: DataFrame, columns: list[str], tiebreak: list[str] = MESSAGE_ID,
                           [Running("_rank", "count")])
     stats = ranked.groupBy("column_name").agg(
         F.count("value").alias("count"),
-        F.avg(F.col("value").cast("decimal(38,0)")).cast("double").alias("mean"),
+        F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),

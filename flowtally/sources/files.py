@@ -37,6 +37,7 @@ def whole_files(lines: DataFrame) -> DataFrame:
 
 
 def read_whole_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file of a folder as one row (file_path, value)."""
+    """Each file of a folder as one row (file_path, value), without a final line break."""
     # The keyword, not .option(): text() would reset the option to its own default.
-    return spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    whole = spark.read.text(folder, wholetext=True)
+    return whole.select(F.col("_metadata.file_path").alias("file_path"), F.regexp_replace("value", r"\r?\n\z", "").alias("value"))

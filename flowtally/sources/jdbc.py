@@ -49,12 +49,10 @@ def write_snapshot(dim: DataFrame, folder: str) -> int:
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest committed snapshot in ``folder``."""
-    from pyspark.sql import functions as F
-
     from flowtally.streaming.sinks import CommittedFolder
 
-    versions = CommittedFolder(folder, "version").read(spark, schemas.CATEGORY_DIM)
-    if versions is None:
+    versions = CommittedFolder(folder, "version")
+    newest = versions.latest_before(spark, versions.next_number(spark), schemas.CATEGORY_DIM)
+    if newest is None:
         raise FileNotFoundError(f"no snapshot in {folder}")
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+    return newest

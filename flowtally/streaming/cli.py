@@ -27,6 +27,7 @@ JOBS = {
     "category-window-count": ("user_behavior", "latest", "category_output"),
     "buy-cnt-per-second": ("user_behavior", "latest", "buy_cnt_per_second"),
     "buy-cnt-per-second-topic": ("user_behavior", "latest", "buy_cnt_per_second"),
+    "buy-cnt-per-hour": ("user_behavior", "latest", "buy_cnt_per_hour"),
     "buy-cnt-per-item": ("user_behavior", "latest", "buy_cnt_per_item"),
     "top-category": ("user_behavior", "latest", "top_category"),
     "user-behavior-count": ("user_behavior", "latest", "user_behavior_count"),
@@ -46,6 +47,13 @@ JOBS = {
 BATCH_JOBS = {"publish-text-files": "text_input", "load-category-dim": "category_dim"}
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="flowtally.streaming.cli", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -60,6 +68,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--state-folder", default=None, help="folder for a job's versioned totals")
     parser.add_argument("--jdbc-url", default=None, help="dimension database for enrich-behavior")
     parser.add_argument("--jdbc-table", default="category")
+    parser.add_argument("--jdbc-option", action="append", default=[], type=_option, metavar="NAME=VALUE",
+                        help="option of the database connection, such as user, password or driver; may be repeated")
     parser.add_argument("--trigger", default="1 second")
     parser.add_argument("--max-offsets-per-trigger", type=int, default=None, help="messages per micro-batch at most")
     parser.add_argument("--table-folder", default=None, help="landed tables for the ingest jobs")
@@ -100,6 +110,8 @@ def main(argv: list[str] | None = None) -> None:
         query = jobs.buy_cnt_per_second_job(messages, index(fields=["second_of_minute", "buy_cnt"]), settings)
     elif job == "buy-cnt-per-second-topic":
         query = jobs.buy_cnt_per_second_topic_job(messages, topic, settings)
+    elif job == "buy-cnt-per-hour":
+        query = jobs.buy_cnt_per_hour_job(messages, topic, settings)
     elif job == "buy-cnt-per-item":
         query = jobs.buy_cnt_per_item_job(messages, topic, settings)
     elif job == "top-category":
@@ -146,13 +158,13 @@ def main(argv: list[str] | None = None) -> None:
     elif job == "top-parent-category":
         if not args.jdbc_url:
             raise SystemExit("top-parent-category needs --jdbc-url")
-        dim = jdbc.read_jdbc_table(spark, args.jdbc_url, args.jdbc_table).persist()
+        dim = jdbc.read_jdbc_table(spark, args.jdbc_url, args.jdbc_table, dict(args.jdbc_option)).persist()
         query = jobs.top_parent_category_job(messages, dim, index(keys=["category_name"]), settings)
     else:
         if not args.jdbc_url:
             raise SystemExit("enrich-behavior needs --jdbc-url")
-        url, table = args.jdbc_url, args.jdbc_table
-        snapshot = TtlSnapshot(lambda s: jdbc.read_jdbc_table(s, url, table), ttl_seconds=10.0)
+        url, table, properties = args.jdbc_url, args.jdbc_table, dict(args.jdbc_option)
+        snapshot = TtlSnapshot(lambda s: jdbc.read_jdbc_table(s, url, table, properties), ttl_seconds=10.0)
 
         def write(rows, batch_id):
             fields = ["user_id", "item_id", "behavior", "category_name"]
@@ -175,7 +187,7 @@ def run_batch_job(spark, args: argparse.Namespace) -> None:
         if not args.jdbc_url:
             raise SystemExit("load-category-dim needs --jdbc-url")
         folder = args.snapshot_folder or sess.job_path(spark, "snapshots", BATCH_JOBS[args.job])
-        jobs.load_category_dim(spark, args.jdbc_url, args.jdbc_table, folder)
+        jobs.load_category_dim(spark, args.jdbc_url, args.jdbc_table, folder, dict(args.jdbc_option))
 
 
 if __name__ == "__main__":

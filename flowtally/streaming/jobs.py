@@ -18,6 +18,7 @@ from flowtally.operators import clickstream as cs
 from flowtally.operators import enrich
 from flowtally.operators import messages as msg
 from flowtally.operators import text as tx
+from flowtally.operators.scan import Running, ordered_scan
 from flowtally.streaming import sinks, state
 from flowtally.streaming.sinks import BATCH_COLUMN
 
@@ -27,10 +28,9 @@ class StreamSettings:
     """Where a job checkpoints and how often it runs.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (``{"availableNow": True}``
-    processes what is there and stops).  ``dedup`` drops re-delivered copies of a
-    (partition, offset): "exact" keeps every id in state; a delay such as
-    "10 minutes" keeps ids only that long past the message-time watermark; None
-    trusts the source (a Kafka source with checkpointed offsets never re-delivers).
+    processes what is there and stops).  ``dedup`` "exact" drops re-delivered copies of a
+    (partition, offset) and keeps every id in state for that; None trusts the source (a
+    Kafka source with checkpointed offsets never re-delivers).
     """
 
     checkpoint: str
@@ -39,12 +39,12 @@ class StreamSettings:
     query_name: str | None = None
 
 
-def _dedup(rows: DataFrame, settings: StreamSettings, time_column: str = "msg_time") -> DataFrame:
+def _dedup(rows: DataFrame, settings: StreamSettings) -> DataFrame:
     if settings.dedup is None:
         return rows
-    if settings.dedup == "exact":
-        return rows.dropDuplicates(["partition", "offset"])
-    return rows.withWatermark(time_column, settings.dedup).dropDuplicatesWithinWatermark(["partition", "offset"])
+    if settings.dedup != "exact":
+        raise ValueError(f"dedup must be 'exact' or None, not {settings.dedup!r}")
+    return rows.dropDuplicates(["partition", "offset"])
 
 
 def decode_behavior_stream(messages: DataFrame, settings: StreamSettings) -> DataFrame:
@@ -90,6 +90,18 @@ def buy_cnt_per_second_topic_job(messages: DataFrame, topic: sinks.TopicSink, se
     return _start(counts, settings, "append", write)
 
 
+def buy_cnt_per_hour_job(messages: DataFrame, topic: sinks.TopicSink, settings: StreamSettings,
+                         watermark: str = "5 seconds") -> StreamingQuery:
+    """Buys per hour of event time as JSON messages {"hour_of_day", "buy_cnt"}; each hour is
+    sent once, after the watermark passes its end."""
+    counts = cs.buy_cnt_per_hour(decode_behavior_stream(messages, settings), watermark=watermark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        topic.write_batch(sinks.json_messages(batch, ["hour_of_day", "buy_cnt"]), batch_id)
+
+    return _start(counts, settings, "append", write)
+
+
 def buy_cnt_per_item_job(messages: DataFrame, topic: sinks.TopicSink, settings: StreamSettings) -> StreamingQuery:
     """Running buys per item; every changed (item, buy_cnt) goes out as a JSON message
     keyed by item, so the last message per item carries its count."""
@@ -222,9 +234,8 @@ def cumulative_uv_job(messages: DataFrame, index: sinks.IndexSink, settings: Str
 
     A (day, user) state flags first visits; each batch continues from the days'
     states of the previous batch (a small table versioned per batch).  Arrival order
-    is the order of micro-batches, then (msg_time, partition, offset) within one; a
-    batch is ordered per day by a window, so bound batches with
-    ``maxOffsetsPerTrigger`` when one day carries most of the traffic.
+    is the order of micro-batches, then (msg_time, partition, offset) within one.  A
+    busy day of a batch is split over many tasks (:func:`ordered_scan`).
     """
     visits = cs.with_visit_labels(decode_behavior_stream(messages, settings))
     flagged = state.new_visitors(visits, ["date_str"])
@@ -232,8 +243,8 @@ def cumulative_uv_job(messages: DataFrame, index: sinks.IndexSink, settings: Str
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = _latest_version(spark, days_folder, batch_id, "date_str string, time_str string, uv long")
-        w = Window.partitionBy("date_str").orderBy(*state.ARRIVAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = batch.select("date_str", F.max("time_str").over(w).alias("_t"), F.sum("_new").over(w).alias("_n"))
+        running = ordered_scan(batch.select("date_str", "time_str", "_new", *state.ARRIVAL), ["date_str"], state.ARRIVAL,
+                               [Running("_t", "max", "time_str"), Running("_n", "sum", "_new")])
         carry = before.select(F.col("date_str").alias("_d"), F.col("time_str").alias("_ct"), F.col("uv").alias("_cu"))
         states = running.join(carry, running["date_str"].eqNullSafe(carry["_d"]), "left").select(
             "date_str",
@@ -297,10 +308,11 @@ def enrich_behavior_job(messages: DataFrame, dim: DataFrame, sink, settings: Str
 # --- Text jobs ------------------------------------------------------------------------
 
 def file_word_count_job(spark: SparkSession, folder: str, output: str, settings: StreamSettings,
-                        max_records: int = 65536) -> StreamingQuery:
+                        max_records: int = 65536, max_files: int = 1000) -> StreamingQuery:
     """Watch ``folder`` for text files; for each word occurrence write '(word,cnt)' with
-    the word's running count to rolling text files in ``output``."""
-    lines = spark.readStream.text(folder)
+    the word's running count to rolling text files in ``output``.  A micro-batch reads
+    at most ``max_files`` files."""
+    lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(folder)
     words = tx.tokenize(lines, keep=())
     counted = state.running_counts(words).select(records.pair_line().alias("value"))
     return _start(counted, settings, "append", fmt="text", path=output, options={"maxRecordsPerFile": str(max_records)})
@@ -310,7 +322,7 @@ def kafka_word_count_job(messages: DataFrame, topic: sinks.TopicSink, settings:
                          weight: int = 2) -> StreamingQuery:
     """Per word occurrence in text messages, 'word====cnt' with the weighted running
     count 1, 1 + weight, ... sent to a topic."""
-    words = tx.message_words(_dedup(messages, settings, "timestamp"), dedup=False)
+    words = tx.message_words(_dedup(messages, settings), dedup=False)
     counted = state.running_counts(words, first=1, step=weight)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -322,7 +334,7 @@ def kafka_word_count_job(messages: DataFrame, topic: sinks.TopicSink, settings:
 def word_window_count_job(messages: DataFrame, sink, settings: StreamSettings) -> StreamingQuery:
     """Plain and weighted word counts per 1 s window of message time, zero-delay
     watermark."""
-    words = tx.message_words(messages, dedup=False)
+    words = tx.message_words(_dedup(messages, settings), dedup=False)
     return _start(tx.word_window_count(words, watermark="0 seconds"), settings, "append", sink)
 
 

@@ -48,6 +48,8 @@ def test_snapshot_replaced_as_a_whole(spark, odd, workdir):
     jdbc.write_snapshot(dim.limit(3), path)
     jdbc.write_snapshot(dim, path)
     same(jdbc.read_snapshot(spark, path), dim)
+    jdbc.write_snapshot(dim.limit(0), path)
+    assert jdbc.read_snapshot(spark, path).count() == 0
 
 
 def test_sql_over_views_and_insert_by_position(spark, sf001):

@@ -421,6 +421,21 @@ def test_keyed_reduce_matches_python_when_keys_span_tasks(spark, many_partitions
     same(got_w, expected_w)
 
 
+def test_keyed_reduce_keeps_null_keys_together_and_large_ids_exact(spark):
+    from flowtally.operators.aggregate import first_buy_counter, keyed_reduce
+
+    large = (1 << 53) + 1
+    df = spark.createDataFrame([(None, 1, large), (None, 2, None), (None, 3, 7), (large, 1, None)], "k long, o long, user_id long")
+    fns = first_buy_counter()
+    got = keyed_reduce(df, ["k"], ["o"], fns["reduce"], fns["combine"], fns["value_schema"], lift=fns["lift"])
+    same(got, [(None, 1, large, 0), (None, 2, large, 1), (None, 3, large, 2), (large, 1, None, 0)])
+
+
+def test_profile_mean_keeps_fractions(spark):
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate((0.2, 0.3, 0.4))], "partition int, offset long, x double")
+    assert abs(msg.profile(df, ["x"]).first()["mean"] - 0.3) < 1e-12
+
+
 def test_custom_aggregate_matches_python(spark, odd):
     from flowtally.operators.aggregate import count_aggregate, custom_aggregate
 

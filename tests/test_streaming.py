@@ -257,12 +257,11 @@ def _flush_file(spark, folder, topic, body, name="flush", offset=1 << 40):
 def test_category_window_count_job_matches_batch(spark, behavior_files, workdir):
     messages, paths = behavior_files
     flush = _flush_file(spark, workdir, "user_behavior", '{"behavior": "click"}')
-    rows = sinks.AppendTableSink(os.path.join(workdir, "windows"))
+    topic = sinks.TopicSink("category_output", folder=os.path.join(workdir, "topic"))
     settings = _settings(workdir, "cwc")
-    counts = cs.category_window_count(jobs.decode_behavior_stream(_stream(spark, paths + [flush], workdir, PARTS + 1),
-                                                                  settings), watermark="0 seconds")
-    jobs.run_until_done(jobs._start(counts, settings, "append", rows))
-    _same(rows.read(spark).drop("batch"), cs.category_window_count(msg.decode_behavior(messages)))
+    jobs.run_until_done(jobs.category_window_count_job(_stream(spark, paths + [flush], workdir, PARTS + 1), topic, settings))
+    expected = cs.category_window_count(msg.decode_behavior(messages)).select(F.concat_ws(" ", "category_id", "cnt").alias("value"))
+    _same(sinks.read_topic_folder(spark, topic.folder).select(F.col("value").cast("string").alias("value")), expected)
 
 
 def test_word_window_count_job_matches_batch(spark, workdir):
@@ -273,10 +272,7 @@ def test_word_window_count_job_matches_batch(spark, workdir):
     rows = sinks.AppendTableSink(os.path.join(workdir, "windows"))
     jobs.run_until_done(jobs.word_window_count_job(_stream(spark, paths + [flush], workdir, PARTS + 1), rows,
                                                    _settings(workdir, "wwc")))
-    # The dedup-free stream counts re-delivered copies; compare with the batch count of
-    # the same rows, copies included.
-    words = tx.message_words(messages, dedup=False)
-    _same(rows.read(spark).drop("batch"), tx.word_window_count(words))
+    _same(rows.read(spark).drop("batch"), tx.word_window_count(tx.message_words(messages)))
 
 
 def test_ingest_pageview_job_and_csv_landing(spark, workdir):
@@ -403,3 +399,37 @@ def test_stateful_jobs_do_not_depend_on_batch_split(spark, workdir, parts):
                                           os.path.join(workdir, "log")))
     got_uv = sinks.read_index_folder(spark, index.folder, "date_str string, time_str string, uv long").drop("doc_id")
     _same(got_uv, cs.cumulative_uv(msg.decode_behavior(messages)))
+
+
+def test_buy_cnt_per_hour_job_sends_each_hour_once(spark, workdir):
+    paths = _write_batches(spark, os.path.join(workdir, "files"), [[(1, "buy"), (3599, "buy")], [(3601, "buy")], [(9000, "click")]])
+    topic = sinks.TopicSink("buy_cnt_per_hour", folder=os.path.join(workdir, "topic"))
+    jobs.run_until_done(jobs.buy_cnt_per_hour_job(_stream(spark, paths, workdir, len(paths)), topic, _settings(workdir, "hour")))
+    sent = sorted(r[0] for r in sinks.read_topic_folder(spark, topic.folder).select(F.col("value").cast("string")).collect())
+    assert sent == ['{"hour_of_day":0,"buy_cnt":2}', '{"hour_of_day":1,"buy_cnt":1}']
+
+
+def test_running_counts_of_a_frequent_word(spark, workdir, monkeypatch):
+    """One made-up word holds nearly all of a batch; its counts are written out from several ranges."""
+    from flowtally.streaming import state
+
+    monkeypatch.setattr(state, "RANGE", 100)
+    folder, output = os.path.join(workdir, "watched"), os.path.join(workdir, "out")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "one.txt"), "w") as f:
+        f.write("tea " * 1234 + "milk")
+    jobs.run_until_done(jobs.file_word_count_job(spark, folder, output, _settings(workdir, "hot")))
+    assert sorted(r[0] for r in spark.read.text(output).collect()) == sorted(["(milk,1)", *(f"(tea,{n})" for n in range(1, 1235))])
+
+
+def test_streaming_reduce_keeps_large_ids_beside_nulls(spark, workdir):
+    from flowtally.streaming import state
+
+    large = (1 << 53) + 1
+    path = os.path.join(workdir, "rows")
+    spark.createDataFrame([("a", 1, large), ("a", 2, None), ("b", 1, None), ("b", 2, large)], "k string, o long, id long").write.parquet(path)
+    rows = spark.readStream.schema("k string, o long, id long").parquet(path)
+    reduced = state.keyed_reduce(rows, ["k"], ["o"], lambda value, row: {"last": row["id"]}, "last long", lift=lambda row: {"last": row["id"]})
+    out = sinks.AppendTableSink(os.path.join(workdir, "reduced"))
+    jobs.run_until_done(jobs._start(reduced, _settings(workdir, "large"), "append", out))
+    assert [tuple(r) for r in out.read(spark).select("k", "o", "last").orderBy("k", "o").collect()] == [("a", 1, large), ("a", 2, None), ("b", 1, None), ("b", 2, large)]

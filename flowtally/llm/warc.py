@@ -153,7 +153,10 @@ def parse_records(source: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], b
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """All records but warcinfo, one row each: kind, record, origin, number, total, refers, digest, block."""
+    """All records but warcinfo, one row each: kind, record, origin, number, total, refers, digest, block.
+
+    They are stored, so that each archive is unpacked once and no task runs two Python functions.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def table(found: list[tuple]) -> pa.RecordBatch:
@@ -170,7 +173,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         if x["warc-type"] == "warcinfo":
                             continue
                         found.append((x["warc-type"], x["warc-record-id"], x.get("warc-segment-origin-id", x["warc-record-id"]),
-                                      int(x.get("warc-segment-number", 1)), int(t) if (t := x.get("warc-segment-total-length")) else None,
+                                      int(k) if (k := x.get("warc-segment-number")) else None, int(t) if (t := x.get("warc-segment-total-length")) else None,
                                       x.get("warc-refers-to"), x.get("warc-payload-digest", "").removeprefix("sha1:") or None, block))
                         held += len(block)
                         if held > 8 << 20:
@@ -182,7 +185,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     spark = archives.sparkSession
     paths = [r["path"] for r in archives.select("path").collect()]  # a row per file
     work = spark.createDataFrame(list(enumerate(paths)), "task int, path string")
-    return work.repartitionById(max(1, len(paths)), F.col("task")).select("path").mapInArrow(run, _READ)
+    return stored(work.repartitionById(max(1, len(paths)), F.col("task")).select("path").mapInArrow(run, _READ), "records", "zstd")
 
 
 def reassembled(records: DataFrame) -> DataFrame:
@@ -191,9 +194,7 @@ def reassembled(records: DataFrame) -> DataFrame:
     Only records in several segments are shuffled.  A missing segment, or segments that do
     not add up to the total length, raise an error.
     """
-    alone = (F.col("kind") != "continuation") & F.col("number").isNotNull() & (F.col("total").isNull())
-    several = records.where(F.col("kind") == "continuation").select("origin").distinct()
-    parts = records.join(several, "origin")
+    parts = records.where(F.col("number").isNotNull())  # only records in segments state one
     whole = parts.groupBy("origin").agg(
         F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("total"),
         F.max(F.when(F.col("kind") != "continuation", F.struct("kind", "refers", "digest"))).alias("head"))
@@ -201,7 +202,7 @@ def reassembled(records: DataFrame) -> DataFrame:
     whole = whole.select("head.kind", F.col("origin").alias("record"), "head.refers", "head.digest", http.alias("http"), "total")
     fault = F.concat(F.lit("segments do not add up to the total length: "), F.col("record"))
     whole = whole.withColumn("http", F.when(F.octet_length("http") == F.col("total"), F.col("http")).otherwise(F.raise_error(fault).cast("binary")))
-    single = records.where(alone).join(several, "origin", "left_anti").select("kind", "record", "refers", "digest", F.col("block").alias("http"))
+    single = records.where(F.col("number").isNull()).select("kind", "record", "refers", "digest", F.col("block").alias("http"))
     return single.unionByName(whole.drop("total"))
 
 

@@ -2,21 +2,21 @@
 
 The PPM model is a trie of byte contexts.  A byte that never followed a context escapes to
 the next shorter one, where the bytes that the longer context knows are excluded; escapes
-are estimated by method D, and bytes that were left out of the trie as too rare count as
-escapes too.  The first three bytes of a word are predicted from the end
+are estimated by method D.  The first three bytes of a word are predicted from the end
 of the words before it too, all others from the up to seven bytes before them in the word, the
 space before it included.  So most of a word costs the same wherever it stands, and is
 scored once.
 
-Tasks hold the trie's commonest contexts and the commonest words, both of bounded number;
-counts of all other words come from a join, so that no vocabulary is cut short.
+The trie keeps every context, so it grows with the texts.  It is dealt over tasks by the end
+of the contexts, where each different word and word start is scored once.  Tasks that score
+texts hold the results of the commonest ones; those of all others come from a join.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from flowtally.llm.storage import prepare, stored
 
 ORDER = 7  # bytes of context
-COMMON_WORDS = 500_000  # words whose counts every task holds
-TRIE_NODES = 400_000  # contexts with their next byte that every task holds, for each length of context
+COMMON_WORDS = 500_000  # words, and as many word starts, whose counts and costs every task holds
+SHARED_SIZE = 3  # keys of up to so many bytes are few, and known to every part of the trie
+PART_ROWS = 1_000_000  # bytes to score that a part of the trie has on average at most
 END = b"\n"  # the end of a text, counted as a word
 
 _TALLIED = 100_000  # counts above are tallied as this one
@@ -62,7 +63,8 @@ def _one_letter(keys: np.ndarray) -> np.ndarray:
 
 def count(texts: DataFrame) -> DataFrame:
     """(start, word, n) over all texts of the first column: counts of words, and where start
-    is true of the eight bytes up to a word's third one.  NULL counts as empty."""
+    is true of the eight bytes up to a word's third one.  Texts whose second column is false
+    add what they have with a count of 0.  NULL counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -86,11 +88,18 @@ def count(texts: DataFrame) -> DataFrame:
             starts.clear()
 
         for batch in batches:
+            learned = batch.column(1).to_pylist()
             docs = [words(t or "") for t in batch.column(0).to_pylist()]
-            if docs:
-                for doc in docs:
+            for doc, learn in zip(docs, learned):
+                if learn:
                     counts.update(doc)
-                starts.append(np.unique(_starts(docs, np.fromiter(map(len, docs), np.int64, len(docs))), return_counts=True))
+                else:
+                    for word in doc:
+                        counts.setdefault(word, 0)
+            if docs:
+                sizes = np.fromiter(map(len, docs), np.int64, len(docs))
+                keys, at = np.unique(_starts(docs, sizes), return_inverse=True)
+                starts.append((keys, np.bincount(at, weights=np.repeat(np.array(learned, float), sizes))))
             if len(starts) >= 16:
                 starts[:] = [merged()]
             if len(counts) > 1_000_000:
@@ -118,29 +127,48 @@ def _spelled(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[later], lengths[later], owner[later]
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bytes(is_start: np.ndarray, found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, lengths, owners): each byte that a word or a word start is charged for, with the bytes before it."""
+    inner, outer = np.flatnonzero(~is_start), np.flatnonzero(is_start)
+    parts = []
+    if len(inner):
+        keys, lengths, owner = _spelled([found[i] for i in inner])
+        parts.append((keys, lengths, inner[owner]))
+    starts = np.frombuffer(b"".join(found[i] for i in outer), ">u8").astype(np.uint64)
+    for missing in (2, 1, 0):  # the first, second and third byte
+        there = np.ones(len(starts), bool) if missing else ~_one_letter(starts)
+        parts.append((starts[there] >> np.uint64(8 * missing), np.full(int(there.sum()), ORDER + 1 - missing), outer[there]))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _counted(keys: np.ndarray, lengths: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, counts) of the last ``size`` bytes, of those that were learned."""
+    there = (lengths >= size) & (n > 0)
+    unique, at = np.unique(keys[there] & np.uint64((1 << 8 * size) - 1), return_inverse=True)
+    return unique, np.bincount(at, weights=n[there], minlength=len(unique)).astype(np.int64)
+
+
+def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the keys that every part of the trie knows."""
     for batch in batches:
-        is_start = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
-        found, n = batch.column(1).to_pylist(), batch.column(2).to_numpy(zero_copy_only=False)
-        inner = [w for w, start in zip(found, is_start) if not start]
-        keys, lengths, owner = _spelled(inner) if inner else (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-        starts = np.frombuffer(b"".join(w for w, start in zip(found, is_start) if start), ">u8").astype(np.uint64)
-        weights = [n[~is_start][owner]]
-        keys, lengths = [keys], [lengths]
-        for missing in (2, 1, 0):  # the first, second and third byte
-            there = np.ones(len(starts), bool) if missing else ~_one_letter(starts)
-            keys.append(starts[there] >> np.uint64(8 * missing))
-            lengths.append(np.full(int(there.sum()), ORDER + 1 - missing))
-            weights.append(n[is_start][there])
-        keys, lengths, weights = map(np.concatenate, (keys, lengths, weights))
-        for size in range(1, ORDER + 2):
-            there = lengths >= size
-            unique, at = np.unique(keys[there] & np.uint64((1 << 8 * size) - 1), return_inverse=True)
-            sums = np.bincount(at, weights=weights[there], minlength=len(unique)).astype(np.int64)
+        n = batch.column(2).to_numpy(zero_copy_only=False)
+        keys, lengths, owner = _bytes(batch.column(0).to_numpy(zero_copy_only=False).astype(bool), batch.column(1).to_pylist())
+        for size in range(1, SHARED_SIZE + 1):
+            unique, sums = _counted(keys, lengths, n[owner], size)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(unique), size, np.int32)), pa.array(unique.view(np.int64)), pa.array(sums)], ["size", "key", "n"])
 
 
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each byte to score, with the count and the number of the word or start that it belongs to."""
+    for batch in batches:
+        keys, lengths, owner = _bytes(batch.column(0).to_numpy(zero_copy_only=False).astype(bool), batch.column(1).to_pylist())
+        owner = pa.array(owner)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(lengths.astype(np.int32)), pa.array(keys.view(np.int64)), batch.column(2).take(owner), batch.column(3).take(owner)],
+            ["size", "key", "n", "item"])
+
+
 def _find(sorted_keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(sorted_keys):
         return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
@@ -159,10 +187,14 @@ class Trie:
         self.levels = levels
 
     @classmethod
-    def learn(cls, counts: dict[int, tuple[np.ndarray, np.ndarray]], totals: dict[int, tuple[np.ndarray, np.ndarray]]) -> Trie:
-        """From (keys, counts) and (sorted contexts, counts of all that followed them), both by a key's number of bytes."""
-        trie = cls([])
-        for size in range(1, ORDER + 2):
+    def learn(cls, counts: dict[int, tuple[np.ndarray, np.ndarray]], totals: dict[int, tuple[np.ndarray, np.ndarray]],
+              shorter_levels: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = ()) -> Trie:
+        """From (keys, counts) and (sorted contexts, counts of all that followed them), both by a key's number of bytes.
+
+        Levels that are known already, those of the shortest keys, are taken as they are.
+        """
+        trie = cls(list(shorter_levels))
+        for size in range(len(trie.levels) + 1, ORDER + 2):
             keys, n = counts.get(size, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
             order = np.argsort(keys)
             keys, n = keys[order], n[order].astype(float)
@@ -199,20 +231,6 @@ class Trie:
         cost[open_] -= math.log10(256)
         return cost
 
-    def starts(self, keys: np.ndarray) -> np.ndarray:
-        """log10 of the chance of each key's last three bytes, a word's first ones."""
-        different, at = np.unique(keys, return_inverse=True)
-        size = np.full(len(different), ORDER)
-        third = np.where(_one_letter(different), 0.0, self.cost(different, size + 1))
-        return (self.cost(different >> np.uint64(16), size - 1) + self.cost(different >> np.uint64(8), size) + third)[at]
-
-    def inner(self, found: list[bytes]) -> np.ndarray:
-        """log10 of the chance of each word's other bytes."""
-        if not found:
-            return np.zeros(0)
-        keys, lengths, owner = _spelled(found)
-        return np.bincount(owner, weights=self.cost(keys, lengths), minlength=len(found))
-
 
 def _least_kept(tally: list[tuple[int, int]], most: int) -> int:
     """The count from which on at most ``most`` rows remain, from (count, rows with it); equal ones stay or go together."""
@@ -224,21 +242,55 @@ def _least_kept(tally: list[tuple[int, int]], most: int) -> int:
     return least
 
 
-def _learned(contexts: DataFrame, most: int = TRIE_NODES) -> Trie:
-    """The trie of the ``most`` commonest keys of each length in (size, key, n)."""
-    tallies: dict[int, list[tuple[int, int]]] = {size: [] for size in range(1, ORDER + 2)}
-    for size, n, rows in contexts.groupBy("size", F.least("n", F.lit(_TALLIED))).count().collect():  # a row per count
-        tallies[size].append((n, rows))
-    least = F.get(F.array(*(F.lit(_least_kept(tallies[size], most)) for size in sorted(tallies))), F.col("size") - 1)
-    followed = contexts.groupBy("size", F.shiftrightunsigned("key", 8).alias("key")).agg(F.sum("n").alias("n"), F.max("n").alias("top"))
+def _learned(counts: dict[int, tuple[np.ndarray, np.ndarray]], shorter_levels: Iterable = ()) -> Trie:
+    """The trie of these (keys, counts), which hold every byte that followed any of their contexts."""
+    totals = {}
+    for size, (keys, n) in counts.items():
+        contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
+        totals[size] = contexts, np.bincount(at, weights=n, minlength=len(contexts))
+    return Trie.learn(counts, totals, shorter_levels)
+
+
+def _costs(items: DataFrame) -> DataFrame:
+    """(item, cost): log10 of the chance of the bytes of each word or start in (start, word, n, item), by the
+    trie of all that have a count.  Words without bytes of their own to score have no row.
 
-    def by_size(rows: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        size, key, n = (c.to_numpy() for c in rows.select("size", "key", "n").toArrow().columns)
-        order = np.argsort(key)  # of keys with eight bytes the signs don't matter: they are sorted again
-        size, key, n = size[order], key[order].view(np.uint64), n[order]
-        return {s: (key[size == s], n[size == s]) for s in tallies}
+    Whatever a byte's chance depends on ends in the same bytes, so the bytes to score are dealt out by the end
+    of their contexts, and each task builds the part of the trie that it needs from what it gets.
+    """
+    spark = items.sparkSession
+    items = items.select("start", "word", "n", "item")
+    short = items.mapInArrow(_count_short, "size int, key long, n long").groupBy("size", "key").agg(F.sum("n").alias("n")).toArrow()
+    size, key, n = (short[c].to_numpy() for c in ("size", "key", "n"))
+    shared = spark.sparkContext.broadcast(_learned(
+        {s: (key[size == s].view(np.uint64), n[size == s]) for s in range(1, SHARED_SIZE + 1)}).levels[:SHARED_SIZE])
+    bytes_asked = items.agg(F.sum(F.when(F.col("start"), 3).otherwise(F.greatest(F.octet_length("word") - 2, F.lit(0))))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), bytes_asked // PART_ROWS + 1)
+    context_end = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED_SIZE) - 1))
 
-    return Trie.learn(by_size(contexts.where(F.col("n") >= least)), by_size(followed.where(F.col("top") >= least)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        if not found:
+            return
+        rows = pa.Table.from_batches(found)
+        size, key, n, item = (rows[c].to_numpy() for c in ("size", "key", "n", "item"))
+        key = key.view(np.uint64)
+        trie = _learned({s: _counted(key, size, n, s) for s in range(SHARED_SIZE + 1, ORDER + 2)}, shared.value)
+        different, at = np.unique(item, return_inverse=True)
+        cost = np.bincount(at, weights=trie.cost(key, size), minlength=len(different))
+        for first in range(0, len(different), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(different[first:first + 100_000]), pa.array(cost[first:first + 100_000])], ["item", "cost"])
+
+    asked = items.mapInArrow(_ask, "size int, key long, n long, item long")
+    return asked.repartition(parts, context_end).mapInArrow(run, "item long, cost double").groupBy("item").agg(F.sum("cost").alias("cost"))
+
+
+def _common(items: DataFrame) -> Column:
+    """True for the COMMON_WORDS commonest words and the as many commonest starts."""
+    tallies: dict[bool, list[tuple[int, int]]] = {False: [], True: []}
+    for start, n, rows in items.groupBy("start", F.least("n", F.lit(_TALLIED))).count().collect():  # a row per count
+        tallies[start].append((n, rows))
+    return F.col("n") >= F.when(F.col("start"), _least_kept(tallies[True], COMMON_WORDS)).otherwise(_least_kept(tallies[False], COMMON_WORDS))
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -251,26 +303,29 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     as empty; each repeated row is scored.
     """
     spark = prepare(docs.sparkSession)
-    counted = stored(count(docs.where(learn_from).select(text_col)), "word-counts")
-    counts = counted.where(~F.col("start")).drop("start")
-    sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, distinct = sizes
+    learn = F.coalesce(learn_from, F.lit(False))
+    counted = stored(count(docs.select(F.col(text_col), learn.alias("learn"))).withColumn("item", F.monotonically_increasing_id()), "word-counts")
+    total, distinct = counted.where(~F.col("start") & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spread = math.log10(total + 0.1 * (distinct + 1))
 
-    contexts = stored(counted.mapInArrow(_count_contexts, "size int, key long, n long")
-                      .groupBy("size", "key").agg(F.sum("n").alias("n")), "contexts")
-    learned = _learned(contexts)
-    tally = counts.groupBy(F.least("n", F.lit(_TALLIED))).count().collect()  # a row per count
-    is_common = F.col("n") >= _least_kept([tuple(r) for r in tally], COMMON_WORDS)
-    held = counts.where(is_common).toArrow()
-    common_words = held["word"].to_pylist()
+    items = stored(counted.join(_costs(counted), "item", "left")
+                   .select("start", "word", "n", F.coalesce("cost", F.lit(0.0)).alias("cost")), "word-costs")
+    is_common = _common(items)
+    held = items.where(is_common)
+    held_words = held.where(~F.col("start")).select("word", "n", "cost").toArrow()
+    held_starts = held.where("start").select("word", "cost").toArrow()
+    start_keys = np.frombuffer(b"".join(held_starts["word"].to_pylist()), ">u8").astype(np.uint64)
+    order = np.argsort(start_keys)
     shared = spark.sparkContext.broadcast(
-        (learned.levels, common_words, np.log10(held["n"].to_numpy() + 0.1), learned.inner(common_words)))
+        (held_words["word"].to_pylist(), held_words["n"].to_numpy(), held_words["cost"].to_numpy(),
+         start_keys[order], held_starts["cost"].to_numpy()[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, known_words, logs, costs = shared.value
-        model = Trie(levels)
+        known_words, counts, costs, start_keys, start_costs = shared.value
         place = dict(zip(known_words, range(len(known_words))))
+        # The last place stands for what is not held.
+        seen, logs, costs = np.append(counts > 0, False), np.append(np.log10(counts + 0.1), 0.0), np.append(costs, 0.0)
+        start_costs = np.append(start_costs, 0.0)
         for number, batch in enumerate(batches):
             found = [words(t or "") for t in batch.column(2).to_pylist()]
             if not found:
@@ -278,36 +333,43 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             flat = [w for doc in found for w in doc]
             at = np.fromiter(map(place.get, flat, repeat(-1)), np.int64, len(flat))
+            starts = _starts(found, sizes)
+            start_at, start_held = _find(start_keys, starts)
+            start_at = np.where(start_held, start_at, -1)
             owner = np.repeat(np.arange(len(found)), sizes)
-            other = np.flatnonzero(at < 0)
-            rare = list({flat[i] for i in other})
-            rare_cost = dict(zip(rare, model.inner(rare)))
-            cost = np.where(at >= 0, costs[at] if len(costs) else 0.0, 0.0)
-            cost[other] = [rare_cost[flat[i]] for i in other]
-            base = np.where(at >= 0, logs[at] if len(logs) else 0.0, 0.0)
-            cost += model.starts(_starts(found, sizes))
             sums = lambda x: np.bincount(owner, weights=x, minlength=len(found))
-            ends = np.searchsorted(other, np.cumsum(sizes))
-            rest = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array([flat[i] for i in other], pa.binary()))
+
+            def rest(other: np.ndarray, values: list[bytes]) -> pa.ListArray:
+                ends = np.searchsorted(other, np.cumsum(sizes))
+                return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(values, pa.binary()))
+
+            other, other_starts = np.flatnonzero(at < 0), np.flatnonzero(start_at < 0)
+            raw = starts[other_starts].astype(">u8").tobytes()
             task = batch.column(0)[0].as_py()
             yield pa.RecordBatch.from_arrays(
                 [pa.array((task << 40) + (number << 16) + np.arange(len(found))), batch.column(1), pa.array(sizes),
-                 pa.array(sums(at >= 0).astype(np.int64)), pa.array(sums(base)), pa.array(sums(cost)), rest],
-                ["row", "id", "n_tokens", "n_known", "base", "score", "rest"])
+                 pa.array(sums(seen[at]).astype(np.int64)), pa.array(sums(logs[at])), pa.array(sums(costs[at] + start_costs[start_at])),
+                 rest(other, [flat[i] for i in other]), rest(other_starts, [raw[i:i + 8] for i in range(0, len(raw), 8)])],
+                ["row", "id", "n_tokens", "n_known", "base", "score", "rest", "rest_starts"])
 
     texts = docs.select(F.spark_partition_id().cast("long").alias("task"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    rows = stored(texts.mapInArrow(run, f"row long, id {kind}, n_tokens long, n_known long, base double, score double, rest array<binary>"),
-                  "scored-texts")
-    # Words beyond the common ones: a row for each different one in a text.
-    rest = (rows.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-            .join(counts.where(~is_common), "word", "left").groupBy("row")
-            .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-                 F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_base")))
-    return rows.drop("rest").join(rest, "row", "left").select(
+    rows = stored(texts.mapInArrow(run, f"row long, id {kind}, n_tokens long, n_known long, base double, score double, "
+                                        "rest array<binary>, rest_starts array<binary>"), "scored-texts")
+    # Words and starts beyond the common ones: a row for each different one in a text.
+    rare = rows.select("row", F.lit(False).alias("start"), F.explode("rest").alias("word")).union(
+        rows.select("row", F.lit(True), F.explode("rest_starts")))
+    is_word = ~F.col("start")
+    rest = (rare.groupBy("row", "start", "word").agg(F.count("*").alias("times"))
+            .join(items.where(~is_common), ["start", "word"]).groupBy("row")
+            .agg(F.sum(F.when(is_word & (F.col("n") > 0), F.col("times")).otherwise(0)).alias("more_known"),
+                 F.sum(F.when(is_word, F.col("times") * F.log10(F.col("n") + 0.1)).otherwise(0.0)).alias("more_base"),
+                 F.sum(F.col("times") * F.col("cost")).alias("more_score")))
+    return rows.drop("rest", "rest_starts").join(rest, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * spread).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * spread).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

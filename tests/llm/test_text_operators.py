@@ -187,6 +187,58 @@ def test_next_byte_chances_add_up_to_one(least):
         assert (10 ** trie.cost(keys, np.full(256, len(context) + 1))).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("common", [500_000, 50])
+def test_scores_use_every_context(spark, monkeypatch, common):
+    """Made-up words with over 400,000 different contexts, most of them seen once."""
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=13)) for _ in range(500)) for _ in range(100)]
+    texts += [" ".join(w[:9] + "xyz" for w in texts[0].split()), "a bc " + texts[1][:50] + " é"]  # not learned from
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") < 100).collect()}
+
+    def grams(text: str) -> list[bytes]:
+        """Each byte that is charged for, with the bytes that it is predicted from."""
+        asked, before = [], b"\n\n\n\n\n "
+        for word in text.encode().split() + [b"\n"]:
+            line = before + word + b" "
+            for i in range(min(len(word) + 1, 3)):  # predicted from five to seven bytes, across words
+                asked.append(line[len(before) + i - 5 - i:][:6 + i])
+            for i in range(len(before) + 3, len(line)):
+                asked.append(line[max(len(before) - 1, i - 7):i + 1])
+            before = line
+        return asked
+
+    counts = {size: Counter() for size in range(1, 9)}
+    for text in texts[:100]:
+        for gram in grams(text):
+            for size in range(1, len(gram) + 1):
+                counts[size][gram[-size:]] += 1
+    assert len(counts[8]) > 400_000
+    followed = {size: Counter() for size in counts}
+    kinds = {size: {} for size in counts}
+    for size, seen in counts.items():
+        for gram, n in seen.items():
+            followed[size][gram[:-1]] += n
+            kinds[size].setdefault(gram[:-1], []).append(gram)
+
+    def chance(gram: bytes) -> float:
+        size = len(gram)
+        if not size:
+            return 1 / 256
+        context = gram[:-1]
+        if gram in counts[size]:
+            return (counts[size][gram] - 0.5) / followed[size][context]
+        if context not in followed[size]:
+            return chance(gram[1:])
+        known = kinds[size][context]
+        left = 1 - sum(chance(g[1:]) if size > 1 else 1 / 256 for g in known)
+        return 0.5 * len(known) / followed[size][context] / max(left, 1e-9) * chance(gram[1:])
+
+    for i in (0, 57, 100, 101):
+        assert found[i] == pytest.approx(sum(math.log10(chance(g)) for g in grams(texts[i])))
+
+
 def test_language_model_of_odd_rows(odd_docs, no_docs):
     assert language_model.score_texts(odd_docs, F.lit(True)).count() == 8
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0

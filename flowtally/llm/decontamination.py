@@ -2,8 +2,8 @@
 
 Word trigrams of the test items that are rare, judged by how often their words occur in
 all documents, serve as seeds.  Where a document holds a seed, the item and the passage
-around it are aligned word by word (Smith-Waterman), and the score says how much of the
-item the passage carries.  Rarity comes from single words, so a test item that was copied
+around it are aligned word by word (Smith-Waterman), and the score is the share of the
+item's words that the passage carries.  Rarity comes from single words, so a test item that was copied
 many times keeps its seeds.
 """
 
@@ -25,6 +25,7 @@ LEAST_SCORE = 0.8
 BLOCK_BYTES = 32 << 20  # text of the test items that tasks hold at a time; more items take more passes
 
 _MATCH, _MISMATCH, _GAP = 1.0, -0.5, -0.5
+_TIE = 2.0 ** -20  # what a match counts besides, so that of equal alignments the one with more matches wins
 _SIGNS = ".,;:!?\"'()[]{}<>*_-"
 
 
@@ -41,12 +42,18 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 
     A match counts 1, a replaced, missing or added word -0.5.
     """
+    score, _, start, end = align_and_count(item, passage)
+    return score, start, end
+
+
+def align_and_count(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int, int]:
+    """(score, matches, start, end) of the best alignment; of equal ones, that with most words matched."""
     n = len(passage)
     steps = _GAP * np.arange(n + 1)
     row, origin = np.zeros(n + 1), np.arange(n + 1)
     best = (0.0, 0, 0)
     for word in item:
-        diagonal = row[:-1] + np.where(passage == word, _MATCH, _MISMATCH)
+        diagonal = row[:-1] + np.where(passage == word, _MATCH + _TIE, _MISMATCH)
         fresh, start = np.zeros(n + 1), np.arange(n + 1)
         above = row + _GAP
         take = above > fresh
@@ -61,7 +68,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
         at = int(row.argmax())
         if row[at] > best[0]:
             best = (float(row[at]), int(origin[at]), at)
-    return best
+    score = math.floor(2 * best[0]) / 2
+    return score, round((best[0] - score) / _TIE), *best[1:]
 
 
 def _numbers(text: str, known: dict[str, int]) -> np.ndarray:
@@ -90,7 +98,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                item_text_col: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
     """(id_col, item_col, score, start_word, end_word): each test item that a document carries.
 
-    ``score`` is the alignment's score by the item's words, 1 for a full copy.  Items of
+    ``score`` is the share of the item's words that match along the best alignment, 1 for a full copy.  Items of
     fewer than three words have no seed and never match.  NULL texts count as empty; a
     repeated row is reported again.
     """
@@ -178,15 +186,16 @@ def _best(item: np.ndarray, numbers: np.ndarray, starts: list[int], least_score:
             continue
         reach = start + slack // 2
         low, high = max(0, start - slack), start + len(item) + slack
-        if (np.isin(item, numbers[low:high]).sum()) < least_score * len(item):
+        if np.isin(item, numbers[low:high]).sum() / len(item) < least_score:
             continue  # too few of its words are there for any alignment
-        score, a, b = align(item, numbers[low:high])
-        if score >= least_score * len(item) and (best is None or score / len(item) > best[0]):
-            best = (score / len(item), low + a, low + b)
+        _, matches, a, b = align_and_count(item, numbers[low:high])
+        share = matches / len(item)
+        if share >= least_score and (best is None or share > best[0]):
+            best = (share, low + a, low + b)
     return best
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every benchmark item that a document carries, with the alignment's score."""
+    """Every benchmark item that a document carries, with the share of its words that match."""
     docs = prepare(spark).read.parquet(f"{tables_dir}/documents.parquet")
     return find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

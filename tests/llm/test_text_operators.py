@@ -103,6 +103,15 @@ def test_copied_and_edited_items_are_found(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(no_docs, items).count() == 0
 
 
+def test_items_with_a_seventh_of_their_words_replaced_are_found(spark):
+    item = [f"w{i}" for i in range(35)]
+    texts = [" ".join(["before", *(f"new{i}" if i in replaced else w for i, w in enumerate(item)), "after"])
+             for replaced in ({5, 11, 17, 23, 29}, {1, 5, 9, 15, 20, 25, 30}, {1, 5, 9, 13, 17, 21, 25, 29})]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r["doc_id"]: r["score"] for r in decontamination.find_leaks(docs, items).collect()} == {0: 30 / 35, 1: 28 / 35}
+
+
 _PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]",

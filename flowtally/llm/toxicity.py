@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon that is learned from labelled documents.
 
 Texts are folded first, so that look-alike letters and digits standing for letters count
-as the letter they imitate.  The lexicon holds beginnings of words, each weighted by how
-much more often it occurs in toxic documents.  One Aho-Corasick automaton finds them all;
+as the letter they imitate.  The lexicon holds beginnings of words, and short words as a
+whole, each weighted by how much more often it occurs in toxic documents.  One Aho-Corasick automaton finds them all;
 a hit inside an exception phrase does not count.  The summed weights, and their share of
 the text's length, give the score through a logistic curve.
 """
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.llm.simhash import near_duplicates
 from flowtally.llm.storage import prepare, stored
 
 # Labelled documents of each class that training reads at most.
@@ -53,7 +54,7 @@ def fold(text: str) -> str:
 
 @dataclass
 class ToxicityModel:
-    weights: dict[str, float] = field(default_factory=dict)  # by beginning of a folded word
+    weights: dict[str, float] = field(default_factory=dict)  # by beginning of a folded word; a space ends a whole word
     curve: tuple[float, float, float] = (-5.0, 0.0, 0.0)  # constant, summed weight, weight by length
     exceptions: tuple[str, ...] = EXCEPTION_PHRASES
 
@@ -90,9 +91,12 @@ class _Matcher:
         return math.log1p(total), math.log1p(1000 * total / (len(text) + 100))
 
 
-def _beginnings(text: str) -> set[str]:
+def _terms(text: str) -> set[str]:
+    """Beginnings of words from four letters on, and shorter words with the space after them."""
     found = set()
     for word in set(fold(text).split()):
+        if len(word) < 4:
+            found.add(word + " ")
         found.update(word[:n] for n in range(4, min(len(word), 12) + 1))
     return found
 
@@ -102,8 +106,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Learns lexicon, weights and curve from at most ``per_class`` labelled documents of each class.
 
     The sample takes ids in the order of a hash.  A document labelled both ways counts as
-    toxic; labels that are NULL or have no document are left out.  Without toxic examples
-    the lexicon is empty and every score is near zero.
+    toxic; labels that are NULL or have no document are left out, and near copies within a
+    class count once, lest all their words seem to tell.  Without toxic examples the lexicon
+    is empty and every score is near zero.
     """
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
              .groupBy("id").agg(F.max("label").alias("label")))
@@ -112,6 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         known.where("label = 0").orderBy(order, "id").limit(per_class))
     texts = stored(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
                    .join(F.broadcast(sample), "id").select("label", "text").distinct(), "toxicity-sample")
+    texts = _without_copies(texts)
     sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     model = ToxicityModel(exceptions=tuple(exceptions))
@@ -122,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         counts = (Counter(), Counter())
         for batch in batches:
             for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[int(label == 1)].update(_beginnings(text))
+                counts[int(label == 1)].update(_terms(text))
         terms = list(counts[0].keys() | counts[1].keys())
         for at in range(0, len(terms), 50_000):
             some = terms[at:at + 50_000]
@@ -134,22 +140,40 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # Of a million beginnings, one this one-sided by chance is not to be expected.
     surprise = -math.log(min(0.5, max(toxic / (toxic + clean), 0.02)))
-    strong = counted.where((F.col("toxic") * surprise > 14) & (F.col("toxic") * (clean + 1) > 20 * F.col("clean") * toxic))
-    ranked = sorted(((math.log((r["toxic"] + 0.5) / (toxic + 1)) - math.log((r["clean"] + 0.5) / (clean + 1)), r["term"])
-                     for r in strong.collect()), key=lambda x: (-round(x[0], 6), -len(x[1]), x[1]))
-    covered: set[str] = set()  # shorter beginnings of chosen ones
-    for weight, term in ranked:
-        if weight < 0.6 * ranked[0][0]:  # mostly words of texts that were copied
-            break
-        # The strongest beginning stands for all that go on from it.
-        if term not in covered and not any(term[:n] in model.weights for n in range(4, len(term) + 1)):
-            model.weights[term] = weight
-            covered.update(term[:n] for n in range(4, len(term)))
+
+    def tells(n_toxic, n_clean):
+        return (n_toxic * surprise > 14) & (n_toxic * (clean + 1) > 20 * n_clean * toxic)
+
+    def weight(n_toxic: int, n_clean: int) -> float:
+        return math.log((n_toxic + 0.5) / (toxic + 1)) - math.log((n_clean + 0.5) / (clean + 1))
+
+    ranked = sorted(((weight(r["toxic"], r["clean"]), r["term"], r["toxic"], r["clean"])
+                     for r in counted.where(tells(F.col("toxic"), F.col("clean"))).collect()), key=lambda x: (-round(x[0], 6), -len(x[1]), x[1]))
+    covered: dict[str, tuple[int, int]] = {}  # by beginning, the documents that chosen longer ones account for
+    for _, term, n_toxic, n_clean in ranked:
+        # A stronger beginning stands for all that go on from it; a weaker one counts by what is left to it.
+        if any(term[:n] in model.weights for n in range(4, len(term))):
+            continue
+        known_toxic, known_clean = covered.get(term, (0, 0))
+        n_toxic, n_clean = n_toxic - known_toxic, max(n_clean - known_clean, 0)
+        if tells(n_toxic, n_clean):
+            model.weights[term] = weight(n_toxic, n_clean)
+            for n in range(4, len(term)):
+                a, b = covered.get(term[:n], (0, 0))
+                covered[term[:n]] = a + n_toxic, b + n_clean
     found = _measured(texts, "label", "text", model).select("label", "total", "density").toPandas().to_numpy(float)
     model.curve = _fit_curve(found[:, 1:], found[:, 0] == 1)
     return model
 
 
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """(label, text) with one of each group of near copies that have the same label."""
+    rows = stored(texts.withColumn("id", F.monotonically_increasing_id()), "toxicity-texts")
+    groups = near_duplicates(rows, "id").join(rows.select("id", "label"), "id")
+    first = groups.groupBy("component_id", "label").agg(F.min("id").alias("id"))
+    return stored(rows.join(first.select("id"), "id", "left_semi").select("label", "text"), "toxicity-examples")
+
+
 def _fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 0.05) -> tuple[float, float, float]:
     """Logistic regression by Newton's method."""
     x = np.column_stack((np.ones(len(x)), x))

@@ -43,6 +43,29 @@ def test_toxicity_folds_disguises_and_skips_exceptions():
     assert matcher.features("tr4sh talk")[0] == pytest.approx(math.log1p(5))
 
 
+def test_weaker_and_short_toxic_words_count_and_copied_texts_do_not(spark):
+    """Made-up documents with invented insults: a frequent one, a rarer one that clean texts have too, and a short one."""
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    copied = [f"copied{c}" for c in "abcdefghijklmnopqrst" * 6]
+    rows = []
+    for i in range(3000):
+        text = rng.choices(plain, k=40)
+        if i % 2:
+            text.insert(rng.randrange(40), "zonker" if i % 10 < 6 else "grimbat" if i % 10 == 7 else "vuq")
+        elif i % 500 == 0:
+            text.append("grimbat")
+        rows.append((i, " ".join(text), i % 2))
+    rows += [(3000 + i, " ".join([*copied, f"end{i}"]), 1) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert set(model.weights) == {"zonker", "grimbat", "vuq "}
+    assert model.weights["grimbat"] < 0.6 * model.weights["zonker"]
+    asked = spark.createDataFrame([(i, " ".join([*rng.choices(plain, k=40), w])) for i, w in enumerate(["zonker", "grimbat", "vuq", "vuqa"])],
+                                  "doc_id long, text string")
+    assert [r["score"] >= 0.5 for r in toxicity.scores(asked, model).orderBy("doc_id").collect()] == [True, True, True, False]
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, None), (None, 1), (99, 1)], "doc_id long, toxic int")
     model = toxicity.train(odd_docs, labels)

@@ -180,23 +180,13 @@ def end_offsets(messages: DataFrame) -> DataFrame:
 def head(messages: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` distinct messages by (timestamp, partition, offset), ranked 1..n.
 
-    Copies of a message are equal rows, so the first ``n`` distinct messages lie among
-    the first ``n * c`` rows, where c is the largest number of copies.  The method
-    takes the first ``k`` rows (a per-task top-k, no shuffle of the topic) for
-    k = n, 2n, 4n, ... until they hold ``n`` distinct messages or the whole topic, then
-    reads only the rows up to that bound.
+    Copies of a message are equal rows and are combined before the shuffle, so only ``n``
+    keys are collected however often a message was delivered.  Then only the rows up to
+    the last of these keys are read.
     """
     order = ["timestamp", "partition", "offset"]
-    keys = messages.select(*order)
-    k = n
-    bound = None
-    while True:
-        top = keys.orderBy(*order).limit(k).collect()
-        distinct = {tuple(r) for r in top}
-        if len(distinct) >= n or len(top) < k:
-            bound = top[-1] if top else None
-            break
-        k *= 2
+    top = messages.select(*order).distinct().orderBy(*order).limit(n).collect()
+    bound = top[-1] if top else None
     if bound is None:
         return messages.sparkSession.createDataFrame(
             [], "rank int, partition int, offset bigint, timestamp timestamp, value string"

@@ -321,6 +321,16 @@ def test_head_is_first_distinct_messages(spark):
     same(got, [(i + 1, i, f"m{i}") for i in range(10)])
 
 
+def test_head_collects_no_copies(spark, monkeypatch):
+    df = topic_rows(spark, [f"m{i}" for i in range(30)])
+    copies = df.unionByName(df.where("offset = 0").crossJoin(spark.range(2000)).drop("id"))
+    collected, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: collected.append(collect(self)) or collected[-1])
+    got = msg.head(copies, 10)
+    assert max(map(len, collected)) == 10
+    same(got.select("rank", "offset", "value"), [(i + 1, i, f"m{i}") for i in range(10)])
+
+
 def test_profile_matches_python(spark, odd):
     import numpy as np
 

@@ -17,14 +17,13 @@ from flowtally.llm.storage import new_folder
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    library = Tokenizer.from_file(tokens.default_tokenizer())
-    library.encode_special_tokens = True
+    library = Tokenizer.from_file(tokens.default_tokenizer())  # with its defaults for special tokens
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoder_equals_the_library(tokenizer):
     rng = random.Random(1)
-    pieces = [" ", " ", "\n", "\t", "a", "b", "'s", "1", ".", "é", "<|endoftext|>", "x y", "ab.", "é,", "ª", "  "]
+    pieces = [" ", " ", "\n", "\t", "a", "b", "'s", "1", ".", "é", "<|endoftext|>", "x y", "ab.", "é,", "ª", "  ", "\n <|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(5000)]
     with open(tokens.default_tokenizer(), "rb") as f:
         coded = tokens.Encoder(f.read(), cached_pieces=200).encode(texts)

@@ -28,7 +28,7 @@ from flowtally.llm.storage import prepare, stored
 from flowtally.llm.tokens import Encoder, Pieces, byte_values, cut_at_spaces, default_tokenizer, kept_by_worker
 
 COMMON_PAIRS = 1_000_000  # pairs of tokens whose counts every task holds; those of all others come from a join
-KNOWN_PIECES = 200_000  # aligned pieces that a Python worker keeps for the next texts
+KNOWN_PIECES = 400_000  # aligned pieces that a Python worker keeps for the next texts
 
 
 def default_pieces() -> str:
@@ -58,15 +58,14 @@ def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 class Aligned(NamedTuple):
-    """A piece of text, aligned.  ``pairs`` holds each different pair of linked tokens as a << 16 | b, ``times`` how
-    often it is linked."""
+    """A piece of text, aligned.  A linked pair of tokens is written as a << 16 | b."""
 
     n_a: int
     n_b: int
     n_groups: int
     text: str  # the groups as 'a1,a2|b1', joined by ';'
-    pairs: bytes
-    times: bytes
+    pairs: bytes  # linked pairs, as often as they are linked
+    large: dict[int, int] | None  # for those of large groups: how often each is linked
 
 
 class Aligner:
@@ -81,31 +80,45 @@ class Aligner:
         self.bytes_of_b = [
             bytes([int(piece[3:5], 16)]) if self._library.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self._library.id_to_piece, range(self._library.get_piece_size())))]
+        self._sizes_a, self._sizes_b = list(map(len, self.bytes_of_a)), list(map(len, self.bytes_of_b))
+        self._names = list(map(str, range(max(len(self._sizes_a), len(self._sizes_b)))))
 
     def align(self, piece: str) -> Aligned | None:
         """The alignment of a space and ``piece``; None if a tokenizer's tokens don't spell them."""
         a = memoryview(self._encoder.after_space(piece)).cast("I").tolist()
         b = self._library.encode(piece) if piece else [self._library.piece_to_id("▁")]  # the library adds the space
-        of_a, of_b = [self.bytes_of_a[i] for i in a], [self.bytes_of_b[i] for i in b]
-        if not b"".join(of_a) == b"".join(of_b) == b" " + piece.encode():
+        if not b"".join([self.bytes_of_a[i] for i in a]) == b"".join([self.bytes_of_b[i] for i in b]) == b" " + piece.encode():
             return None
-        links: dict[int, int] = {}
-        text = []
+        names, text, pairs, large = self._names, [], [], None
         left = right = 0  # where the group begins
-        for i, j in common_ends(list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b)))):
+        ends = [list(accumulate([sizes[i] for i in ids])) for sizes, ids in ((self._sizes_a, a), (self._sizes_b, b))]
+        for i, j in common_ends(*ends):
             if i == left and j == right:
-                text.append(f"{a[i]}|{b[j]}")
-                pair = a[i] << 16 | b[j]
-                links[pair] = links.get(pair, 0) + 1
+                text.append(names[a[i]] + "|" + names[b[j]])
+                pairs.append(a[i] << 16 | b[j])
             else:
                 ids_a, ids_b = a[left:i + 1], b[right:j + 1]
-                text.append(",".join(map(str, ids_a)) + "|" + ",".join(map(str, ids_b)))
-                times_b = Counter(ids_b).items() if len(ids_b) > 8 else [(y, 1) for y in ids_b]
-                for x, n in Counter(ids_a).items() if len(ids_a) > 8 else [(x, 1) for x in ids_a]:
-                    for y, m in times_b:
-                        links[x << 16 | y] = links.get(x << 16 | y, 0) + n * m
+                text.append(",".join([names[x] for x in ids_a]) + "|" + ",".join([names[y] for y in ids_b]))
+                if len(ids_a) * len(ids_b) <= 1000:
+                    pairs += [x << 16 | y for x in ids_a for y in ids_b]
+                else:
+                    large, times_b = large or Counter(), Counter(ids_b)
+                    for x, n in Counter(ids_a).items():
+                        large.update({x << 16 | y: n * m for y, m in times_b.items()})
             left, right = i + 1, j + 1
-        return Aligned(len(a), len(b), len(text), ";".join(text), array("q", links).tobytes(), array("q", links.values()).tobytes())
+        return Aligned(len(a), len(b), len(text), ";".join(text), array("I", pairs).tobytes(), large)
+
+
+def _linked(codes: tuple[bytes, ...], large: tuple[dict[int, int] | None, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a text's pieces, and how often each is linked."""
+    pairs, times = np.unique(np.frombuffer(b"".join(codes), np.uint32), return_counts=True)
+    if not any(large):
+        return pairs, times
+    total = Counter(dict(zip(pairs.tolist(), times.tolist())))
+    for counts in filter(None, large):
+        total.update(counts)
+    pairs = np.sort(np.fromiter(total, np.int64, len(total)))
+    return pairs, np.array([total[pair] for pair in pairs.tolist()])
 
 
 def aligned_texts(docs: DataFrame, bpe: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,10 +146,8 @@ def aligned_texts(docs: DataFrame, bpe: str, pieces: str, id_col: str = "doc_id"
                 if not found or None in found:
                     rows.append((0, 0, 0, "", [], []))
                     continue
-                n_a, n_b, n_groups, spelled, codes, times = zip(*found)
-                pairs, at = np.unique(np.frombuffer(b"".join(codes), np.int64), return_inverse=True)
-                sums = np.bincount(at, weights=np.frombuffer(b"".join(times), np.int64)).astype(np.int64)
-                rows.append((sum(n_a), sum(n_b), sum(n_groups), ";".join(spelled), pairs, sums))
+                n_a, n_b, n_groups, spelled, codes, large = zip(*found)
+                rows.append((sum(n_a), sum(n_b), sum(n_groups), ";".join(spelled), *_linked(codes, large)))
             columns = zip(*rows) if rows else [[]] * 6
             types = [pa.int64()] * 3 + [pa.string()] + [pa.list_(pa.int64())] * 2
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(list(c), t) for c, t in zip(columns, types))],

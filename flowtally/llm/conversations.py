@@ -130,24 +130,21 @@ def ways(kinds: str, begins: bool) -> Ways:
 
 
 _BLOCK = ("first_turn long, last_turn long, turns long, initials string, blank long, duplicate long, truncated long, illegal long, "
-          "ways array<struct<before: int, after: int, cost: long, edits: string>>, keys array<struct<h1: long, h2: long>>")
+          "ways array<struct<before: int, after: int, cost: long, edits: string>>, h1 array<long>, h2 array<long>")
 
 
-def _summary(turns: list[dict], firsts: set[int]) -> dict:
+def _summary(places: list[int], numbers: list[int | None], initials: list[str], faults: list[str | None], firsts: set[int]) -> dict:
     """What a block of turns adds to its conversation."""
-    turns.sort(key=lambda t: t["place"])
-    begins = turns[0]["place"] % (1 << BLOCK_BITS) > 0  # the turn before it in the block is of another conversation
-    faults = ["duplicate" if t["fault"] != "blank" and t["place"] not in firsts else t["fault"] for t in turns]
-    kinds = "".join("x" if fault in ("blank", "duplicate") else t["initial"].upper() if fault else t["initial"]
-                    for t, fault in zip(turns, faults))
-    initials = "".join(t["initial"] for t in turns)
-    numbers = [t["turn"] for t in turns if t["turn"] is not None]
+    begins = places[0] % (1 << BLOCK_BITS) > 0  # the turn before it in the block is of another conversation
+    faults = ["duplicate" if fault != "blank" and place not in firsts else fault for place, fault in zip(places, faults)]
+    kinds = "".join(["x" if fault in ("blank", "duplicate") else initial.upper() if fault else initial
+                     for initial, fault in zip(initials, faults)])
+    numbers = [n for n in numbers if n is not None]
     return {
         "first_turn": min(numbers, default=None), "last_turn": max(numbers, default=None), "turns": len(set(numbers)),
-        "initials": initials[0] + initials[-1], "illegal": sum(a + b not in FOLLOWS for a, b in zip(initials, initials[1:])),
+        "initials": initials[0] + initials[-1], "illegal": sum([a + b not in FOLLOWS for a, b in zip(initials, initials[1:])]),
         **{fault: faults.count(fault) for fault in ("blank", "duplicate", "truncated")},
         "ways": [{"before": b, "after": a, "cost": cost, "edits": letters} for (b, a), (cost, letters) in ways(kinds, begins).items()],
-        "keys": [{"h1": t["h1"], "h2": t["h2"]} for t in turns],
     }
 
 
@@ -167,7 +164,7 @@ def _repair(blocks: list[dict]) -> dict:
         "gaps": 0 if first_turn is None else last_turn - first_turn + 1 - distinct,
         **{c: sum(b[c] for b in blocks) for c in ("blank", "duplicate", "truncated")},
         "illegal": sum(b["illegal"] for b in blocks) + seams, "cost": cost, "audit": audit,
-        "keys": [key for b in blocks for key in b["keys"]],
+        **{c: [key for b in blocks for key in b[c]] for c in ("h1", "h2")},
     }
 
 
@@ -185,7 +182,7 @@ def plan_repairs(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     Columns: id_col; gaps (numbers missing between the least and the greatest turn); blank, duplicate
     and truncated (turns by their first fault: nothing but white space, said before by the same role,
     or not ending with . ! or ?); illegal (neighbours that may not follow each other); cost; audit
-    (the edits' letters); keys (two hashes for each turn, for :func:`repaired_turns`).
+    (the edits' letters); h1 and h2 (hashes of each turn, for :func:`repaired_turns`).
 
     Turns follow by number, NULL first; those of one number by role and hash.  NULL roles and texts
     count as empty, and turns with a NULL id form a conversation.
@@ -202,13 +199,16 @@ def plan_repairs(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     turn = F.struct("place", "turn", "initial", "fault", "h1", "h2")
     blocks = (ordered.select("id", "place", turn.alias("turn")).unionByName(firsts.select("id", "place"), allowMissingColumns=True)
               .groupBy("id", F.shiftright("place", BLOCK_BITS).alias("block"))
-              .agg(F.collect_list("turn").alias("turns"), F.collect_list(F.when(F.col("turn").isNull(), F.col("place"))).alias("firsts")))
+              .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.collect_list(F.when(F.col("turn").isNull(), F.col("place"))).alias("firsts"))
+              .select("id", "block", "firsts", *[F.col(f"turns.{c}").alias(c) for c in ("place", "turn", "initial", "fault", "h1", "h2")]))
     kind = facts.schema["id"].dataType.simpleString()
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [{"id": r["id"], "block": r["block"], **_summary(r["turns"], set(r["firsts"]))} for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, block_schema)
+            facts = zip(*(batch.column(c).to_pylist() for c in ("place", "turn", "initial", "fault")), map(set, batch.column("firsts").to_pylist()))
+            found = pa.RecordBatch.from_pylist([_summary(*row) for row in facts], block_schema)
+            yield pa.RecordBatch.from_arrays([batch.column(c) if c in ("id", "block", "h1", "h2") else found.column(c)
+                                              for c in block_schema.names], block_schema.names)
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +216,7 @@ def plan_repairs(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
 
     block_types = f"id {kind}, block long, {_BLOCK}"
     repair_types = (f"`{id_col}` {kind}, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, "
-                    "keys array<struct<h1: long, h2: long>>")
+                    "h1 array<long>, h2 array<long>")
     block_schema, repair_schema = (to_arrow_schema(StructType.fromDDL(types)) for types in (block_types, repair_types))
     summaries = blocks.mapInArrow(summarize, block_types)
     whole = summaries.groupBy("id").agg(F.collect_list(F.struct(*[c for c in summaries.columns if c != "id"])).alias("blocks"))
@@ -227,25 +227,29 @@ def repaired_turns(turns: DataFrame, repairs: DataFrame, id_col: str = "conv_id"
                    text_col: str = "text") -> DataFrame:
     """(id_col, position, role, text): the turns that are left of each conversation, counted from 0.  Inserted ones are empty."""
     kind = repairs.schema[id_col].dataType.simpleString()
-    types = f"id {kind}, position long, speaker string, h1 long, h2 long"
-    schema = to_arrow_schema(StructType.fromDDL(types))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                keys, position = iter(row["keys"]), 0
+            owners, positions, speakers, keys = [], [], [], ([], [])
+            for i, (audit, *hashes) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("audit", "h1", "h2")))):
+                turns, position = zip(*hashes), 0
                 # Users and assistants speak in turn, so an odd number of turns begins with the system's.
-                shift = (len(row["audit"]) - row["audit"].count("D")) % 2
-                for letter in row["audit"]:
-                    key = {} if letter == "I" else next(keys)
+                shift = (len(audit) - audit.count("D")) % 2
+                for letter in audit:
+                    key = (None, None) if letter == "I" else next(turns)
                     if letter != "D":
-                        speaker = None if letter == "K" else ROLES[ASSISTANT if (position - shift) % 2 else USER]
-                        rows.append({"id": row[id_col], "position": position, "speaker": speaker, **key})
+                        owners.append(i)
+                        positions.append(position)
+                        speakers.append(None if letter == "K" else ROLES[ASSISTANT if (position - shift) % 2 else USER])
+                        keys[0].append(key[0])
+                        keys[1].append(key[1])
                         position += 1
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(positions, pa.int64()), pa.array(speakers, pa.string()),
+                 *(pa.array(k, pa.int64()) for k in keys)], ["id", "position", "speaker", "h1", "h2"])
 
-    left = repairs.select(id_col, "audit", "keys").mapInArrow(write, types)
+    left = repairs.select(id_col, "audit", "h1", "h2").mapInArrow(
+        write, f"id {kind}, position long, speaker string, h1 long, h2 long")
     texts = _keyed(turns, id_col, turn_col, role_col, text_col).select("h1", "h2", "role", "text").dropDuplicates(["h1", "h2"])
     return left.join(texts, ["h1", "h2"], "left").select(
         F.col("id").alias(id_col), "position", F.coalesce("speaker", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))

@@ -48,7 +48,7 @@ def test_repaired_turns(spark):
             (2, 0, "assistant", "Hello.", 0), (3, None, "user", None, 0), (None, 0, "user", "Anyone?", 0), (None, 1, "assistant", "No.", 0)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, place int")
     repairs = conversations.plan_repairs(turns)
-    found = {r["conv_id"]: tuple(r)[1:-1] for r in repairs.collect()}
+    found = {r["conv_id"]: tuple(r)[1:-2] for r in repairs.collect()}
     # Columns: gaps, blank, duplicate, truncated, illegal, cost, edits.
     assert found == {1: (1, 0, 1, 0, 2, 3, "KKDR"), 2: (0, 0, 0, 0, 0, 2, "D"), 3: (0, 1, 0, 0, 0, 2, "D"), None: (0, 0, 0, 0, 0, 0, "KK")}
     left = conversations.repaired_turns(turns, repairs)

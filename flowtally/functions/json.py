@@ -31,7 +31,8 @@ def parse_body(value: Column) -> Column:
     text = value.cast("string")
     mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.is_valid_utf8(value) & (F.try_variant_get(pair, "$[1]", "bigint") == mark), F.try_variant_get(pair, "$[0]", "variant"))
+    whole = lambda p: F.when(F.is_valid_utf8(value) & (F.try_variant_get(p, "$[1]", "bigint") == mark), F.try_variant_get(p, "$[0]", "variant"))
+    return F.get(F.transform(F.array(pair), whole), 0)  # bound to a variable, as it would be parsed for each mention
 
 
 def json_kind(variant: Column) -> Column:

@@ -15,6 +15,7 @@ PAGEVIEW_TOPIC = "pageview_msgs"
 TEXT_TOPIC = "text_msgs"
 TEXT_LINES = "text_lines"
 CATEGORY_DIM = "category_dim"
+CATEGORY_CHANGES = "category_dim_changes"
 ALL_TOPICS = (BEHAVIOR_TOPIC, BEHAVIOR_CSV_TOPIC, PAGEVIEW_TOPIC, TEXT_TOPIC)
 
 
@@ -47,6 +48,12 @@ def category_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jdbc.read_dimension_table(spark, table_path(tables_dir, CATEGORY_DIM))
 
 
+def category_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log of the category dimension."""
+    sess.prepare(spark)
+    return spark.read.schema(schemas.CATEGORY_CHANGES_DDL).parquet(table_path(tables_dir, CATEGORY_CHANGES))
+
+
 # --- DuckDB statements of the results ---------------------------------------------
 # The statements below restate, for DuckDB over the same tables registered as views
 # under their names, what the queries of this package return.  Tests compare each

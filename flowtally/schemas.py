@@ -36,6 +36,10 @@ CATEGORY_DIM = StructType([
 ])
 CATEGORY_DIM_DDL = "sub_category_id STRING, parent_category_name STRING"
 
+# The change log of the category table: a version of a row and the time it took effect.
+CATEGORY_CHANGES_DDL = (
+    "change_no LONG, row_id LONG, sub_category_id STRING, parent_category_name STRING, deleted BOOLEAN, effective_at TIMESTAMP")
+
 # Field kinds of the JSON messages.  "int": a JSON integer or a string holding one;
 # "string": a JSON string as sent; "timestamp": 'yyyy-MM-dd HH:mm:ss[.SSS]' in UTC.
 BEHAVIOR_FIELDS = {

@@ -12,6 +12,7 @@ from flowtally import session as sess
 
 TABLES = [
     "behavior_msgs", "behavior_csv_msgs", "pageview_msgs", "text_msgs", "text_lines", "category_dim",
+    "category_dim_changes",
 ]
 
 

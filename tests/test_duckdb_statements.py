@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from flowtally.plans import behavior, csv_topic, pageviews, text, topics
+from flowtally.plans import behavior, csv_topic, history, pageviews, text, topics, visits
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 from tests.conftest import duckdb_connection
 
@@ -50,6 +50,14 @@ CASES = {
     "publish_text_files": (text.publish_text_files, text.PUBLISH_TEXT_FILES_SQL),
     "word_window_count": (text.word_window_count, text.WORD_WINDOW_COUNT_SQL),
     "word_window_fold": (text.word_window_fold, text.WORD_WINDOW_FOLD_SQL),
+    "category_history": (history.category_history, history.CATEGORY_HISTORY_SQL),
+    "enrich_behavior_history": (history.enrich_behavior_history, history.ENRICH_BEHAVIOR_HISTORY_SQL),
+    "buys_per_region": (history.buys_per_region, history.BUYS_PER_REGION_SQL),
+    "sales_summary": (history.sales_summary, history.SALES_SUMMARY_SQL),
+    "user_sessions": (visits.user_sessions, visits.USER_SESSIONS_SQL),
+    "user_retention": (visits.user_retention, visits.USER_RETENTION_SQL),
+    "item_conversions": (visits.item_conversions, visits.ITEM_CONVERSIONS_SQL),
+    "page_paths": (visits.page_paths, visits.PAGE_PATHS_SQL),
 }
 
 

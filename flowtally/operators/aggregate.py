@@ -45,9 +45,13 @@ def keyed_reduce(
     value_schema: StructType | str,
     lift: Callable[[dict], dict] | None = None,
     carry_columns: list[str] | None = None,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Per row, the running value of ``reduce`` over its key's rows up to it.
 
+    ``before`` holds values that keys have reached already (``keys`` and the value fields,
+    a row per key); their rows continue from there.
+
     ``lift(row)`` makes the value of a key's first row (default: the row itself, as
     a dict of the value fields); ``reduce(value, row)`` applies the next row.
     ``combine(before, local)`` turns ``local`` -- a running value computed from a
@@ -97,7 +101,7 @@ def keyed_reduce(
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                before = None
+                before = row["_before"]
                 for part in sorted(row["_parts"], key=lambda p: p[_PID]):
                     if before is not None:
                         out.append({**{k: row[k] for k in keys}, _PID: part[_PID], **before})
@@ -108,6 +112,12 @@ def keyed_reduce(
     # At most one row per task for each key, so each list stays small.
     per_key = finals.groupBy(*keys).agg(F.collect_list(F.struct(_PID, *fields)).alias("_parts"))
     # Small (one row per task and key) and read twice: by the size check and the join.
+    if before is None:
+        per_key = per_key.withColumn("_before", F.lit(None).cast(schema))
+    else:
+        reached = before.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.struct(*fields).alias("_before"))
+        same_key = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+        per_key = per_key.join(reached, same_key, "left").select(*keys, "_parts", "_before")
     starts = per_key.mapInArrow(carries, finals_schema).select(
         F.col(_PID).alias("_c_pid"), *[F.col(k).alias(f"_c_{i}") for i, k in enumerate(keys)],
         F.struct(*fields).alias("_start"),

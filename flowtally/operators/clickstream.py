@@ -103,6 +103,21 @@ def category_window_count(decoded: DataFrame, size: str = "1 second", watermark:
     return counts.select("window_start", "category_id", F.lit("category_sum").alias("label"), F.col("buy_cnt").alias("cnt"))
 
 
+def hourly_item_buys(decoded: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Buys per item and hour of event time."""
+    return windowed_buys(decoded, "1 hour", keys=("item_id",), watermark=watermark, condition=F.col("item_id").isNotNull())
+
+
+def ranked_items(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` items with most buys of each window, ranked 1..n; ties by item id.
+
+    Spark keeps only each task's first ``n`` rows of a window before it shuffles them.
+    """
+    window = Window.partitionBy("window_start").orderBy(F.desc("buy_cnt"), "item_id")
+    return counts.withColumn("rank", F.row_number().over(window).cast("int")).where(F.col("rank") <= n).select(
+        "window_start", "rank", "item_id", "buy_cnt")
+
+
 # --- Unique visitors ---------------------------------------------------------------
 
 def ten_second_bucket_of(column: str) -> Column:
@@ -204,6 +219,20 @@ def pageviews_per_region(pageviews: DataFrame) -> DataFrame:
     )
 
 
+def region_window_views(pageviews: DataFrame, watermark: str | None = None, size: str = "1 minute") -> DataFrame:
+    """Views and exact distinct users per region in tumbling windows of view time.
+
+    Users are counted in two steps, first by themselves, which spreads a busy region and works on
+    streams too.  NULL users are views without a visitor.
+    """
+    rows = pageviews.where(F.col("viewtime").isNotNull())
+    if watermark is not None:
+        rows = rows.withWatermark("viewtime", watermark)
+    per_user = rows.groupBy(F.window("viewtime", size).alias("window"), "user_region", "user_id").agg(F.count("*").alias("views"))
+    return per_user.groupBy("window", "user_region").agg(F.sum("views").alias("pv"), F.count("user_id").alias("uv")).select(
+        F.col("window.start").alias("window_start"), "user_region", "pv", "uv")
+
+
 def approx_region_uv(pageviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     return pageviews.groupBy("user_region").agg(
         F.count(F.lit(1)).alias("pv"),
@@ -229,18 +258,28 @@ def category_buy_counter(decoded: DataFrame, order: list[str] = ARRIVAL) -> Data
 
 
 def late_buys(decoded: DataFrame, delay_seconds: int = 5, window_seconds: int = 1, order: list[str] = ARRIVAL) -> DataFrame:
-    """Buys that a watermark of ``delay_seconds`` would drop from a per-window count.
+    """Buys that a watermark of ``delay_seconds`` would drop from a per-window count."""
+    return late_rows(decoded.select("ts", *order, is_behavior().alias("counts")), "ts", delay_seconds, window_seconds, order)
+
+
+def late_views(pageviews: DataFrame, delay_seconds: int = 2, window_seconds: int = 60) -> DataFrame:
+    """Page views that a watermark of ``delay_seconds`` would drop from a per-window count."""
+    return late_rows(pageviews.select("viewtime", *ARRIVAL, F.lit(True).alias("counts")), "viewtime", delay_seconds, window_seconds)
+
+
+def late_rows(rows: DataFrame, time_column: str, delay_seconds: int, window_seconds: int, order: list[str] = ARRIVAL) -> DataFrame:
+    """Rows with a true ``counts`` whose window of ``time_column`` a watermark has closed before they arrive.
 
-    A row's watermark is the greatest ts of all rows that arrived strictly before it,
-    minus the delay; a buy is late when its window ends at or before that watermark.
+    A row's watermark is the greatest time of all rows that arrived strictly before it,
+    minus the delay; a row is late when its window ends at or before that watermark.
     """
-    rows = decoded.where(F.col("ts").isNotNull()).select("ts", "behavior", *order)
-    scanned = ordered_scan(rows, [], order, [Running("_max_before", "max", "ts")], include_current=False)
+    rows = rows.where(F.col(time_column).isNotNull())
+    scanned = ordered_scan(rows, [], order, [Running("_max_before", "max", time_column)], include_current=False)
     watermark = F.timestamp_micros(F.unix_micros("_max_before") - delay_seconds * 1_000_000)
     width = window_seconds * 1_000_000
-    window_end = F.timestamp_micros((F.floor(F.unix_micros("ts") / width) + 1) * width)
-    return scanned.where(is_behavior() & F.col("_max_before").isNotNull()).select(
-        "partition", "offset", "ts", watermark.alias("watermark"), window_end.alias("_end")
+    window_end = F.timestamp_micros((F.floor(F.unix_micros(time_column) / width) + 1) * width)
+    return scanned.where(F.col("counts") & F.col("_max_before").isNotNull()).select(
+        "partition", "offset", time_column, watermark.alias("watermark"), window_end.alias("_end")
     ).where(F.col("_end") <= F.col("watermark")).drop("_end")
 
 

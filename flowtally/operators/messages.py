@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowtally import schemas
 from flowtally.functions import csv as csvf
 from flowtally.functions import json as jsonf
+from flowtally.operators.enrich import fits_broadcast
 from flowtally.sources.topics import MESSAGE_ID, distinct_messages
 
 _PARSED = "_body_variant"
@@ -203,6 +204,42 @@ def head(messages: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def field_report(messages: DataFrame, declared: list[str]) -> DataFrame:
+    """Which top-level fields, of which JSON types, the messages carry, and since when.
+
+    Columns: topic, field, json_type (string, number, boolean, null, object or array), declared (whether
+    the field is one of ``declared``), messages, first_seen, last_seen.  Bodies that aren't JSON objects are
+    left out.
+    """
+    objects = messages.select("topic", "partition", "offset", "timestamp", "value").distinct().select(
+        "topic", "timestamp", F.explode(F.array(jsonf.parse_body(F.col("value")))).alias("body")).where(jsonf.is_object(F.col("body")))
+    fields = objects.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("body").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    names = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+    return fields.groupBy("topic", F.col("key").alias("field"), F.coalesce(names[kind], F.lit("number")).alias("json_type")).agg(
+        F.first(F.col("key").isin(declared)).alias("declared"), F.count("*").alias("messages"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+
+
+def without_forgotten(decoded: DataFrame, keyed_messages: DataFrame) -> DataFrame:
+    """The rows that no deletion marker of the keyed topic erases.
+
+    A marker (a key without a body) erases the rows that arrived up to its time of the user whose id,
+    written in decimal, is its key.  Rows without a user stay.
+    """
+    markers = keyed_messages.where(F.col("key").isNotNull() & F.col("value").isNull())
+    named = F.col("key").cast("string")
+    last = markers.select(named.try_cast("bigint").alias("user_id"), "timestamp").where(
+        F.col("user_id").cast("string") == named).groupBy("user_id").agg(F.max("timestamp").alias("forget_until"))
+    if fits_broadcast(last):
+        last = F.broadcast(last)
+    joined = decoded.join(last, "user_id", "left").where(F.col("forget_until").isNull() | (F.col("msg_time") > F.col("forget_until")))
+    return joined.select(*decoded.columns)
+
+
 # --- Profiles -------------------------------------------------------------------
 
 def profile(df: DataFrame, columns: list[str], tiebreak: list[str] = MESSAGE_ID,

@@ -215,6 +215,15 @@ TOP_CATEGORY_DOCUMENTS_SQL = (
     "json_object('category_name', category_name, 'buy_cnt', buy_cnt)::VARCHAR AS source "
     f"FROM ({TOP_CATEGORY_SQL})"
 )
+HOURLY_TOP_ITEMS_SQL = (
+    "SELECT * FROM (SELECT w AS window_start, CAST(row_number() OVER (PARTITION BY w ORDER BY count(*) DESC, item_id) AS INTEGER) AS rank, "
+    f"item_id, count(*) AS buy_cnt FROM (SELECT date_trunc('hour', ts) AS w, item_id FROM ({_BUYS}) "
+    "WHERE ts IS NOT NULL AND item_id IS NOT NULL) GROUP BY w, item_id) WHERE rank <= 10"
+)
+WITHOUT_FORGOTTEN_USERS_SQL = (
+    f"SELECT * FROM ({t.DECODED_BEHAVIOR_SQL}) b WHERE NOT EXISTS (SELECT 1 FROM behavior_csv_msgs m WHERE m.value IS NULL "
+    "AND try(decode(m.key)) = CAST(b.user_id AS VARCHAR) AND timezone('UTC', m.timestamp) >= b.msg_time)"
+)
 TOPIC_HEAD_SQL = (
     'SELECT CAST(row_number() OVER (ORDER BY "timestamp", "partition", "offset") AS INTEGER) AS rank, '
     '"partition", "offset", "timestamp", value FROM ('
@@ -265,6 +274,16 @@ def lookup_join_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.enrich_with_snapshot(t.behavior(spark, tables_dir, columns), snapshot)
 
 
+def hourly_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten items with most buys of each hour of event time."""
+    return cs.ranked_items(cs.hourly_item_buys(t.behavior(spark, tables_dir, ["item_id", "behavior", "ts"])))
+
+
+def without_forgotten_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behavior rows that no user's deletion marker on the keyed topic erases."""
+    return msg.without_forgotten(t.behavior(spark, tables_dir), t.topic(spark, tables_dir, t.BEHAVIOR_CSV_TOPIC))
+
+
 def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, how far event time lags message time: the basis for watermark delays."""
     return cs.arrival_lag_profile(t.behavior(spark, tables_dir, ["msg_time", "ts"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowtally import schemas
 
@@ -47,12 +48,12 @@ def write_snapshot(dim: DataFrame, folder: str) -> int:
     return version
 
 
-def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def read_snapshot(spark: SparkSession, folder: str, schema: StructType | str = schemas.CATEGORY_DIM) -> DataFrame:
     """The newest committed snapshot in ``folder``."""
     from flowtally.streaming.sinks import CommittedFolder
 
     versions = CommittedFolder(folder, "version")
-    newest = versions.latest_before(spark, versions.next_number(spark), schemas.CATEGORY_DIM)
+    newest = versions.latest_before(spark, versions.next_number(spark), StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     if newest is None:
         raise FileNotFoundError(f"no snapshot in {folder}")
     return newest

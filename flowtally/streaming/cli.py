@@ -33,6 +33,9 @@ JOBS = {
     "user-behavior-count": ("user_behavior", "latest", "user_behavior_count"),
     "total-uv": ("user_behavior", "latest", "total_uv_10sec"),
     "cumulative-uv": ("user_behavior", "latest", "cumulative_uv_10sec"),
+    "user-sessions": ("user_behavior", "latest", "user_sessions"),
+    "hourly-top-items": ("user_behavior", "latest", "hourly_top_items"),
+    "region-window-views": ("pageviews", "latest", "region_window_views"),
     "pageviews-per-region": ("pageviews", "earliest", "pageviews_per_region"),
     "enrich-behavior": ("user_behavior", "latest", "user_behavior_enriched"),
     "ingest-behavior": ("user_behavior", "earliest", "user_behavior"),
@@ -122,6 +125,12 @@ def main(argv: list[str] | None = None) -> None:
         query = jobs.total_uv_job(messages, index(keys=["date_str", "time_str"]), settings, state_folder)
     elif job == "cumulative-uv":
         query = jobs.cumulative_uv_job(messages, index(), settings, state_folder)
+    elif job == "user-sessions":
+        query = jobs.user_sessions_job(messages, args.table_folder or sess.job_path(spark, "tables", out), settings)
+    elif job == "region-window-views":
+        query = jobs.region_window_views_job(messages, args.table_folder or sess.job_path(spark, "tables", out), settings)
+    elif job == "hourly-top-items":
+        query = jobs.hourly_top_items_job(messages, index(keys=["window_start", "rank"]), settings)
     elif job == "pageviews-per-region":
         query = jobs.pageviews_per_region_job(messages, topic, settings, state_folder)
     elif job in ("ingest-behavior", "ingest-pageviews", "read-csv-behavior"):
@@ -152,7 +161,7 @@ def main(argv: list[str] | None = None) -> None:
                               batch_id)
 
         if job == "category-counter-reduce":
-            query = jobs.keyed_reduce_job(messages, first_buy_counter(), write_rows, settings)
+            query = jobs.keyed_reduce_job(messages, first_buy_counter(), write_rows, settings, state_folder)
         else:
             query = jobs.custom_aggregate_job(messages, count_aggregate(), write_rows, settings)
     elif job == "top-parent-category":

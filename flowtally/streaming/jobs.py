@@ -7,17 +7,21 @@ A job returns its :class:`~pyspark.sql.streaming.StreamingQuery` (or several).
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowtally import schemas
 from flowtally.functions import records
 from flowtally.operators import clickstream as cs
 from flowtally.operators import enrich
 from flowtally.operators import messages as msg
 from flowtally.operators import text as tx
+from flowtally.operators import visits
+from flowtally.operators.aggregate import keyed_reduce
 from flowtally.operators.scan import Running, ordered_scan
 from flowtally.streaming import sinks, state
 from flowtally.streaming.sinks import BATCH_COLUMN
@@ -130,14 +134,36 @@ def user_behavior_count_job(messages: DataFrame, sink, settings: StreamSettings)
 def category_buy_counter_job(messages: DataFrame, topic: sinks.TopicSink, settings: StreamSettings) -> StreamingQuery:
     """For every buy, the text 'category count' (earlier buys of its category) to a topic."""
     buys = cs.buys(decode_behavior_stream(messages, settings)).where(F.col("category_id").isNotNull())
-    counted = state.category_buy_counter(buys)
+    counted = state.running_counts(buys.select(F.col("category_id").alias("word")), first=0)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        topic.write_batch(batch.select(F.col("message").alias("value")), batch_id)
+        topic.write_batch(batch.select(F.concat_ws(" ", "word", "cnt").alias("value")), batch_id)
 
     return _start(counted, settings, "append", write)
 
 
+def user_sessions_job(messages: DataFrame, table: str, settings: StreamSettings, gap_seconds: int = visits.SESSION_GAP_SECONDS,
+                      watermark: str = "5 seconds") -> StreamingQuery:
+    """Each user's sessions, appended to the Parquet folder ``table`` once they are closed.  Open ones survive a restart."""
+    sessions = visits.closed_sessions(decode_behavior_stream(messages, settings), gap_seconds, watermark)
+    return _start(sessions, settings, "append", fmt="parquet", path=table)
+
+
+def region_window_views_job(messages: DataFrame, table: str, settings: StreamSettings, watermark: str = "2 seconds") -> StreamingQuery:
+    """Page views and exact distinct users per region and minute, appended to ``table`` once the minute is over."""
+    windows = cs.region_window_views(decode_pageview_stream(messages, settings), watermark)
+    return _start(windows, settings, "append", fmt="parquet", path=table)
+
+
+def hourly_top_items_job(messages: DataFrame, sink, settings: StreamSettings, n: int = 10, watermark: str = "5 seconds") -> StreamingQuery:
+    """The ``n`` items with most buys of each hour of event time, published once, after the hour is over.
+
+    All items of a closed hour leave the stream's state in one batch, where they are ranked.
+    """
+    counts = cs.hourly_item_buys(decode_behavior_stream(messages, settings), watermark)
+    return _start(counts, settings, "append", lambda batch, batch_id: sink(cs.ranked_items(batch, n), batch_id))
+
+
 def category_window_count_job(messages: DataFrame, topic: sinks.TopicSink, settings: StreamSettings) -> StreamingQuery:
     """Buys per category and 1 s window of message time (zero-delay watermark), sent
     as 'category_id cnt' text."""
@@ -381,7 +407,7 @@ def read_csv_behavior_job(messages: DataFrame, table: sinks.UpsertTableSink, qua
 
 def _next_batch(sink: sinks.TopicSink | sinks.IndexSink, rows: DataFrame) -> int:
     """A batch number of its own for a write outside of a stream."""
-    return sinks.CommittedFolder(sink.folder).next_number(rows.sparkSession) if sink.folder else 0
+    return sinks.CommittedFolder(sink.folder).next_number(rows.sparkSession) if sink.folder else time.time_ns()
 
 
 def publish_text_files(lines: DataFrame, topic: sinks.TopicSink, batch_id: int | None = None) -> None:
@@ -399,6 +425,24 @@ def write_index(rows: DataFrame, index: sinks.IndexSink, batch_id: int | None =
     index.write_batch(rows, _next_batch(index, rows) if batch_id is None else batch_id)
 
 
+def category_history_job(changes: DataFrame, folder: str) -> DataFrame:
+    """Fold a run's changes of the category table into the history in ``folder``, and return the whole history.
+
+    Changes may come late and more than once; their order makes no difference.
+    """
+    from flowtally.operators import history
+    from flowtally.sources import jdbc
+
+    spark = changes.sparkSession
+    columns = [c.split()[0] for c in schemas.CATEGORY_CHANGES_DDL.split(", ")]
+    try:
+        changes = jdbc.read_snapshot(spark, folder, schemas.CATEGORY_CHANGES_DDL).unionByName(changes.select(*columns))
+    except FileNotFoundError:
+        pass  # the first run
+    jdbc.write_snapshot(history.versions(changes).drop("valid_to"), folder)
+    return history.category_history(jdbc.read_snapshot(spark, folder, schemas.CATEGORY_CHANGES_DDL))
+
+
 def load_category_dim(spark: SparkSession, url: str, table: str, snapshot_path: str,
                       properties: dict[str, str] | None = None) -> DataFrame:
     """Read the category table over JDBC (both columns as text) and replace the
@@ -424,15 +468,30 @@ def custom_aggregate_job(messages: DataFrame, functions: dict, sink, settings: S
     return _start(results, settings, "append", sink)
 
 
-def keyed_reduce_job(messages: DataFrame, functions: dict, sink, settings: StreamSettings) -> StreamingQuery:
+def keyed_reduce_job(messages: DataFrame, functions: dict, sink, settings: StreamSettings, values_folder: str) -> StreamingQuery:
     """A user's reduce per category over the buys of the behavior topic, in arrival
-    order, emitting the running value after every buy."""
+    order, emitting the running value after every buy.
+
+    Each batch continues from the categories' last values, a small table versioned per
+    batch, and splits a busy category over many tasks, as the batch form does.
+    """
     buys = cs.buys(decode_behavior_stream(messages, settings)).where(F.col("category_id").isNotNull())
-    reduced = state.keyed_reduce(
-        buys.select("category_id", "user_id", *state.ARRIVAL), ["category_id"], state.ARRIVAL, functions["reduce"],
-        functions["value_schema"], lift=functions.get("lift"), keep=["partition", "offset", "category_id"],
-    )
-    return _start(reduced, settings, "append", sink)
+    values = f"category_id string, {functions['value_schema']}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = _latest_version(batch.sparkSession, values_folder, batch_id, values)
+        fields = before.columns[1:]
+        reduced = keyed_reduce(batch, ["category_id"], state.ARRIVAL, functions["reduce"], functions["combine"], functions["value_schema"],
+                               lift=functions.get("lift"), before=before).persist()
+        try:
+            sink(reduced.select("partition", "offset", "category_id", *fields), batch_id)
+            last = reduced.groupBy("category_id").agg(F.max_by(F.struct(*fields), F.struct(*state.ARRIVAL)).alias("value"))
+            kept = before.join(last, "category_id", "left_anti").unionByName(last.select("category_id", "value.*"))
+            sinks.CommittedFolder(values_folder).write(kept, batch_id)
+        finally:
+            reduced.unpersist()
+
+    return _start(buys.select("category_id", "user_id", *state.ARRIVAL), settings, "append", write)
 
 
 def top_parent_category_job(messages: DataFrame, dim: DataFrame, index: sinks.IndexSink,

@@ -50,6 +50,11 @@ CASES = {
     "publish_text_files": (text.publish_text_files, text.PUBLISH_TEXT_FILES_SQL),
     "word_window_count": (text.word_window_count, text.WORD_WINDOW_COUNT_SQL),
     "word_window_fold": (text.word_window_fold, text.WORD_WINDOW_FOLD_SQL),
+    "hourly_top_items": (behavior.hourly_top_items, behavior.HOURLY_TOP_ITEMS_SQL),
+    "without_forgotten_users": (behavior.without_forgotten_users, behavior.WITHOUT_FORGOTTEN_USERS_SQL),
+    "region_window_views": (pageviews.region_window_views, pageviews.REGION_WINDOW_VIEWS_SQL),
+    "late_pageviews": (pageviews.late_pageviews, pageviews.LATE_PAGEVIEWS_SQL),
+    "topic_schema_report": (topics.topic_schema_report, topics.TOPIC_SCHEMA_REPORT_SQL),
     "category_history": (history.category_history, history.CATEGORY_HISTORY_SQL),
     "enrich_behavior_history": (history.enrich_behavior_history, history.ENRICH_BEHAVIOR_HISTORY_SQL),
     "buys_per_region": (history.buys_per_region, history.BUYS_PER_REGION_SQL),

@@ -316,7 +316,7 @@ def test_custom_aggregate_and_keyed_reduce_jobs_match_batch(spark, behavior_file
 
     reduced = sinks.AppendTableSink(os.path.join(workdir, "reduced"))
     jobs.run_until_done(jobs.keyed_reduce_job(_stream(spark, paths, workdir), first_buy_counter(), reduced,
-                                              _settings(workdir, "red")))
+                                              _settings(workdir, "red"), os.path.join(workdir, "values")))
     expected = cs.category_buy_counter(msg.decode_behavior(messages)).select(
         "partition", "offset", "category_id", "first_user_id", "total_agg")
     _same(reduced.read(spark).drop("batch"), expected)
@@ -422,14 +422,27 @@ def test_running_counts_of_a_frequent_word(spark, workdir, monkeypatch):
     assert sorted(r[0] for r in spark.read.text(output).collect()) == sorted(["(milk,1)", *(f"(tea,{n})" for n in range(1, 1235))])
 
 
-def test_streaming_reduce_keeps_large_ids_beside_nulls(spark, workdir):
-    from flowtally.streaming import state
+def test_streaming_reduce_continues_from_the_last_values(spark, workdir):
+    """Made-up buys, nearly all of one category, with NULL users and an id beyond 53 bits; the reduce keeps the last user."""
+    import datetime as dt
+    import json
+
+    from flowtally import schemas
 
     large = (1 << 53) + 1
-    path = os.path.join(workdir, "rows")
-    spark.createDataFrame([("a", 1, large), ("a", 2, None), ("b", 1, None), ("b", 2, large)], "k string, o long, id long").write.parquet(path)
-    rows = spark.readStream.schema("k string, o long, id long").parquet(path)
-    reduced = state.keyed_reduce(rows, ["k"], ["o"], lambda value, row: {"last": row["id"]}, "last long", lift=lambda row: {"last": row["id"]})
-    out = sinks.AppendTableSink(os.path.join(workdir, "reduced"))
-    jobs.run_until_done(jobs._start(reduced, _settings(workdir, "large"), "append", out))
-    assert [tuple(r) for r in out.read(spark).select("k", "o", "last").orderBy("k", "o").collect()] == [("a", 1, large), ("a", 2, None), ("b", 1, None), ("b", 2, large)]
+    functions = {"lift": lambda row: {"last": row["user_id"], "n": 1}, "reduce": lambda value, row: {"last": row["user_id"], "n": value["n"] + 1},
+                 "combine": lambda before, local: {"last": local["last"], "n": before["n"] + local["n"]}, "value_schema": "last long, n long"}
+    paths, want = [], set()
+    for i in range(3):
+        rows = []
+        for offset in range(100 * i, 100 * i + 100):
+            user, category = (None, large, offset)[offset % 3], "b" if offset % 50 == 7 else "a"
+            body = json.dumps({"user_id": user, "category_id": category, "behavior": "buy"}).encode()
+            rows.append((None, body, "user_behavior", 0, offset, dt.datetime(2025, 6, 2) + dt.timedelta(seconds=offset), 0))
+            want.add((offset, category, user, sum((k % 50 == 7) == (category == "b") for k in range(offset + 1))))
+        paths.append(os.path.join(workdir, f"batch-{i}"))
+        spark.createDataFrame(rows, schemas.TOPIC).coalesce(1).write.parquet(paths[-1])
+    out, values = sinks.AppendTableSink(os.path.join(workdir, "reduced")), os.path.join(workdir, "values")
+    for upto in (1, 3):  # stopped after the first batch
+        jobs.run_until_done(jobs.keyed_reduce_job(_stream(spark, paths, workdir, upto), functions, out, _settings(workdir, "last"), values))
+    assert {tuple(r) for r in out.read(spark).select("offset", "category_id", "last", "n").collect()} == want

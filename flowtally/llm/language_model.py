@@ -15,12 +15,11 @@ texts hold the results of the commonest ones; those of all others come from a jo
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,18 +42,37 @@ def words(text: str) -> list[bytes]:
     return found
 
 
-def _starts(docs: list[list[bytes]], sizes: np.ndarray) -> np.ndarray:
-    """For each word of these texts the eight bytes up to its third one, as one number, with
-    spaces for what a short word lacks."""
-    stream = np.frombuffer(b"".join(_BEFORE + b" ".join(doc) + b" " for doc in docs) + b" ", np.uint8)
-    widths = np.fromiter((len(w) + 1 for doc in docs for w in doc), np.int64, int(sizes.sum()))
-    at = np.cumsum(widths) - widths + len(_BEFORE) * np.repeat(np.arange(1, len(docs) + 1), sizes)
-    keys = np.zeros(len(at), np.uint64)
-    for offset in range(-5, 3):
-        keys = (keys << np.uint64(8)) | stream[at + offset]
-    short = _one_letter(keys)
-    keys[short] = (keys[short] >> np.uint64(8) << np.uint64(8)) | np.uint64(0x20)
-    return keys
+class Cut:
+    """The words of some texts, all in one buffer, where a space ends each of them."""
+
+    def __init__(self, texts: list[str | None]):
+        docs = [words(text or "") for text in texts]
+        self.sizes = np.fromiter(map(len, docs), np.int64, len(docs))
+        buffer = b"".join(_BEFORE + b" ".join(doc) + b" " for doc in docs) + b"  "
+        stream = np.frombuffer(buffer, np.uint8)
+        # What stands before a text counts as one more word here, which is left out again.
+        ends = np.flatnonzero(stream[:-2] == 0x20) + 1
+        every = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(buffer)])
+        is_word = np.ones(len(ends), bool)
+        is_word[np.cumsum(self.sizes + 1) - self.sizes - 1] = False
+        coded = every.dictionary_encode()
+        self.different = pc.binary_slice(coded.dictionary, 0, -1)  # words, and what stands before texts
+        self.at = coded.indices.to_numpy()[is_word]  # the place of each word in ``different``
+        self._begins = np.append(0, ends)[:-1][is_word]
+        self._eight = np.ndarray(len(buffer) - 7, ">u8", buffer, strides=(1,))  # the eight bytes from each byte on
+
+    def starts(self) -> np.ndarray:
+        """For each word the eight bytes up to its third one, as one number, with spaces for what a short word lacks."""
+        keys = self._eight[self._begins - 5].astype(np.uint64)
+        short = _one_letter(keys)
+        keys[short] = (keys[short] >> np.uint64(8) << np.uint64(8)) | np.uint64(0x20)
+        return keys
+
+
+def _eight_bytes(keys: np.ndarray) -> pa.Array:
+    """Numbers of eight bytes, as the bytes themselves."""
+    ends = np.arange(0, 8 * len(keys) + 1, 8, np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(keys.astype(">u8"))])
 
 
 def _one_letter(keys: np.ndarray) -> np.ndarray:
@@ -67,44 +85,34 @@ def count(texts: DataFrame) -> DataFrame:
     add what they have with a count of 0.  NULL counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        starts: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, at = np.unique(np.concatenate([k for k, _ in starts]), return_inverse=True)
-            return keys, np.bincount(at, weights=np.concatenate([n for _, n in starts])).astype(np.int64)
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for is_start, (found, n) in ((False, (list(counts), np.fromiter(counts.values(), np.int64, len(counts)))),
-                                         (True, merged() if starts else ([], np.zeros(0, np.int64)))):
-                for at in range(0, len(found), 100_000):
-                    some = found[at:at + 100_000]
-                    if is_start:
-                        raw = some.astype(">u8").tobytes()
-                        some = [raw[i:i + 8] for i in range(0, len(raw), 8)]
-                    yield pa.RecordBatch.from_arrays([pa.array([is_start] * len(some)), pa.array(some, pa.binary()),
-                                                      pa.array(n[at:at + 100_000])], ["start", "word", "n"])
-            counts.clear()
-            starts.clear()
+        found: dict[bool, list[pa.Table]] = {False: [], True: []}
+
+        def merge(is_start: bool) -> pa.Table:
+            merged = pa.concat_tables(found[is_start]).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+            found[is_start] = [merged]
+            return merged
+
+        def flush(is_start: bool) -> Iterator[pa.RecordBatch]:
+            if found[is_start]:
+                merged = merge(is_start)
+                yield from merged.add_column(0, "start", pa.array([is_start] * len(merged))).to_batches(max_chunksize=100_000)
+            found[is_start] = []
 
         for batch in batches:
-            learned = batch.column(1).to_pylist()
-            docs = [words(t or "") for t in batch.column(0).to_pylist()]
-            for doc, learn in zip(docs, learned):
-                if learn:
-                    counts.update(doc)
-                else:
-                    for word in doc:
-                        counts.setdefault(word, 0)
-            if docs:
-                sizes = np.fromiter(map(len, docs), np.int64, len(docs))
-                keys, at = np.unique(_starts(docs, sizes), return_inverse=True)
-                starts.append((keys, np.bincount(at, weights=np.repeat(np.array(learned, float), sizes))))
-            if len(starts) >= 16:
-                starts[:] = [merged()]
-            if len(counts) > 1_000_000:
-                yield from flush()
-        yield from flush()
+            if not batch.num_rows:
+                continue
+            cut = Cut(batch.column(0).to_pylist())
+            learned = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(float), cut.sizes)
+            there = np.flatnonzero(np.bincount(cut.at))
+            n = np.bincount(cut.at, weights=learned)[there].astype(np.int64)
+            found[False].append(pa.table({"word": cut.different.take(pa.array(there)), "n": n}))
+            keys, at = np.unique(cut.starts(), return_inverse=True)
+            found[True].append(pa.table({"word": _eight_bytes(keys), "n": np.bincount(at, weights=learned).astype(np.int64)}))
+            for is_start in (False, True):
+                if len(found[is_start]) >= 8 and len(merge(is_start)) > 1_000_000:
+                    yield from flush(is_start)
+        yield from flush(False)
+        yield from flush(True)
 
     return texts.mapInArrow(run, "start boolean, word binary, n long").groupBy("start", "word").agg(F.sum("n").alias("n"))
 
@@ -317,39 +325,37 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     start_keys = np.frombuffer(b"".join(held_starts["word"].to_pylist()), ">u8").astype(np.uint64)
     order = np.argsort(start_keys)
     shared = spark.sparkContext.broadcast(
-        (held_words["word"].to_pylist(), held_words["n"].to_numpy(), held_words["cost"].to_numpy(),
+        (held_words["word"].combine_chunks(), held_words["n"].to_numpy(), held_words["cost"].to_numpy(),
          start_keys[order], held_starts["cost"].to_numpy()[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words, counts, costs, start_keys, start_costs = shared.value
-        place = dict(zip(known_words, range(len(known_words))))
         # The last place stands for what is not held.
         seen, logs, costs = np.append(counts > 0, False), np.append(np.log10(counts + 0.1), 0.0), np.append(costs, 0.0)
         start_costs = np.append(start_costs, 0.0)
         for number, batch in enumerate(batches):
-            found = [words(t or "") for t in batch.column(2).to_pylist()]
-            if not found:
+            if not batch.num_rows:
                 continue
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = [w for doc in found for w in doc]
-            at = np.fromiter(map(place.get, flat, repeat(-1)), np.int64, len(flat))
-            starts = _starts(found, sizes)
+            cut = Cut(batch.column(2).to_pylist())
+            sizes = cut.sizes
+            at = pc.index_in(cut.different, value_set=known_words).fill_null(-1).to_numpy()[cut.at]
+            # Each different start is looked up once.
+            starts, same = np.unique(cut.starts(), return_inverse=True)
             start_at, start_held = _find(start_keys, starts)
-            start_at = np.where(start_held, start_at, -1)
-            owner = np.repeat(np.arange(len(found)), sizes)
-            sums = lambda x: np.bincount(owner, weights=x, minlength=len(found))
+            start_at = np.where(start_held, start_at, -1)[same]
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            sums = lambda x: np.bincount(owner, weights=x, minlength=len(sizes))
 
-            def rest(other: np.ndarray, values: list[bytes]) -> pa.ListArray:
+            def rest(other: np.ndarray, values: pa.Array) -> pa.ListArray:
                 ends = np.searchsorted(other, np.cumsum(sizes))
-                return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(values, pa.binary()))
+                return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), values)
 
             other, other_starts = np.flatnonzero(at < 0), np.flatnonzero(start_at < 0)
-            raw = starts[other_starts].astype(">u8").tobytes()
             task = batch.column(0)[0].as_py()
             yield pa.RecordBatch.from_arrays(
-                [pa.array((task << 40) + (number << 16) + np.arange(len(found))), batch.column(1), pa.array(sizes),
+                [pa.array((task << 40) + (number << 16) + np.arange(len(sizes))), batch.column(1), pa.array(sizes),
                  pa.array(sums(seen[at]).astype(np.int64)), pa.array(sums(logs[at])), pa.array(sums(costs[at] + start_costs[start_at])),
-                 rest(other, [flat[i] for i in other]), rest(other_starts, [raw[i:i + 8] for i in range(0, len(raw), 8)])],
+                 rest(other, cut.different.take(pa.array(cut.at[other]))), rest(other_starts, _eight_bytes(starts[same[other_starts]]))],
                 ["row", "id", "n_tokens", "n_known", "base", "score", "rest", "rest_starts"])
 
     texts = docs.select(F.spark_partition_id().cast("long").alias("task"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -10,6 +10,7 @@ holds at a time, which bounds memory and needs no shuffle.
 from __future__ import annotations
 
 import heapq
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +24,52 @@ from flowtally.llm.tokens import default_tokenizer, worker_encoder
 LOAD_TOKENS = 2_000_000  # ids (of four bytes) that a task holds before it packs them
 
 
+class _Rooms:
+    """Open sequences by the room they have left, with the cheapest one of any range of rooms at hand.
+
+    ``_cheapest`` is a binary tree over rooms: a leaf holds the cheapest sequence with exactly this
+    room, every other node the cheaper one of its two branches.
+    """
+
+    _NONE = (math.inf,)
+
+    def __init__(self, size: int):
+        self._leaves = 1 << size.bit_length()
+        self._cheapest: list[tuple] = [self._NONE] * (2 * self._leaves)
+        self._by_room: dict[int, list[tuple[float, int, int]]] = {}
+
+    def _renew(self, room: int) -> None:
+        held, node = self._by_room[room], self._leaves + room
+        self._cheapest[node] = held[0] if held else self._NONE
+        while node > 1:
+            node //= 2
+            self._cheapest[node] = min(self._cheapest[2 * node], self._cheapest[2 * node + 1])
+
+    def add(self, cost: float, sequence: int, room: int) -> None:
+        heapq.heappush(self._by_room.setdefault(room, []), (cost, sequence, room))
+        self._renew(room)
+
+    def take(self, least: int) -> tuple[float, int, int]:
+        """Removes and returns (cost, sequence, room): the cheapest sequence with at least this room, or else the
+        cheapest of those with the most room."""
+        found, low, high = self._NONE, self._leaves + least, 2 * self._leaves
+        while low < high:
+            if low % 2:
+                found, low = min(found, self._cheapest[low]), low + 1
+            if high % 2:
+                high -= 1
+                found = min(found, self._cheapest[high])
+            low, high = low // 2, high // 2
+        if found is self._NONE:
+            node = 1
+            while node < self._leaves:
+                node = 2 * node + (self._cheapest[2 * node + 1] is not self._NONE)
+            found = self._cheapest[node]
+        heapq.heappop(self._by_room[found[2]])
+        self._renew(found[2])
+        return found
+
+
 def pack(lengths: list[int], size: int = 2048, quadratic: float = 1 / 2048) -> list[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) for documents of these many tokens.
 
@@ -45,36 +92,20 @@ def pack(lengths: list[int], size: int = 2048, quadratic: float = 1 / 2048) -> l
             start, sequence = start + size, sequence + 1
         if length > start:
             rest.append((length - start, document, start))
-    cheapest = [(0.0, s) for s in range(sequence, count)]
-    rest.sort(key=lambda x: (-x[0], x[1]))
-    cost = dict.fromkeys(range(sequence, count), 0.0)
-    waiting = [(-n, document, start) for n, document, start in rest]
+    rooms = _Rooms(size)
+    for s in range(sequence, count):
+        rooms.add(0.0, s, room[s])
+    waiting = [(-n, document, start) for n, document, start in rest]  # the longest comes first
     heapq.heapify(waiting)
-
-    def put(document: int, start: int, length: int, into: int) -> None:
-        filled = size - room[into] if into < count - 1 else total - size * (count - 1) - room[into]
-        pieces.append((document, start, length, into, filled))
-        room[into] -= length
-        cost[into] += length + quadratic * length * length
-        if room[into]:
-            heapq.heappush(cheapest, (cost[into], into))
-
     while waiting:
         n, document, start = heapq.heappop(waiting)
-        n, passed = -n, []
-        while cheapest and room[cheapest[0][1]] < n and len(passed) < 64:
-            passed.append(heapq.heappop(cheapest))
-        if cheapest and room[cheapest[0][1]] >= n:
-            put(document, start, n, heapq.heappop(cheapest)[1])
-        else:  # cut it to fill the widest of the cheap ones
-            widest = max(passed, key=lambda x: room[x[1]])
-            passed.remove(widest)
-            part = min(n, room[widest[1]])
-            put(document, start, part, widest[1])
-            if n > part:
-                heapq.heappush(waiting, (part - n, document, start + part))
-        for entry in passed:
-            heapq.heappush(cheapest, entry)
+        cost, into, left = rooms.take(-n)
+        part = min(-n, left)  # cut only if it fits nowhere
+        pieces.append((document, start, part, into, room[into] - left))
+        if left > part:
+            rooms.add(cost + part + quadratic * part * part, into, left - part)
+        if -n > part:
+            heapq.heappush(waiting, (n + part, document, start + part))
     return pieces
 
 

@@ -55,6 +55,7 @@ _FOR = {
 }
 _AGAINST = r"(?i)\b(?:isbn|issn|order|invoice|version|ticket|item|sku|serial|doi|id|no)\b"
 
+_RUN = 256  # matches, and spans, that are looked at together, so that texts full of them take little longer
 _CONTEXT = 40  # characters before a span that the third labeler reads
 
 
@@ -65,7 +66,29 @@ def _with_matches(docs: DataFrame, text: Column, patterns: dict[str, str]) -> Da
     struct the optimizer would repeat it for every use.
     """
     docs = docs.withColumns({f"_found_{k}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in patterns.items()})
-    return docs.withColumns({f"_pieces_{k}": F.when(F.size(f"_found_{k}") > 0, F.split(text, p, -1)) for k, p in patterns.items()})
+    docs = docs.withColumns({f"_pieces_{k}": F.when(F.size(f"_found_{k}") > 0, F.split(text, p, -1)) for k, p in patterns.items()})
+    return docs.withColumns({f"_offsets_{k}": _offsets(F.col(f"_found_{k}"), F.col(f"_pieces_{k}")) for k in patterns})
+
+
+def _width(parts: Column) -> Column:
+    return F.aggregate(parts, F.lit(0), lambda sofar, part: sofar + F.length(part))
+
+
+def _runs(items: Column) -> Column:
+    """Numbers of the runs that an array with items falls into."""
+    return F.sequence(F.lit(0), F.floor((F.size(items) - 1) / _RUN).cast("int"))
+
+
+def _in_runs(items: Column) -> Column:
+    """The array cut into runs; NULL if it is empty."""
+    return F.when(F.size(items) > 0, F.transform(_runs(items), lambda run: F.slice(items, run * _RUN + 1, F.lit(_RUN))))
+
+
+def _offsets(found: Column, pieces: Column) -> Column:
+    """How much text lies before every run of matches; NULL without any."""
+    add = lambda sofar, run: F.concat(sofar, F.array(
+        F.element_at(sofar, -1) + _width(F.slice(pieces, run * _RUN + 1, F.lit(_RUN))) + _width(F.slice(found, run * _RUN + 1, F.lit(_RUN)))))
+    return F.when(F.size(found) > 0, F.aggregate(_runs(found), F.array(F.lit(0)), add))
 
 
 def _digits(value: Column) -> Column:
@@ -108,31 +131,37 @@ def _features(kind: str, value: Column, before: Column) -> dict[str, Column]:
 
 def _spans(kind: str, base: bool) -> Column:
     """All matches as (start, kind, end, base, features); positions count code points from 0, the end is exclusive."""
-    found, pieces = F.col(f"_found_{kind}"), F.col(f"_pieces_{kind}")
+    found, pieces, offsets = (F.col(f"_{name}_{kind}") for name in ("found", "pieces", "offsets"))
     k = KINDS.index(kind)
     places = F.sequence(F.lit(0), F.size(found) - 1)
     if base:
         places = F.filter(places, lambda i: _is_valid(kind, F.get(found, i)))
-    width = lambda parts: F.aggregate(parts, F.lit(0), lambda sofar, part: sofar + F.length(part))
 
     def span(i: Column) -> Column:
         value, before = F.get(found, i), F.substring(F.get(pieces, i), -_CONTEXT, _CONTEXT)
-        start = width(F.slice(pieces, F.lit(1), i + 1)) + width(F.slice(found, F.lit(1), i))
+        run = F.floor(i / _RUN).cast("int")
+        start = F.get(offsets, run) + _width(F.slice(pieces, run * _RUN + 1, i % _RUN + 1)) + _width(F.slice(found, run * _RUN + 1, i % _RUN))
         return F.struct(start.alias("start"), F.lit(k).alias("kind"), (start + F.length(value)).alias("end"), F.lit(base).alias("base"),
                         *[c.alias(n) for n, c in _features(kind, value, before).items()])
 
     spans = F.transform(places, span)
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(
+    # Naming the offsets here too keeps them a column, found once for all matches.
+    return F.when(offsets.isNotNull(), spans).otherwise(F.array().cast(
         "array<struct<start:int,kind:int,end:int,base:boolean,form:int,listed:int,context:int,shape:string>>"))
 
 
 def find_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the text but with ``spans``: base spans, and proposed ones that overlap none of them."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    base = _with_matches(docs, text, _BASE).withColumn("_base", F.concat(*[_spans(k, True) for k in KINDS]))
+    base = _with_matches(docs, text, _BASE).withColumns({f"_base_{k}": _spans(k, True) for k in KINDS})
+    # Spans of a kind follow each other, so a run of them covers one stretch of the text.
+    base = base.withColumn("_runs", F.flatten(F.array_compact(F.array(*[_in_runs(F.col(f"_base_{k}")) for k in KINDS]))))
     extra = _with_matches(base, text, _PROPOSED).withColumn("_extra", F.concat(*[_spans(k, False) for k in KINDS]))
-    apart = F.filter("_extra", lambda e: ~F.exists("_base", lambda b: (b["start"] < e["end"]) & (b["end"] > e["start"])))
-    return extra.select(*[c for c in docs.columns if c != text_col], F.array_sort(F.concat("_base", apart)).alias("spans"))
+    meets = lambda first, last, e: (first["start"] < e["end"]) & (last["end"] > e["start"])
+    apart = F.filter("_extra", lambda e: ~F.exists("_runs", lambda run: meets(F.get(run, 0), F.element_at(run, -1), e) & F.exists(
+        run, lambda b: meets(b, b, e))))
+    apart = F.when(F.size("_runs") > 0, apart).otherwise(F.col("_extra"))
+    return extra.select(*[c for c in docs.columns if c != text_col], F.array_sort(F.concat(F.flatten("_runs"), apart)).alias("spans"))
 
 
 _VOTES = ("form", "listed", "context")

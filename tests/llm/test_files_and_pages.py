@@ -67,6 +67,25 @@ def test_packing_places_every_token_once():
             assert parts[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(parts, parts[1:])) and sum(n for _, n in parts) <= 2048
 
 
+def test_no_piece_is_cut_while_a_sequence_has_room(monkeypatch):
+    rng, taken = random.Random(2), []
+    plain = packing._Rooms.take
+
+    def take(rooms, least):
+        open_ = [entry for held in rooms._by_room.values() for entry in held]
+        fits = [entry for entry in open_ if entry[2] >= least]
+        found = plain(rooms, least)
+        taken.append(bool(fits))
+        most = max(entry[2] for entry in open_)
+        assert found == min(fits or [entry for entry in open_ if entry[2] == most])
+        return found
+
+    monkeypatch.setattr(packing._Rooms, "take", take)
+    for _ in range(5):
+        packing.pack([int(rng.lognormvariate(6, 1)) + 1 for _ in range(600)])
+    assert {True, False} == set(taken)
+
+
 def test_packed_ids_are_those_of_the_texts(odd_docs, no_docs, tokenizer):
     texts = {r["doc_id"]: r["text"] for r in odd_docs.collect()}
     rows = packing.packed_sequences(odd_docs, tokens.default_tokenizer(), 1, load_tokens=5000).collect()

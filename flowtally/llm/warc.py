@@ -77,10 +77,12 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
     address = "".join(c for c in url or "about:blank" if c >= " ")
     common = [("WARC-Date", FETCHED), ("WARC-Target-URI", address), ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"),
               ("Content-Type", "application/http; msgtype=response")]
-    name = f"<urn:page:{page_id}>"
+    # The digest tells rows with one id apart, and equal payloads have it in common.
+    name_of = lambda page: f"<urn:page:{page}:{payload_digest(payload)}>"
+    name = name_of(page_id)
     if refers_to is not None:
         http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record([("WARC-Type", "revisit"), ("WARC-Record-ID", name), ("WARC-Refers-To", f"<urn:page:{refers_to}>"),
+        yield _record([("WARC-Type", "revisit"), ("WARC-Record-ID", name), ("WARC-Refers-To", name_of(refers_to)),
                        ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), *common], http)
         return
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
@@ -89,7 +91,7 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
     yield _record(first + [("WARC-Segment-Number", "1")] * (len(parts) > 1), parts[0])
     for number, part in enumerate(parts[1:], 2):
         last = [("WARC-Segment-Total-Length", str(len(http)))] * (number == len(parts))
-        yield _record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:page:{page_id}:{number}>"), ("WARC-Date", FETCHED),
+        yield _record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"{name[:-1]}:{number}>"), ("WARC-Date", FETCHED),
                        ("WARC-Target-URI", address), ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Number", str(number)), *last], part)
 
 
@@ -98,16 +100,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Writes a record for every page to archives below ``folder`` and returns their (path, records).
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, that with the largest id
-    is stored and the others refer to it.  NULL payloads count as empty.  Ids name records,
-    so each should occur once; repeated rows give repeated records.
+    is stored and the others refer to it.  NULL payloads count as empty.  Repeated rows give
+    repeated records, and pages without an id are stored whole.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("same", F.sha1("payload"))
     owners = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("same")
-              .agg(F.max("id").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(owners, "same", "left").select(
-        "id", "url", "payload", F.when(F.col("owner") != F.col("id"), F.col("owner")).alias("refers"))
+              .agg(F.max("id").alias("refers"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Payloads are dealt by page and only ids by payload, so that a page with many copies burdens no task.
+    revisits = rows.select("same", "id").distinct().join(owners, "same").where("refers != id")
+    rows = rows.join(revisits, ["same", "id"], "left").select("id", "url", "payload", "refers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: list[tuple[str, int]] = []
@@ -195,13 +198,18 @@ def reassembled(records: DataFrame) -> DataFrame:
     not add up to the total length, raise an error.
     """
     parts = records.where(F.col("number").isNotNull())  # only records in segments state one
+    head = F.when(F.col("kind") != "continuation", F.struct("kind", "refers", "digest"))
+    # Repeated rows have equal records.  Each segment is kept once, and the whole record as often as it was there.
+    parts = parts.groupBy("origin", "number").agg(
+        F.first("block").alias("block"), F.max("total").alias("total"), F.max(head).alias("head"), F.count("*").cast("int").alias("copies"))
     whole = parts.groupBy("origin").agg(
-        F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("total"),
-        F.max(F.when(F.col("kind") != "continuation", F.struct("kind", "refers", "digest"))).alias("head"))
+        F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("total"), F.max("head").alias("head"),
+        F.min("copies").alias("copies"))
     http = F.aggregate("parts", F.lit(b""), lambda sofar, p: F.concat(sofar, p["block"]))
-    whole = whole.select("head.kind", F.col("origin").alias("record"), "head.refers", "head.digest", http.alias("http"), "total")
+    whole = whole.select("head.kind", F.col("origin").alias("record"), "head.refers", "head.digest", http.alias("http"), "total", "copies")
     fault = F.concat(F.lit("segments do not add up to the total length: "), F.col("record"))
     whole = whole.withColumn("http", F.when(F.octet_length("http") == F.col("total"), F.col("http")).otherwise(F.raise_error(fault).cast("binary")))
+    whole = whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
     single = records.where(F.col("number").isNull()).select("kind", "record", "refers", "digest", F.col("block").alias("http"))
     return single.unionByName(whole.drop("total"))
 
@@ -230,7 +238,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
                 [batch.column("record"), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), batch.column("kind"), batch.column("refers")],
                 ["record", "payload_bytes", "payload_digest", "record_type", "refers"])
 
-    number = lambda c: F.regexp_extract(c, r"page:(-?\d+)", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"page:(-?\d+)", 1).try_cast("long")  # NULL for a page without an id
     return (records.select("record", "kind", "refers", "digest", "http")
             .mapInArrow(run, "record string, payload_bytes long, payload_digest string, record_type string, refers string")
             .select(number("record").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

@@ -106,6 +106,13 @@ def test_segments_are_put_together_again(spark):
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 5), 4: ("response", None), 5: ("response", None)}
     assert all(rows[i]["payload_bytes"] == len((h or "").encode()) and rows[i]["payload_digest"] == warc.payload_digest((h or "").encode())
                for i, _, h in pages)
+    # Repeated rows, one id with two payloads, missing ids, and columns named as the operator's own.
+    odd = [(1, "u", "y" * 5000, 1), (1, "u", "y" * 5000, 2), (1, "u", "z" * 5000, 3), (None, "u", "y" * 5000, 4), (None, None, None, 5), (2, "u", "z", 6)]
+    table = spark.createDataFrame(odd, "page_id long, url string, html string, same int")
+    found = warc.archived_pages(warc.reassembled(warc.read_archives(warc.write_archives(table, new_folder(spark, "w"), segment_bytes=900))))
+    assert sorted(map(str, found.select("page_id", "payload_digest").collect())) == sorted(
+        f"Row(page_id={i}, payload_digest='{warc.payload_digest((h or '').encode())}')" for i, _, h, _ in odd)
+    assert found.where("record_type = 'revisit'").count() == 0
     with pytest.raises(Exception, match="do not add up"):
         warc.reassembled(records.where("number != 3")).collect()
     assert warc.archived_pages(warc.reassembled(warc.read_archives(warc.write_archives(table.limit(0), new_folder(spark, "w"))))).count() == 0

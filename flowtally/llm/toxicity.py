@@ -25,8 +25,7 @@ from flowtally.llm.storage import prepare, stored
 # Labelled documents of each class that training reads at most.
 SAMPLE_PER_CLASS = 8000
 
-# Harmless phrases around words that are often insults.
-EXCEPTION_PHRASES = ("trash can", "trash bin", "trash bag", "class clown", "clown fish", "circus clown", "sore loser", "pond scum")
+LEAST_EXCUSES = 5  # clean documents in which a phrase must occur to excuse a word of the lexicon
 
 # Letters of other scripts that look like Latin ones, then the Latin letters they look like.
 _LOOK_ALIKES = ("абеорсухіјѕԁԛԝһ" "αεικνορτυχ", "aбeopcyxijsdqwh" "aeikvoptux")
@@ -37,9 +36,11 @@ _STAND_INS = ("013457@$|l", "oieastasii")
 def _fold_table() -> dict[int, str | None]:
     table: dict[int, str | None] = {c: " " for c in (*range(0x21), *range(0x22, 0x30), 0x3A, 0x3B, 0x3F, *range(0x5B, 0x61))}
     table[0x24] = "s"
-    table |= {0xFF01 + i: chr(0x21 + i).lower() for i in range(94)}  # full-width forms
     for signs, letters in (_LOOK_ALIKES, _STAND_INS):
         table |= dict(zip(map(ord, signs), letters))
+    for i in range(94):  # full-width forms fold as the plain ones do
+        plain = ord(chr(0x21 + i).lower())
+        table[0xFF01 + i] = table.get(plain, chr(plain))
     table |= dict.fromkeys((0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF))  # unseen signs inside words
     return table
 
@@ -56,7 +57,7 @@ def fold(text: str) -> str:
 class ToxicityModel:
     weights: dict[str, float] = field(default_factory=dict)  # by beginning of a folded word; a space ends a whole word
     curve: tuple[float, float, float] = (-5.0, 0.0, 0.0)  # constant, summed weight, weight by length
-    exceptions: tuple[str, ...] = EXCEPTION_PHRASES
+    exceptions: tuple[str, ...] = ()  # harmless phrases around words of the lexicon
 
 
 class _Matcher:
@@ -92,23 +93,25 @@ class _Matcher:
 
 
 def _terms(text: str) -> set[str]:
-    """Beginnings of words from four letters on, and shorter words with the space after them."""
+    """Whole words, with the space after them, and beginnings of words from four letters on."""
     found = set()
     for word in set(fold(text).split()):
-        if len(word) < 4:
-            found.add(word + " ")
+        found.add(word + " ")
         found.update(word[:n] for n in range(4, min(len(word), 12) + 1))
     return found
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          per_class: int = SAMPLE_PER_CLASS, exceptions: Iterable[str] = EXCEPTION_PHRASES) -> ToxicityModel:
+          per_class: int = SAMPLE_PER_CLASS, exceptions: Iterable[str] = ()) -> ToxicityModel:
     """Learns lexicon, weights and curve from at most ``per_class`` labelled documents of each class.
 
     The sample takes ids in the order of a hash.  A document labelled both ways counts as
     toxic; labels that are NULL or have no document are left out, and near copies within a
     class count once, lest all their words seem to tell.  Without toxic examples the lexicon
     is empty and every score is near zero.
+
+    Phrases of two words that excuse a word of the lexicon are learned from the clean
+    documents of the sample; ``exceptions`` adds others.
     """
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
              .groupBy("id").agg(F.max("label").alias("label")))
@@ -148,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return math.log((n_toxic + 0.5) / (toxic + 1)) - math.log((n_clean + 0.5) / (clean + 1))
 
     ranked = sorted(((weight(r["toxic"], r["clean"]), r["term"], r["toxic"], r["clean"])
-                     for r in counted.where(tells(F.col("toxic"), F.col("clean"))).collect()), key=lambda x: (-round(x[0], 6), -len(x[1]), x[1]))
+                     for r in counted.where(tells(F.col("toxic"), F.col("clean"))).collect()), key=lambda x: (-round(x[0], 6), x[1][-1] == " ", -len(x[1]), x[1]))
     covered: dict[str, tuple[int, int]] = {}  # by beginning, the documents that chosen longer ones account for
     for _, term, n_toxic, n_clean in ranked:
         # A stronger beginning stands for all that go on from it; a weaker one counts by what is left to it.
@@ -161,11 +164,30 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             for n in range(4, len(term)):
                 a, b = covered.get(term[:n], (0, 0))
                 covered[term[:n]] = a + n_toxic, b + n_clean
+    model.exceptions += _excuses(texts, model)
     found = _measured(texts, "label", "text", model).select("label", "total", "density").toPandas().to_numpy(float)
     model.curve = _fit_curve(found[:, 1:], found[:, 0] == 1)
     return model
 
 
+def _excuses(texts: DataFrame, model: ToxicityModel) -> tuple[str, ...]:
+    """Pairs of neighbouring words, one of them in the lexicon, that are at home in clean texts rather than toxic ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lambda word: word + " " in model.weights or any(word[:n] in model.weights for n in range(4, len(word) + 1))
+        for batch in batches:
+            found = []
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                said = fold(text).split()
+                hits = [known(word) for word in said]
+                found += [(f"{a} {b}", label == 1) for a, b in {(said[i], said[i + 1]) for i in range(len(said) - 1) if hits[i] or hits[i + 1]}]
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.string()), pa.array([t for _, t in found], pa.bool_())], ["phrase", "toxic"])
+
+    counted = texts.select("label", "text").mapInArrow(count, "phrase string, toxic boolean").groupBy("phrase").agg(
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    return tuple(sorted(r["phrase"] for r in counted.where((F.col("clean") >= LEAST_EXCUSES) & (F.col("clean") > 4 * F.col("toxic"))).collect()))
+
+
 def _without_copies(texts: DataFrame) -> DataFrame:
     """(label, text) with one of each group of near copies that have the same label."""
     rows = stored(texts.withColumn("id", F.monotonically_increasing_id()), "toxicity-texts")

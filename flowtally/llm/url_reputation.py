@@ -3,7 +3,8 @@
 Reputation comes from labelled page outcomes.  Each host's share of good pages is shrunk
 towards that of its registered domain, that one's towards its public suffix, and that
 one's towards all pages, through beta-binomial priors: a host with few labelled pages
-follows its surroundings, a host with many speaks for itself.  A page is blocked when even
+follows its surroundings, a host with many speaks for itself.  How much a prior weighs is
+estimated from how far the members of a level differ beyond chance.  A page is blocked when even
 the upper posterior bound of its host's share stays below the share that is asked for.
 """
 
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.llm.storage import prepare, stored
+
 # (host/path, verdict): a rule holds for its host and all subdomains.
 RULES = (
     ("org/", "allow"),
@@ -27,7 +30,8 @@ RULES = (
 # Second-level names under which country registries register domains.
 REGISTRY_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
-PRIOR_PAGES = 10.0  # labelled pages that a prior weighs as much as
+PRIOR_PAGES = 10.0  # labelled pages that a prior weighs as much as where there are too few members to tell
+LEAST_MEMBERS = 10  # beside the first ones of each group, from which on the weight is estimated
 BOUND_DEVIATIONS = 1.645  # one-sided 95 %
 LEAST_GOOD_SHARE = 0.5
 
@@ -65,31 +69,55 @@ def _above(host: Column) -> tuple[Column, Column]:
     return last(width + 1), last(width)
 
 
-def reputations(pages: DataFrame, prior_pages: float = PRIOR_PAGES) -> DataFrame:
+def prior_weight(members: DataFrame, group: str) -> float:
+    """How many labelled pages a group's share weighs as much as, for the share of one of its members.
+
+    ``members`` has labelled pages n and good ones k.  By the method of moments for beta-binomial counts: the
+    spread of shares within groups is compared with what chance gives and with what it would be if
+    members were all good or all bad.  The weight lies between 1 and 1000 pages.
+    """
+    groups = members.where("n > 0").groupBy(group).agg(
+        F.sum("n").alias("n"), F.sum("k").alias("k"), F.sum(F.col("k") ** 2 / F.col("n")).alias("kk"), F.sum(F.col("n") ** 2).alias("nn"),
+        (F.count("*") - 1).alias("others"))
+    chance = F.col("k") / F.col("n") * (1 - F.col("k") / F.col("n"))
+    spread, by_chance, most, others = groups.agg(
+        F.sum(F.col("kk") - F.col("k") ** 2 / F.col("n")), F.sum(chance * F.col("others")), F.sum(chance * (F.col("n") - F.col("nn") / F.col("n"))),
+        F.sum("others")).first()
+    if (others or 0) < LEAST_MEMBERS or most <= by_chance:
+        return PRIOR_PAGES
+    alike = (spread - by_chance) / (most - by_chance)  # correlation of two pages of one member
+    return min(1000.0, max(1.0, 1 / max(alike, 1e-9) - 1))
+
+
+def reputations(pages: DataFrame) -> DataFrame:
     """(host, labelled, share, upper): posterior mean and upper bound of each host's share of good pages.
 
     ``pages`` has the columns host and good (1, 0 or NULL where unlabelled).  Every host
     gets a row, with or without labelled pages; without any at all the share is one half.
     """
-    hosts = pages.groupBy("host").agg(F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+    hosts = pages.groupBy("host").agg(F.count("good").cast("double").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).cast("double").alias("k"))
     domain, suffix = _above(F.col("host"))
-    hosts = hosts.withColumns({"domain": domain, "suffix": suffix})
-    # What lies above is judged by many, not by its largest member: none weighs more than a prior.
-    weight = lambda n: F.least(F.lit(1.0), prior_pages / F.greatest(F.col(n), F.lit(1)))
-    add_up = lambda rows, n, k, *keys: rows.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.col(n) * weight(n)), F.lit(0.0)).alias("n"), F.coalesce(F.sum(F.col(k) * weight(n)), F.lit(0.0)).alias("k"))
-    shrunk = lambda prior: (F.col("k") + prior_pages * prior) / (F.col("n") + prior_pages)
-    by_domain = add_up(hosts, "labelled", "good", "domain", "suffix")
-    by_suffix = add_up(by_domain, "n", "k", "suffix")
-    overall = add_up(by_suffix, "n", "k").select(((F.col("k") + 1) / (F.col("n") + 2)).alias("overall"))
-    suffixes = by_suffix.join(F.broadcast(overall)).select("suffix", shrunk(F.col("overall")).alias("suffix_share"))  # one row
-    domains = by_domain.join(suffixes, "suffix").select("domain", shrunk(F.col("suffix_share")).alias("domain_share"))
-    a = F.col("good") + prior_pages * F.col("domain_share")
-    total = F.col("labelled") + prior_pages
-    share = a / total
+    hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}), "hosts")
+
+    def add_up(members: DataFrame, weight: float, *keys: str) -> DataFrame:
+        # What lies above is judged by many, not by its largest member: none weighs more than a prior.
+        part = F.least(F.lit(1.0), weight / F.greatest("n", F.lit(1.0)))
+        return members.groupBy(*keys).agg(*[F.coalesce(F.sum(F.col(c) * part), F.lit(0.0)).alias(c) for c in ("n", "k")])
+
+    shrunk = lambda prior, weight: (F.col("k") + weight * prior) / (F.col("n") + weight)
+    of_domain = prior_weight(hosts, "domain")
+    by_domain = add_up(hosts, of_domain, "domain", "suffix")
+    of_suffix = prior_weight(by_domain, "suffix")
+    by_suffix = add_up(by_domain, of_suffix, "suffix")
+    of_all = prior_weight(by_suffix.withColumn("all", F.lit(1)), "all")
+    overall = add_up(by_suffix, of_all).select(((F.col("k") + 1) / (F.col("n") + 2)).alias("overall"))
+    suffixes = by_suffix.join(F.broadcast(overall)).select("suffix", shrunk(F.col("overall"), of_all).alias("suffix_share"))  # one row
+    domains = by_domain.join(suffixes, "suffix").select("domain", shrunk(F.col("suffix_share"), of_suffix).alias("domain_share"))
+    total = F.col("n") + of_domain
+    share = shrunk(F.col("domain_share"), of_domain)
     deviation = F.sqrt(share * (1 - share) / (total + 1))
     return hosts.join(domains, "domain").select(
-        "host", "labelled", share.alias("share"), F.least(share + BOUND_DEVIATIONS * deviation, F.lit(1.0)).alias("upper"))
+        "host", F.col("n").cast("long").alias("labelled"), share.alias("share"), F.least(share + BOUND_DEVIATIONS * deviation, F.lit(1.0)).alias("upper"))
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col: str = "url", good_col: str | None = None,
@@ -112,7 +140,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col: s
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
-    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
+    pages = prepare(spark).read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
     return judge(pages).drop("url")
 
 

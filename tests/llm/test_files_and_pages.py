@@ -67,6 +67,17 @@ def test_packing_places_every_token_once():
             assert parts[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(parts, parts[1:])) and sum(n for _, n in parts) <= 2048
 
 
+def test_prior_weight_follows_the_spread(spark):
+    rng = random.Random(8)
+
+    def weight(a: float, b: float, hosts: int = 400) -> float:
+        shares = [rng.betavariate(a, b) for _ in range(hosts)]
+        members = [(i % 20, 50.0, float(sum(rng.random() < s for _ in range(50)))) for i, s in enumerate(shares)]
+        return url_reputation.prior_weight(spark.createDataFrame(members, "domain int, n double, k double"), "domain")
+
+    assert 3 < weight(3, 3) < 12 and 40 < weight(60, 40) and weight(3, 3, 25) == url_reputation.PRIOR_PAGES
+
+
 def test_no_piece_is_cut_while_a_sequence_has_room(monkeypatch):
     rng, taken = random.Random(2), []
     plain = packing._Rooms.take

@@ -37,7 +37,8 @@ def test_toxicity_is_learned_and_held_out_documents_are_told_apart(labelled):
 
 
 def test_toxicity_folds_disguises_and_skips_exceptions():
-    assert toxicity.fold("Ѕtup1d") == toxicity.fold("stupid")
+    assert toxicity.fold("Ѕtup1d") == toxicity.fold("stupid") == toxicity.fold("ｓｔｕｐ１ｄ")
+    assert toxicity.fold("ｆｏｏｌ") == toxicity.fold("fool")
     matcher = toxicity._Matcher(toxicity.ToxicityModel({"trash": 5.0}, exceptions=("trash can",)))
     assert matcher.features("a trash can")[0] == 0
     assert matcher.features("tr4sh talk")[0] == pytest.approx(math.log1p(5))
@@ -66,6 +67,20 @@ def test_weaker_and_short_toxic_words_count_and_copied_texts_do_not(spark):
     assert [r["score"] >= 0.5 for r in toxicity.scores(asked, model).orderBy("doc_id").collect()] == [True, True, True, False]
 
 
+def test_whole_words_and_excusing_phrases_are_learned(spark):
+    """Made-up documents: the invented insult "moonk" begins a common clean word, and "zonker" is harmless before "lamp"."""
+    rng = random.Random(6)
+    plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    extra = lambda i: ["moonk", "zonker"][i // 2 % 2] if i % 2 else "moonkeys" if i % 4 else "zonker lamp" if i % 100 == 0 else ""
+    rows = [(i, " ".join([*rng.choices(plain, k=20), extra(i), *rng.choices(plain, k=20)]), i % 2) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert set(model.weights) == {toxicity.fold("moonk")[1:], toxicity.fold("zonker")[1:-1]}
+    assert model.exceptions == (toxicity.fold("zonker lamp").strip(),)
+    asked = spark.createDataFrame(list(enumerate(["a moonk", "the moonkeys", "some zonkers", "a zonker lamp"])), "doc_id long, text string")
+    assert [r["score"] >= 0.5 for r in toxicity.scores(asked, model).orderBy("doc_id").collect()] == [True, False, True, False]
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, None), (None, 1), (99, 1)], "doc_id long, toxic int")
     model = toxicity.train(odd_docs, labels)

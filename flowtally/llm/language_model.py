@@ -46,9 +46,13 @@ class Cut:
     """The words of some texts, all in one buffer, where a space ends each of them."""
 
     def __init__(self, texts: list[str | None]):
-        docs = [words(text or "") for text in texts]
-        self.sizes = np.fromiter(map(len, docs), np.int64, len(docs))
-        buffer = b"".join(_BEFORE + b" ".join(doc) + b" " for doc in docs) + b"  "
+        buffer, sizes = bytearray(), []
+        for text in texts:
+            found = words(text or "")
+            sizes.append(len(found))
+            buffer += _BEFORE + b" ".join(found) + b" "
+        self.sizes = np.array(sizes, np.int64)
+        buffer = bytes(buffer + b"  ")
         stream = np.frombuffer(buffer, np.uint8)
         # What stands before a text counts as one more word here, which is left out again.
         ends = np.flatnonzero(stream[:-2] == 0x20) + 1
@@ -88,7 +92,7 @@ def count(texts: DataFrame) -> DataFrame:
         found: dict[bool, list[pa.Table]] = {False: [], True: []}
 
         def merge(is_start: bool) -> pa.Table:
-            merged = pa.concat_tables(found[is_start]).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+            merged = pa.concat_tables(found[is_start]).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
             found[is_start] = [merged]
             return merged
 
@@ -109,10 +113,11 @@ def count(texts: DataFrame) -> DataFrame:
             keys, at = np.unique(cut.starts(), return_inverse=True)
             found[True].append(pa.table({"word": _eight_bytes(keys), "n": np.bincount(at, weights=learned).astype(np.int64)}))
             for is_start in (False, True):
-                if len(found[is_start]) >= 8 and len(merge(is_start)) > 1_000_000:
+                if len(found[is_start]) >= 8 and len(merge(is_start)) > 500_000:
                     yield from flush(is_start)
         yield from flush(False)
         yield from flush(True)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return texts.mapInArrow(run, "start boolean, word binary, n long").groupBy("start", "word").agg(F.sum("n").alias("n"))
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from flowtally.llm.storage import prepare, stored
 
-STRETCH = 48  # turns that one search covers
+STRETCH = 6  # turns that one search covers; its time grows with their square, at least
 BLOCK_BITS = 12  # a task looks at up to 2 ** BLOCK_BITS turns of a conversation at once
 
 # What was said last: nothing yet, or the system, a user or an assistant.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally import schemas
@@ -242,53 +244,65 @@ def without_forgotten(decoded: DataFrame, keyed_messages: DataFrame) -> DataFram
 
 # --- Profiles -------------------------------------------------------------------
 
-def profile(df: DataFrame, columns: list[str], tiebreak: list[str] = MESSAGE_ID,
-            quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Count, mean, sample standard deviation, min, quartiles and max of each column.
+def _values_at_ranks(values: DataFrame, wanted: dict[str, set[int]],
+                     brackets: dict[str, list[tuple[float, float]]]) -> dict[tuple[str, int], float]:
+    """The values of ``values`` (column_name, value) at ranks from 0, where the brackets reach that far.
 
-    Quartiles interpolate linearly between the values at ranks floor(p (n - 1)) and
-    ceil(p (n - 1)) (from 0), as pandas does.  Ranks come from a range-partitioned
-    scan, so no task holds a whole column; ``tiebreak`` columns order equal values.
-    Every statistic is computed from the scan's checkpointed rows, so the input is
-    read once.  A column without values gets count 0 and NULL elsewhere.
+    Only values within a bracket are told apart; what lies between two brackets is one group with its
+    count, least and greatest value.  So few rows are put in order, and equal values are one row.
     """
     from flowtally.operators.scan import Running, ordered_scan
 
-    long = df.select(*tiebreak, *columns).unpivot(tiebreak, columns, "column_name", "value").select(
-        "column_name", F.col("value").cast("double").alias("value"), *tiebreak
-    )
-    ranked = ordered_scan(long.where(F.col("value").isNotNull()), ["column_name"], ["value", *tiebreak],
-                          [Running("_rank", "count")])
-    stats = ranked.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    n = F.col("count")
-    picks = []
-    for i, p in enumerate(quantiles):
-        pos = F.lit(p) * (n - 1)
-        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
-        picks += [
-            F.max(F.when(F.col("_rank") == lo, F.col("value"))).alias(f"_lo{i}"),
-            F.max(F.when(F.col("_rank") == hi, F.col("value"))).alias(f"_hi{i}"),
-            F.first(pos - F.floor(pos)).alias(f"_frac{i}"),
-        ]
-    # One row per profiled column on the small side: the join copies it to every task.
-    wanted = ranked.join(F.broadcast(stats.select("column_name", "count")), "column_name")
-    at = wanted.groupBy("column_name").agg(*picks)
-    quart = [
-        (F.col(f"_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{int(p * 100)}")
-        for i, p in enumerate(quantiles)
-    ]
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (
-        names.join(stats, "column_name", "left")
-        .join(at.select("column_name", *quart), "column_name", "left")
-        .select(
-            "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min",
-            *[f"q{int(p * 100)}" for p in quantiles], "max",
-        )
-    )
+    v = F.col("value")
+    near = F.lit(False)
+    gap = F.lit(0)
+    for name, bounds in brackets.items():
+        for low, high in bounds:
+            here = F.col("column_name") == name
+            near = near | (here & v.between(low, high))
+            gap = gap + F.when(here & (v > high), 1).otherwise(0)
+    groups = values.groupBy("column_name", F.when(near, v).alias("near"), F.when(~near, gap).alias("gap")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    ranked = ordered_scan(groups.select("column_name", "n", "low", "high"), ["column_name"], ["low"], [Running("upto", "sum", "n")])
+    ranks = values.sparkSession.createDataFrame([(c, r) for c, rs in wanted.items() for r in rs], "name string, rank long")
+    first = F.col("upto") - F.col("n")
+    hits = ranked.join(F.broadcast(ranks), (F.col("column_name") == F.col("name")) & (F.col("rank") >= first) & (F.col("rank") < F.col("upto")))
+    value = F.when(F.col("rank") == first, F.col("low")).when((F.col("rank") == F.col("upto") - 1) | (F.col("low") == F.col("high")), F.col("high"))
+    return {(r["name"], r["rank"]): r["value"] for r in hits.select("name", "rank", value.alias("value")).dropna().collect()}
+
+
+def profile(df: DataFrame, columns: list[str], quantiles: tuple[float, ...] = (0.25, 0.5, 0.75), accuracy: int = 10_000) -> DataFrame:
+    """Count, mean, sample standard deviation, min, quartiles and max of each column.
+
+    Quartiles are exact and interpolate linearly between the values at ranks floor(p (n - 1)) and
+    ceil(p (n - 1)) (from 0), as pandas does.  A first pass brackets each quartile between two approximate
+    ones; a second pass counts what lies outside and puts only the values inside in order, about
+    4 / ``accuracy`` of them for each quartile.  A column without values gets count 0 and NULL elsewhere.
+    """
+    def doubles(name: str) -> Column:
+        return F.col(name).cast("double")
+
+    slack = 2 / accuracy  # an approximate quantile is at most 1 / accuracy away from its rank
+    points = [x for p in quantiles for x in (max(0.0, p - slack), min(1.0, p + slack))]
+    stats = df.agg(*[F.struct(
+        F.count(doubles(c)).alias("count"), F.avg(doubles(c)).alias("mean"), F.stddev_samp(doubles(c)).alias("stddev"),
+        F.min(doubles(c)).alias("min"), F.max(doubles(c)).alias("max"), F.percentile_approx(doubles(c), points, accuracy).alias("near"),
+    ).alias(f"stats{i}") for i, c in enumerate(columns)]).first()
+    stats = dict(zip(columns, stats))
+    places = {c: [p * (s["count"] - 1) for p in quantiles] for c, s in stats.items() if s["count"]}
+    wanted = {c: {r for x in at for r in (math.floor(x), math.ceil(x))} for c, at in places.items()}
+    found: dict[tuple[str, int], float] = {}
+    if wanted:
+        values = df.select(*[doubles(c).alias(c) for c in wanted]).unpivot([], list(wanted), "column_name", "value").dropna()
+        found = _values_at_ranks(values, wanted, {c: list(zip(stats[c]["near"][::2], stats[c]["near"][1::2])) for c in wanted})
+        missed = {c: left for c, ranks in wanted.items() if (left := {r for r in ranks if (c, r) not in found})}
+        if missed:  # a bracket was off: all values of these columns are put in order
+            found |= _values_at_ranks(values.where(F.col("column_name").isin(list(missed))), missed,
+                                      {c: [(-math.inf, math.nan)] for c in missed})
+    rows = []
+    for c, s in stats.items():
+        ends = [(found[c, math.floor(x)], found[c, math.ceil(x)], x % 1) for x in places.get(c, [])]
+        quarts = [low + part * (high - low) for low, high, part in ends] or [None] * len(quantiles)
+        rows.append((c, s["count"], s["mean"], s["stddev"], s["min"], *quarts, s["max"]))
+    names = ", ".join(f"q{int(p * 100)} double" for p in quantiles)
+    return df.sparkSession.createDataFrame(rows, f"column_name string, count long, mean double, stddev double, min double, {names}, max double")

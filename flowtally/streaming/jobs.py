@@ -8,8 +8,12 @@ A job returns its :class:`~pyspark.sql.streaming.StreamingQuery` (or several).
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,12 +64,12 @@ def decode_pageview_stream(messages: DataFrame, settings: StreamSettings) -> Dat
 
 
 def _start(df: DataFrame, settings: StreamSettings, mode: str, batch_writer=None, fmt: str | None = None,
-           path: str | None = None, options: dict | None = None) -> StreamingQuery:
+           path: str | None = None, partition_by: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", settings.checkpoint).trigger(**settings.trigger)
     if settings.query_name:
         writer = writer.queryName(settings.query_name)
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if batch_writer is not None:
         return writer.foreachBatch(batch_writer).start()
     if fmt:
@@ -333,15 +337,34 @@ def enrich_behavior_job(messages: DataFrame, dim: DataFrame, sink, settings: Str
 
 # --- Text jobs ------------------------------------------------------------------------
 
+def _rolling(lines: DataFrame, file_bytes: int) -> DataFrame:
+    """``lines`` (value) and ``roll``, which goes up by one each time a task's lines pass ``file_bytes``.
+
+    A sink partitioned by ``roll`` so starts a new file there; a line that begins before the limit stays whole.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for batch in batches:
+            sizes = pc.add(pc.binary_length(batch.column(0)), 1).to_numpy(zero_copy_only=False)  # with the line end
+            ends = written + np.cumsum(sizes, dtype=np.int64)
+            if len(ends):
+                written = int(ends[-1])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((ends - sizes) // file_bytes)], ["value", "roll"])
+
+    return lines.select("value").mapInArrow(number, "value string, roll long")
+
+
 def file_word_count_job(spark: SparkSession, folder: str, output: str, settings: StreamSettings,
-                        max_records: int = 65536, max_files: int = 1000) -> StreamingQuery:
+                        file_bytes: int = 1 << 20, max_files: int = 1000) -> StreamingQuery:
     """Watch ``folder`` for text files; for each word occurrence write '(word,cnt)' with
-    the word's running count to rolling text files in ``output``.  A micro-batch reads
-    at most ``max_files`` files."""
+    the word's running count to rolling text files in ``output``.
+
+    A trigger starts new files, and a file of more than ``file_bytes`` bytes is followed by another one, in
+    the folder ``roll=1`` and so on.  A micro-batch reads at most ``max_files`` files."""
     lines = spark.readStream.option("maxFilesPerTrigger", str(max_files)).text(folder)
     words = tx.tokenize(lines, keep=())
     counted = state.running_counts(words).select(records.pair_line().alias("value"))
-    return _start(counted, settings, "append", fmt="text", path=output, options={"maxRecordsPerFile": str(max_records)})
+    return _start(_rolling(counted, file_bytes), settings, "append", fmt="text", path=output, partition_by="roll")
 
 
 def kafka_word_count_job(messages: DataFrame, topic: sinks.TopicSink, settings: StreamSettings,

@@ -346,6 +346,24 @@ def test_profile_matches_python(spark, odd):
             assert row[name] == pytest.approx(want, rel=1e-9), (c, name)
 
 
+@pytest.mark.parametrize("values", [[5], [1, 2], [3, 1, 2, 2], [7] * 400 + [1, 9], [0, *range(100, 1000), 10**9], [-(i * i) for i in range(257)]])
+def test_profile_quartiles_of_few_many_and_equal_values(spark, values):
+    import numpy as np
+
+    df = spark.createDataFrame([(v, None if v % 2 else v) for v in values], "x long, even long")
+    for accuracy in (10_000, 20):  # a coarse sketch only widens the brackets
+        rows = {r["column_name"]: r for r in msg.profile(df, ["x", "even"], accuracy=accuracy).collect()}
+        for name, kept in [("x", values), ("even", [v for v in values if v % 2 == 0])]:
+            want = np.percentile(kept, [25, 50, 75]) if kept else [None] * 3
+            assert [rows[name][q] for q in ("q25", "q50", "q75")] == pytest.approx(list(want)), (name, accuracy)
+
+
+def test_ranks_outside_their_bracket_are_not_guessed(spark):
+    df = spark.createDataFrame([("x", float(v)) for v in range(10)], "column_name string, value double")
+    got = msg._values_at_ranks(df, {"x": {0, 1, 3, 4, 6, 8, 9}}, {"x": [(4.0, 5.0)]})
+    assert got == {("x", 0): 0.0, ("x", 3): 3.0, ("x", 4): 4.0, ("x", 6): 6.0, ("x", 9): 9.0}
+
+
 def test_profile_of_all_null_column(spark):
     df = spark.createDataFrame([(0, 1, None), (0, 2, None)], "partition int, offset long, x long")
     row = msg.profile(df, ["x"]).first()

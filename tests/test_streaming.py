@@ -422,6 +422,23 @@ def test_running_counts_of_a_frequent_word(spark, workdir, monkeypatch):
     assert sorted(r[0] for r in spark.read.text(output).collect()) == sorted(["(milk,1)", *(f"(tea,{n})" for n in range(1, 1235))])
 
 
+def test_text_files_roll_by_bytes(spark, workdir):
+    """Made-up words of very different lengths; no file passes the limit by more than its last line."""
+    folder, output = os.path.join(workdir, "watched"), os.path.join(workdir, "out")
+    os.makedirs(folder)
+    words = ["tea"] * 3000 + ["ä" * 700 + str(i) for i in range(40)]
+    with open(os.path.join(folder, "one.txt"), "w") as f:
+        f.write("\n".join(words))
+    jobs.run_until_done(jobs.file_word_count_job(spark, folder, output, _settings(workdir, "roll"), file_bytes=4096))
+    files = [os.path.join(at, name) for at, _, names in os.walk(output) for name in names if name.endswith(".txt")]
+    assert len(files) > 5
+    for path in files:
+        with open(path, "rb") as f:
+            lines = f.readlines()
+        assert sum(map(len, lines[:-1])) < 4096
+    assert spark.read.text(output).count() == len(words)
+
+
 def test_streaming_reduce_continues_from_the_last_values(spark, workdir):
     """Made-up buys, nearly all of one category, with NULL users and an id beyond 53 bits; the reduce keeps the last user."""
     import datetime as dt

@@ -263,7 +263,9 @@ def _values_at_ranks(values: DataFrame, wanted: dict[str, set[int]],
             gap = gap + F.when(here & (v > high), 1).otherwise(0)
     groups = values.groupBy("column_name", F.when(near, v).alias("near"), F.when(~near, gap).alias("gap")).agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-    ranked = ordered_scan(groups.select("column_name", "n", "low", "high"), ["column_name"], ["low"], [Running("upto", "sum", "n")])
+    # Few rows, kept so that ordering them does not read the input again for its sample.
+    groups = groups.select("column_name", "n", "low", "high").checkpoint()
+    ranked = ordered_scan(groups, ["column_name"], ["low"], [Running("upto", "sum", "n")])
     ranks = values.sparkSession.createDataFrame([(c, r) for c, rs in wanted.items() for r in rs], "name string, rank long")
     first = F.col("upto") - F.col("n")
     hits = ranked.join(F.broadcast(ranks), (F.col("column_name") == F.col("name")) & (F.col("rank") >= first) & (F.col("rank") < F.col("upto")))

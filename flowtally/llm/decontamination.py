@@ -99,7 +99,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """(id_col, item_col, score, start_word, end_word): each test item that a document carries.
 
     ``score`` is the share of the item's words that match along the best alignment, 1 for a full copy.  Items of
-    fewer than three words have no seed and never match.  NULL texts count as empty; a
+    fewer than three words have no seed and never match, nor do items of five words whose middle one was
+    replaced.  NULL texts count as empty; a
     repeated row is reported again.
     """
     spark = prepare(docs.sparkSession)
@@ -140,8 +141,10 @@ def _leaks_of_block(rows: DataFrame, block: list[tuple[int, str]], least_score:
     for i, numbers in enumerate(coded):
         grams = _grams(numbers)
         chance = share[numbers[:-2]] + share[numbers[1:-1]] + share[numbers[2:]] if len(grams) else grams
-        rare = chance < math.log(1e-5)
-        for at in np.flatnonzero(rare) if rare.any() else range(len(grams)):
+        rare = int((chance < math.log(1e-5)).sum())
+        # A replaced word spoils three trigrams, so with this many one outlasts all edits that the score allows.
+        enough = SEED_WORDS * int((1 - least_score) * len(numbers) + 1e-9) + 1
+        for at in np.argsort(chance, kind="stable")[:max(rare or len(grams), enough)]:
             seeds.setdefault(int(grams[at]), []).append((i, int(at)))
     keys = np.array(sorted(seeds), np.int64)
 

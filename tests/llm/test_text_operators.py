@@ -141,6 +141,43 @@ def test_copied_and_edited_items_are_found(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(no_docs, items).count() == 0
 
 
+def test_edited_items_are_found_as_by_aligning_every_pair(spark):
+    """Made-up items whose words are common, each copied with up to a third of its words replaced."""
+    rng = random.Random(5)
+    common, other = [f"c{i}" for i in range(60)], [f"o{i}" for i in range(60)]
+    items = [(i, " ".join(rng.choices(common, k=6 + i))) for i in range(30)]
+    docs = []
+    for item, text in items:
+        for share in (0.0, 0.1, 0.2, 0.34):
+            copy = text.split()
+            for at in rng.sample(range(len(copy)), int(share * len(copy))):
+                copy[at] = rng.choice(other)
+            docs.append((len(docs), " ".join(rng.choices(common, k=40) + copy + rng.choices(other, k=40))))
+    want = set()
+    known = {w: i for i, w in enumerate(common, 1)}
+    for doc, text in docs:
+        for item, asked in items:
+            coded = decontamination._numbers(asked, known)
+            _, matches, _, _ = decontamination.align_and_count(coded, decontamination._numbers(text, known))
+            if matches / len(coded) >= decontamination.LEAST_SCORE:
+                want.add((doc, item))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert len(want) >= 80
+    assert want <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
+def test_an_item_is_found_without_its_only_rare_word(spark):
+    rng = random.Random(6)
+    usual = ["the", "of", "and", "to", "in", "is"]  # made-up text of six very common words
+    text = rng.choices(usual, k=24)
+    text[12] = "zebra"
+    docs = [(0, " ".join(text)), (1, " ".join(text).replace("zebra", "horse")), *((i, " ".join(rng.choices(usual, k=3000))) for i in range(2, 9))]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(7, " ".join(text))], "item_id long, text string"))
+    assert {r["doc_id"]: r["score"] for r in found.where("doc_id < 2").collect()} == {0: 1.0, 1: 23 / 24}
+
+
 def test_items_with_a_seventh_of_their_words_replaced_are_found(spark):
     item = [f"w{i}" for i in range(35)]
     texts = [" ".join(["before", *(f"new{i}" if i in replaced else w for i, w in enumerate(item)), "after"])

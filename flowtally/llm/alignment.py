@@ -9,14 +9,12 @@ by piece, and a piece that comes again is not aligned again.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from array import array
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +27,7 @@ from flowtally.llm.tokens import Encoder, Pieces, byte_values, cut_at_spaces, de
 
 COMMON_PAIRS = 1_000_000  # pairs of tokens whose counts every task holds; those of all others come from a join
 KNOWN_PIECES = 400_000  # aligned pieces that a Python worker keeps for the next texts
+TEXTS_AT_ONCE = 100  # texts whose alignments a Python worker hands on together
 
 
 def default_pieces() -> str:
@@ -44,28 +43,70 @@ def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """
     if len(a) > len(b):
         return [(i, j) for j, i in common_ends(b, a)]
-    found, low = [], 0
+    found, low, size = [], 0, len(b)
     for i, end in enumerate(a):
-        step = 1
-        while low + step < len(b) and b[low + step] < end:
-            step *= 2
-        low = bisect_left(b, end, low + step // 2, min(low + step + 1, len(b)))
-        if low == len(b):
-            break
-        if b[low] == end:
+        if b[low] < end:
+            step = 1
+            while low + step < size and b[low + step] < end:
+                step *= 2
+            low = bisect_left(b, end, low + step // 2, min(low + step + 1, size))
+        if low < size and b[low] == end:
             found.append((i, low))
+            low += 1
+        if low == size:
+            break
     return found
 
 
-class Aligned(NamedTuple):
-    """A piece of text, aligned.  A linked pair of tokens is written as a << 16 | b."""
+@cache
+def _spelled(bits: int) -> np.ndarray:
+    """How each token of an :class:`Aligned` below 2 ** ``bits`` is written, with the sign behind it."""
+    return np.array([f"{token >> 2}{',|,;'[token & 3]}" for token in range(1 << bits)], "S")
+
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    text: str  # the groups as 'a1,a2|b1', joined by ';'
-    pairs: bytes  # linked pairs, as often as they are linked
-    large: dict[int, int] | None  # for those of large groups: how often each is linked
+class Aligned(bytes):
+    """The tokens of a piece of text or of joined pieces, group by group, A's before B's, in an unsigned 32-bit integer each.
+
+    That is the id << 2, plus 0 for an A token before another, 1 for the last A token of a group, 2 and 3 likewise for B.
+    Workers keep many pieces, so a piece is one small object, and what follows from it is found for whole texts.
+    """
+
+    __slots__ = ()
+
+    @property
+    def text(self) -> str:
+        """The groups as 'a1,a2|b1', joined by ';'."""
+        tokens = np.frombuffer(self, np.uint32)
+        return _spelled(int(tokens.max()).bit_length())[tokens].tobytes().translate(None, b"\0")[:-1].decode()
+
+    def sizes(self) -> tuple[int, int, int]:
+        """How many A tokens, B tokens and groups there are."""
+        n = np.bincount(np.frombuffer(self, np.uint32) & 3, minlength=4).tolist()
+        return n[0] + n[1], n[2] + n[3], n[3]
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different pairs of tokens that share a group, as a << 16 | b, and how often they do."""
+        tokens = np.frombuffer(self, np.uint32).astype(np.int64)
+        last, in_b = tokens & 3 == 3, tokens & 2 > 0
+        tokens = (np.cumsum(last) - last) << 32 | tokens >> 2  # the group, then the id
+        a, b = tokens[~in_b], tokens[in_b]
+        sizes = np.bincount(b >> 32)
+        if sizes[a >> 32].sum() <= 4 * len(tokens):
+            return np.unique(_pairs(a, b, sizes)[0], return_counts=True)
+        # Tokens that a large group repeats are paired once, and counted as often as they stand there.
+        (a, times_a), (b, times_b) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
+        pairs, at_a, at_b = _pairs(a, b, np.bincount(b >> 32))
+        pairs, which = np.unique(pairs, return_inverse=True)
+        return pairs, np.bincount(which, weights=times_a[at_a] * times_b[at_b]).astype(np.int64)
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of tokens in the same group, and where their tokens stand in ``a`` and ``b``; ``sizes``: B tokens by group."""
+    group = a >> 32
+    partners = sizes[group]
+    at_a = np.repeat(np.arange(len(a)), partners)
+    at_b = np.arange(len(at_a)) + np.repeat((np.cumsum(sizes) - sizes)[group] - np.cumsum(partners) + partners, partners)
+    return (a[at_a] & 0xFFFFFFFF) << 16 | b[at_b] & 0xFFFFFFFF, at_a, at_b
 
 
 class Aligner:
@@ -74,14 +115,13 @@ class Aligner:
     def __init__(self, bpe: bytes, pieces: bytes):
         import sentencepiece
 
-        self._encoder = Encoder(bpe, special_as_text=True)
+        self._encoder = Encoder(bpe, cached_pieces=100_000, special_as_text=True)  # for parts of pieces only
         self._library = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.bytes_of_a = byte_values(bpe)
         self.bytes_of_b = [
             bytes([int(piece[3:5], 16)]) if self._library.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self._library.id_to_piece, range(self._library.get_piece_size())))]
         self._sizes_a, self._sizes_b = list(map(len, self.bytes_of_a)), list(map(len, self.bytes_of_b))
-        self._names = list(map(str, range(max(len(self._sizes_a), len(self._sizes_b)))))
 
     def align(self, piece: str) -> Aligned | None:
         """The alignment of a space and ``piece``; None if a tokenizer's tokens don't spell them."""
@@ -89,36 +129,16 @@ class Aligner:
         b = self._library.encode(piece) if piece else [self._library.piece_to_id("▁")]  # the library adds the space
         if not b"".join([self.bytes_of_a[i] for i in a]) == b"".join([self.bytes_of_b[i] for i in b]) == b" " + piece.encode():
             return None
-        names, text, pairs, large = self._names, [], [], None
-        left = right = 0  # where the group begins
         ends = [list(accumulate([sizes[i] for i in ids])) for sizes, ids in ((self._sizes_a, a), (self._sizes_b, b))]
+        a, b = [i << 2 for i in a], [i << 2 | 2 for i in b]
+        tokens, left, right = [], 0, 0  # where the group begins
         for i, j in common_ends(*ends):
-            if i == left and j == right:
-                text.append(names[a[i]] + "|" + names[b[j]])
-                pairs.append(a[i] << 16 | b[j])
-            else:
-                ids_a, ids_b = a[left:i + 1], b[right:j + 1]
-                text.append(",".join([names[x] for x in ids_a]) + "|" + ",".join([names[y] for y in ids_b]))
-                if len(ids_a) * len(ids_b) <= 1000:
-                    pairs += [x << 16 | y for x in ids_a for y in ids_b]
-                else:
-                    large, times_b = large or Counter(), Counter(ids_b)
-                    for x, n in Counter(ids_a).items():
-                        large.update({x << 16 | y: n * m for y, m in times_b.items()})
+            a[i] += 1
+            b[j] += 1
+            tokens += a[left:i + 1]
+            tokens += b[right:j + 1]
             left, right = i + 1, j + 1
-        return Aligned(len(a), len(b), len(text), ";".join(text), array("I", pairs).tobytes(), large)
-
-
-def _linked(codes: tuple[bytes, ...], large: tuple[dict[int, int] | None, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a text's pieces, and how often each is linked."""
-    pairs, times = np.unique(np.frombuffer(b"".join(codes), np.uint32), return_counts=True)
-    if not any(large):
-        return pairs, times
-    total = Counter(dict(zip(pairs.tolist(), times.tolist())))
-    for counts in filter(None, large):
-        total.update(counts)
-    pairs = np.sort(np.fromiter(total, np.int64, len(total)))
-    return pairs, np.array([total[pair] for pair in pairs.tolist()])
+        return Aligned(array("I", tokens).tobytes())
 
 
 def aligned_texts(docs: DataFrame, bpe: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,16 +159,17 @@ def aligned_texts(docs: DataFrame, bpe: str, pieces: str, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept_by_worker(name, lambda: Pieces(Aligner(*models).align, KNOWN_PIECES))
-        for batch in batches:
+        # The alignment is some ten times as large as the texts, so that of a few is handed on at a time.
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows = []
             for text in batch.column(1).to_pylist():
                 found = list(map(known.__getitem__, cut_at_spaces(text))) if text else []
                 if not found or None in found:
                     rows.append((0, 0, 0, "", [], []))
                     continue
-                n_a, n_b, n_groups, spelled, codes, large = zip(*found)
-                rows.append((sum(n_a), sum(n_b), sum(n_groups), ";".join(spelled), *_linked(codes, large)))
-            columns = zip(*rows) if rows else [[]] * 6
+                whole = Aligned(b"".join(found))
+                rows.append((*whole.sizes(), whole.text, *whole.links()))
+            columns = zip(*rows)
             types = [pa.int64()] * 3 + [pa.string()] + [pa.list_(pa.int64())] * 2
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(list(c), t) for c, t in zip(columns, types))],
                                              [id_col, "n_a", "n_b", "n_groups", "groups", "pairs", "times"])

@@ -94,20 +94,29 @@ class Encoder:
         self._special = [] if special_as_text else [token.content for token in added]
         self._bpe = self._tokenizer.model
         self._signs = dict(enumerate(_byte_signs()))
-        self._first = Pieces(self._whole, cached_pieces // 10)
+        self._first = Pieces(self._start, cached_pieces // 10)
         self._later = Pieces(self.after_space, cached_pieces)  # by the piece without the space before it
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def after_space(self, piece: str) -> bytes:
-        """The ids of a space and a piece.  Latin letters, and signs behind them, need no splitting rules."""
+    def _simple(self, space: str, piece: str) -> bytes | None:
+        """The ids of Latin letters and signs behind them, which need no splitting rules; None for other pieces."""
         simple = _LETTERS_AND_SIGNS.fullmatch(piece)
-        if simple and simple[1].isalpha():
-            letters = " " + simple[1]
-            coded = letters.encode().decode("latin-1").translate(self._signs)
-            ids = _packed([t.id for t in self._bpe.tokenize(coded)])
-            return ids + self._first[simple[2]] if simple[2] else ids
+        if not simple or not simple[1].isalpha():
+            return None
+        coded = (space + simple[1]).encode().decode("latin-1").translate(self._signs)
+        ids = _packed([t.id for t in self._bpe.tokenize(coded)])
+        return ids + self._first[simple[2]] if simple[2] else ids
+
+    def _start(self, piece: str) -> bytes:
+        return self._simple("", piece) or self._whole(piece)
+
+    def after_space(self, piece: str) -> bytes:
+        """The ids of a space and a piece."""
+        simple = self._simple(" ", piece)
+        if simple:
+            return simple
         head, line_break, rest = piece.partition("\n")
         if line_break and head and rest and not head[-1].isspace() and not rest[0].isspace():
             return self._later[head] + self._first["\n"] + self._first[rest]

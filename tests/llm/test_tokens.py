@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -76,6 +77,18 @@ def test_pieces_align_as_whole_texts_do(aligner, plain):
         assert ("" if None in pieces else ";".join(p.text for p in pieces)) == spelled(plain(text)), text
 
 
+def test_known_pieces_take_little_memory(aligner):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeinorst", k=8)) for _ in range(3000)]
+    assert None not in list(map(aligner.align, words))
+    tracemalloc.start()
+    try:
+        kept = list(map(aligner.align, words))
+        assert tracemalloc.get_traced_memory()[0] / len(kept) < 120
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("common_pairs", [0, 40, 1_000_000])
 def test_link_strengths_count_over_all_texts(spark, odd_docs, plain, common_pairs):
     texts = odd_docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(odd_texts(200), 100)), "doc_id long, text string"))
